@@ -102,7 +102,7 @@ def canonicalize_symbols(spark, folder) -> DataFrame:
     raw = None
     for name in ("daily_zip_lines", "minute_zip_lines"):
         recs = csv_records(_t(spark, folder, name), "entry_name", 1)
-        vals = recs.select(utrim(F.col("_rec.f0")).alias("raw")).filter(F.col("raw").isNotNull())
+        vals = recs.select(utrim(F.coalesce(F.col("_rec.f0"), F.lit(""))).alias("raw"))
         raw = vals if raw is None else raw.unionByName(vals)
     return symbols.canonicalize_symbols(raw)
 
