@@ -12,32 +12,39 @@ from pyspark.sql import functions as F
 
 from barlake.functions import col_of
 
-# Unicode white space at either end (CR, TAB, U+3000 and friends included).
-_UTRIM = r"(?U)\A\s+|\s+\z"
+# The Unicode White_Space characters: TAB, LF, VT, FF, CR, space, NEL, NBSP,
+# OGHAM SPACE MARK, U+2000-U+200A, LINE SEPARATOR, PARAGRAPH SEPARATOR,
+# NARROW NBSP, MEDIUM MATHEMATICAL SPACE and IDEOGRAPHIC SPACE (U+3000).
+UNICODE_WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                       "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                       "\u2028\u2029\u202f\u205f\u3000")
 
-# A plain decimal: sign, digits, optional point, optional exponent; or the
-# IEEE specials. Anything else is not a number for the vendor formats.
-_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_SPECIAL = r"(?i)\A[+-]?(inf|infinity|nan)\z"
-_NAN = r"(?i)\A[+-]?nan\z"
+# Characters of a plain decimal: digits, sign, point and exponent mark.
+_DECIMAL_CHARS = "0123456789+-.eE"
+# The IEEE specials accepted in any case, with an optional sign.
+_SPECIALS = [sign + word for sign in ("", "+", "-") for word in ("inf", "infinity", "nan")]
 
 
 def utrim(c) -> Column:
-    """Trim Unicode white space from both ends."""
-    return F.regexp_replace(col_of(c), _UTRIM, "")
+    """Trim Unicode white space from both ends (a character-set trim, no regex)."""
+    return F.btrim(col_of(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def number_text_to_double(c) -> Column:
     """Strict text-to-double: a plain decimal or inf/infinity/nan, else null.
 
     ``try_cast`` alone is too lenient (it accepts ``1d``, hex floats and
-    padding), so the text is guarded by a regular expression first.
+    padding) and rejects a signed ``nan``: text made only of decimal
+    characters is cast, the IEEE spellings are matched exactly, and anything
+    else is null. No regular expression runs per value.
     """
     s = col_of(c)
+    low = F.lower(s)
+    plain = F.translate(s, _DECIMAL_CHARS, "") == ""
     return (
-        F.when(s.rlike(_NAN), F.lit(float("nan")))
-        .when(s.rlike(_DECIMAL) | s.rlike(_SPECIAL), s.try_cast("double"))
-        .otherwise(F.lit(None).cast("double"))
+        F.when(plain, s.try_cast("double"))
+        .when(low.isin(*_SPECIALS), F.when(low.endswith("nan"), F.lit(float("nan")))
+              .otherwise(low.try_cast("double")))
     )
 
 
