@@ -175,3 +175,18 @@ def with_month_partition(curated_daily: DataFrame) -> DataFrame:
     """Add the ``year``/``month`` partition values of a curated daily table."""
     return curated_daily.withColumn("year", F.date_format("time", "yyyy")) \
         .withColumn("month", F.date_format("time", "MM"))
+
+
+def daily_returns(daily: DataFrame) -> DataFrame:
+    """Close-to-close returns per symbol on backward-adjusted closes.
+
+    The previous bar is the symbol's preceding trade date present in the
+    table; a null or zero previous close gives a null return. The window is
+    per symbol and bounded by the trading calendar.
+    """
+    adj = adjust_backward(daily)
+    w = Window.partitionBy("symbol").orderBy("time")
+    prev = F.lag("close").over(w)
+    return adj.select("symbol", "time", F.col("close").alias("adj_close"), prev.alias("prev_adj_close")) \
+        .withColumn("daily_return", F.when(F.col("prev_adj_close") != 0,
+                                           F.col("adj_close") / F.col("prev_adj_close") - 1))

@@ -171,3 +171,36 @@ def import_minute_rows(lines: DataFrame, manifest_lines: DataFrame,
     sources = unique_sources(pending_minute_lines(lines, manifest_lines).select("archive_path"))
     with_src = last.join(F.broadcast(sources), "archive_path").select(*MINUTE_COLUMNS)
     return number_in_blocks(with_src, ["trade_date", "exchange", "source"], ["symbol", "time"], part_rows)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used to
+# test the archive bookkeeping above on whole tables.
+MINUTE_ARCHIVE_FINGERPRINTS_SQL = """
+WITH a AS (SELECT DISTINCT archive_path, archive_bytes, modified_at FROM minute_zip_lines
+           WHERE lower(archive_path) LIKE '%.zip'),
+f AS (SELECT archive_path, archive_bytes, floor(epoch(modified_at))::BIGINT AS mtime_secs FROM a)
+SELECT *, archive_path || chr(9) || archive_bytes::VARCHAR || chr(9) || mtime_secs::VARCHAR AS fingerprint
+FROM f
+"""
+
+PENDING_ARCHIVES_SQL = f"""
+WITH g AS ({MINUTE_ARCHIVE_FINGERPRINTS_SQL}),
+m AS (SELECT DISTINCT trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS l FROM zip_manifest_lines)
+SELECT archive_path, archive_bytes, mtime_secs, fingerprint FROM g WHERE fingerprint NOT IN (SELECT l FROM m)
+"""
+
+CHANGED_ARCHIVES_SQL = f"""
+WITH p AS ({PENDING_ARCHIVES_SQL}),
+m AS (SELECT DISTINCT trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS l FROM zip_manifest_lines),
+r AS (SELECT split_part(l, chr(9), 1) AS recorded_path, count(*) AS recorded_lines FROM m
+      WHERE l <> '' GROUP BY 1)
+SELECT archive_path, fingerprint, recorded_lines FROM p JOIN r ON p.archive_path = r.recorded_path
+"""
+
+ARCHIVE_SOURCE_IDS_SQL = """
+WITH p AS (SELECT DISTINCT archive_path FROM minute_zip_lines),
+s AS (SELECT archive_path,
+             regexp_replace(regexp_replace(regexp_replace(archive_path, '[^A-Za-z0-9._-]', '_', 'g'),
+                                           '_+', '_', 'g'), '^_+|_+$', '', 'g') AS source_id FROM p)
+SELECT archive_path, source_id, count(*) OVER (PARTITION BY source_id) > 1 AS collides FROM s
+"""

@@ -96,3 +96,27 @@ def resolve_pool_symbols(pool: DataFrame, master: DataFrame) -> DataFrame:
     m = master.select(F.col("symbol").alias("_sym"), F.col("exchange").alias("_exch"))
     out = p.join(m, p._cand == m._sym, "left")
     return out.select("pool_value", F.col("_sym").alias("symbol"), F.col("_exch").alias("exchange"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used to
+# test the operators above on whole tables.
+LATEST_INSTRUMENTS_SQL = """
+SELECT symbol, exchange, name, list_date, delist_date, asset_type, board, is_active, updated_at
+FROM (SELECT DISTINCT * FROM instruments)
+QUALIFY row_number() OVER (
+    PARTITION BY symbol
+    ORDER BY updated_at DESC, name DESC NULLS LAST, exchange DESC NULLS LAST, list_date DESC NULLS LAST,
+             delist_date DESC NULLS LAST, asset_type DESC NULLS LAST, board DESC NULLS LAST,
+             is_active DESC NULLS LAST) = 1
+"""
+
+SYMBOL_FILE_SQL = """
+WITH v AS (SELECT DISTINCT trim(line, '{ws}') AS symbol FROM symbol_file_lines)
+SELECT symbol, row_number() OVER (ORDER BY symbol) AS rank
+FROM v WHERE symbol <> '' AND NOT starts_with(symbol, '#')
+"""
+
+
+def symbol_file_sql() -> str:
+    from barlake.functions.text import UNICODE_WHITE_SPACE
+    return SYMBOL_FILE_SQL.format(ws=UNICODE_WHITE_SPACE)

@@ -329,6 +329,11 @@ def adjust_prices_forward(spark, folder) -> DataFrame:
     return curate.adjust_forward(_zip_daily(spark, folder))
 
 
+def daily_adjusted_returns(spark, folder) -> DataFrame:
+    """Daily close-to-close returns of archive bars on backward-adjusted prices."""
+    return curate.daily_returns(_zip_daily(spark, folder))
+
+
 def active_pool_bars(spark, folder) -> DataFrame:
     return audits.active_pool_bars(curate_daily_bars(spark, folder), latest_instruments(spark, folder))
 
