@@ -165,12 +165,21 @@ def import_minute_rows(lines: DataFrame, manifest_lines: DataFrame,
     duplicates across archives stay. ``part`` numbers blocks of
     ``part_rows`` rows within each (trade_date, exchange, source) in
     (symbol, time) order.
+
+    The archive table (one row per archive: fingerprint, pending or not,
+    lineage id) is built once and joined to the lines once, so the line
+    table is read a single time for the content. Source ids are made unique
+    over all listed archives, so an imported archive can never take the id
+    of one imported earlier.
     """
-    rows = accepted_minute_rows(lines, manifest_lines)
-    last = last_per_key(rows, ["archive_path", "symbol", "time"], ["entry_name", "line_no"])
-    sources = unique_sources(pending_minute_lines(lines, manifest_lines).select("archive_path"))
-    with_src = last.join(F.broadcast(sources), "archive_path").select(*MINUTE_COLUMNS)
-    return number_in_blocks(with_src, ["trade_date", "exchange", "source"], ["symbol", "time"], part_rows)
+    archives = minute_archives(lines)
+    pending = archives.join(manifest_entries(manifest_lines).select("fingerprint"), "fingerprint", "left_anti")
+    todo = pending.select("archive_path").join(unique_sources(archives.select("archive_path")), "archive_path")
+    parsed = parse_minute_lines(lines.join(todo, "archive_path"), carry=["source"])
+    parsed = parsed.filter(to_calendar_date("trade_date").isNotNull())
+    last = last_per_key(parsed, ["archive_path", "symbol", "time"], ["entry_name", "line_no"])
+    return number_in_blocks(last.select(*MINUTE_COLUMNS), ["trade_date", "exchange", "source"],
+                            ["symbol", "time"], part_rows)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) used to

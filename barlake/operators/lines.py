@@ -94,20 +94,21 @@ def parse_index_lines(lines: DataFrame) -> DataFrame:
                       F.substring("_time", 1, 10).alias("time"), *INDEX_MEASURES)
 
 
-def parse_minute_lines(lines: DataFrame) -> DataFrame:
+def parse_minute_lines(lines: DataFrame, carry: list[str] = ()) -> DataFrame:
     """Minute archive lines to typed minute rows.
 
     Needs a non-empty trimmed exchange and a 19-character time (cut to 19);
-    ``trade_date`` is its first 10 characters, not validated here.
+    ``trade_date`` is its first 10 characters, not validated here. Columns
+    named in ``carry`` pass through unchanged.
     """
     recs = csv_records(lines, "entry_name", 11)
     symbol = utrim(_field(0))
     out = recs.select(
-        "archive_path", "entry_name", "line_no", symbol.alias("symbol"),
+        "archive_path", "entry_name", "line_no", *carry, symbol.alias("symbol"),
         utrim(_field(1)).alias("_time"),
         *[csv_double(_field(i + 2)).alias(m) for i, m in enumerate(MINUTE_MEASURES)],
     ).withColumn("exchange", utrim(dot_part("symbol", 1)))
     out = out.filter((F.coalesce(F.length("exchange"), F.lit(0)) > 0) & (F.length("_time") >= 19))
     out = out.withColumn("time", F.substring("_time", 1, 19))
-    return out.select("archive_path", "entry_name", "line_no", "symbol", "exchange", "time",
+    return out.select("archive_path", "entry_name", "line_no", *carry, "symbol", "exchange", "time",
                       F.substring("time", 1, 10).alias("trade_date"), *MINUTE_MEASURES)
