@@ -158,13 +158,14 @@ def accepted_minute_rows(lines: DataFrame, manifest_lines: DataFrame) -> DataFra
 
 
 def import_minute_rows(lines: DataFrame, manifest_lines: DataFrame,
-                       part_rows: int = MINUTE_PART_ROWS) -> DataFrame:
+                       part_rows: int = MINUTE_PART_ROWS, with_parts: bool = True) -> DataFrame:
     """Minute rows of pending archives, deduplicated within each archive.
 
     Per (archive, symbol, time) the last row in entry then line order wins;
     duplicates across archives stay. ``part`` numbers blocks of
     ``part_rows`` rows within each (trade_date, exchange, source) in
-    (symbol, time) order.
+    (symbol, time) order; readers that do not need it pass
+    ``with_parts=False`` and skip the ranking.
 
     The archive table (one row per archive: fingerprint, pending or not,
     lineage id) is built once and joined to the lines once, so the line
@@ -178,6 +179,8 @@ def import_minute_rows(lines: DataFrame, manifest_lines: DataFrame,
     parsed = parse_minute_lines(lines.join(todo, "archive_path"), carry=["source"])
     parsed = parsed.filter(to_calendar_date("trade_date").isNotNull())
     last = last_per_key(parsed, ["archive_path", "symbol", "time"], ["entry_name", "line_no"])
+    if not with_parts:
+        return last.select(*MINUTE_COLUMNS)
     return number_in_blocks(last.select(*MINUTE_COLUMNS), ["trade_date", "exchange", "source"],
                             ["symbol", "time"], part_rows)
 

@@ -233,13 +233,13 @@ def import_index_csv(spark, folder) -> DataFrame:
     return imports.merge_index_files(_t(spark, folder, "index_csv_lines")).select(*imports.INDEX_COLUMNS)
 
 
-def _minute_import(spark, folder) -> DataFrame:
+def _minute_import(spark, folder, with_parts: bool = False) -> DataFrame:
     return imports.import_minute_rows(_t(spark, folder, "minute_zip_lines"),
-                                      _t(spark, folder, "zip_manifest_lines"))
+                                      _t(spark, folder, "zip_manifest_lines"), with_parts=with_parts)
 
 
 def import_minute_archives(spark, folder) -> DataFrame:
-    return _minute_import(spark, folder)
+    return _minute_import(spark, folder, with_parts=True)
 
 
 def archive_source_ids(spark, folder) -> DataFrame:

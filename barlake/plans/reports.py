@@ -46,6 +46,7 @@ def ingest_summary(daily_lines: DataFrame, index_lines: DataFrame, minute_lines:
     files = archives.join(pending, "archive_path", "left")
     mparsed = parse_minute_lines(imports.pending_minute_lines(minute_lines, manifest_lines))
     minute = _counts(files, "archive_path", mparsed, to_calendar_date("trade_date").isNull(),
-                     imports.import_minute_rows(minute_lines, manifest_lines), ["trade_date", "exchange"],
+                     imports.import_minute_rows(minute_lines, manifest_lines, with_parts=False),
+                     ["trade_date", "exchange"],
                      "minute", skipped=F.col("_pending").isNull())
     return daily.unionByName(index).unionByName(minute)
