@@ -98,6 +98,16 @@ def is_calendar_date(c) -> Column:
     return to_calendar_date(c).isNotNull()
 
 
+def parse_range_date(c) -> Column:
+    """A sync range bound: exactly ``YYYYMMDD`` or ``YYYY-MM-DD`` (trimmed) naming
+    a real date, as a DATE; any other text fails the job."""
+    s = utrim(c)
+    parsed = (F.when(s.rlike(r"\A[0-9]{8}\z"), F.try_to_date(s, "yyyyMMdd"))
+              .when(s.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(s, "yyyy-MM-dd")))
+    return F.coalesce(parsed, F.raise_error(F.concat(F.lit("not a date: "), F.coalesce(s, F.lit("null"))))
+                      .cast("date"))
+
+
 def to_local_timestamp(c) -> Column:
     """Exact ``YYYY-MM-DD hh:mm:ss`` text naming a real time, as TIMESTAMP_NTZ."""
     s = col_of(c)

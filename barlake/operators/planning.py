@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.text import utrim
+from barlake.functions.text import parse_range_date, utrim
 
 SYMBOLS_PER_REQUEST = 200
 
@@ -30,11 +30,7 @@ def stored_watermarks(watermarks: DataFrame) -> DataFrame:
     latest = level.groupBy("dataset").agg(
         F.max_by("last_time", F.struct("updated_at", "last_time")).alias("last_time"))
     text = utrim("last_time")
-    parsed = (F.when(text.rlike(r"\A[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
-              .when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd")))
-    wm = (F.when(F.coalesce(text, F.lit("")) == "", F.lit(None).cast("date"))
-          .when(parsed.isNotNull(), parsed)
-          .otherwise(F.raise_error(F.concat(F.lit("malformed watermark: "), F.col("last_time"))).cast("date")))
+    wm = F.when(F.coalesce(text, F.lit("")) == "", F.lit(None).cast("date")).otherwise(parse_range_date(text))
     return datasets.join(latest, "dataset", "left").select("dataset", wm.alias("watermark"))
 
 

@@ -10,11 +10,14 @@ re-importing changed ones.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import imports
 from barlake.plans import lake
+from barlake.plans.curated import append_ingestion_log
 from barlake.plans.reports import ingest_summary
 from barlake.sources.files import csv_lines, list_files, manifest_lines, zip_lines
 
@@ -27,6 +30,10 @@ def _empty_lines(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _now() -> str:
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(sep=" ", timespec="seconds")
+
+
 def import_daily_lines(spark: SparkSession, lines: DataFrame, root: str, mode: str = "merge") -> DataFrame:
     """Import daily archive lines into ``curated/daily_bars``; returns the per-file summary.
 
@@ -39,13 +46,15 @@ def import_daily_lines(spark: SparkSession, lines: DataFrame, root: str, mode: s
     cols = [f.name for f in DAILY_SCHEMA.fields]
     if mode == "merge":
         new = imports.merge_daily_archives(lines).select(*cols)
-        lake.merge_into_partitions(spark, new, path, DAILY_SCHEMA, ["symbol", "time"], lake.MONTH_KEYS,
-                                   staging=f"{root.rstrip('/')}/staging/daily_bars")
+        written = lake.merge_into_partitions(spark, new, path, DAILY_SCHEMA, ["symbol", "time"],
+                                             lake.MONTH_KEYS, staging=f"{root.rstrip('/')}/staging/daily_bars")
     elif mode == "replace":
         rows = imports.replace_daily_archives(lines).select(*cols)
         lake.write_partitioned(rows, path, lake.MONTH_KEYS, mode="dynamic")
+        written = rows
     else:
         raise ValueError(f"unknown mode {mode!r}")
+    append_ingestion_log(written, root, "daily_bars", "zip", lake.MONTH_KEYS, _now())
     empty_idx = _empty_lines(spark, "file_path string, file_bytes bigint, modified_at timestamp_ntz, "
                                     "line_no int, line string")
     empty_min = _empty_lines(spark, "archive_path string, archive_bytes bigint, modified_at timestamp_ntz, "
@@ -58,8 +67,9 @@ def import_index_lines(spark: SparkSession, lines: DataFrame, root: str) -> Data
     """Import index CSV lines into ``curated/index_daily_bars``; returns the summary."""
     path = lake.table_path(root, "index_daily_bars")
     new = imports.merge_index_files(lines).select(*[f.name for f in INDEX_SCHEMA.fields])
-    lake.merge_into_partitions(spark, new, path, INDEX_SCHEMA, ["symbol", "time"], lake.MONTH_KEYS,
-                               staging=f"{root.rstrip('/')}/staging/index_daily_bars")
+    written = lake.merge_into_partitions(spark, new, path, INDEX_SCHEMA, ["symbol", "time"], lake.MONTH_KEYS,
+                                         staging=f"{root.rstrip('/')}/staging/index_daily_bars")
+    append_ingestion_log(written, root, "index_daily_bars", "csv", lake.MONTH_KEYS, _now())
     empty_daily = _empty_lines(spark, "archive_path string, archive_bytes bigint, modified_at timestamp_ntz, "
                                       "entry_name string, line_no int, line string")
     return ingest_summary(empty_daily, lines, empty_daily, _empty_lines(spark, "line string")) \
@@ -103,6 +113,12 @@ def import_minute_lines(spark: SparkSession, lines: DataFrame, root: str,
         .select(*[f.name for f in MINUTE_SCHEMA.fields])
     lake.write_partitioned(data, path, lake.MINUTE_KEYS, mode="dynamic", max_records=part_rows,
                            cluster_cols=[])
+    # Log the partitions this run wrote: the sources of the imported archives,
+    # read back from the lake (one pruned read instead of recomputing the import).
+    sources = imports.unique_sources(imports.minute_archives(lines).select("archive_path")) \
+        .join(pending.select("archive_path"), "archive_path", "left_semi").select("source")
+    written = lake.read_partitioned(spark, path, MINUTE_SCHEMA).join(sources, "source", "left_semi")
+    append_ingestion_log(written, root, "minute_bars_1m", "zip", ["trade_date", "exchange"], _now())
     pending.select(F.col("fingerprint").alias("value")).coalesce(1).write.mode("append").text(manifest_path(root))
     return spark.read.parquet(staged_summary)
 
