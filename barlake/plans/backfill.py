@@ -52,7 +52,7 @@ def backfill_daily(spark: SparkSession, lines: DataFrame, root: str) -> DataFram
     path = lake.table_path(root, "daily_bars")
     stored = imports.merge_daily_archives(lines.filter(~is_fix_archive()))
     lake.write_partitioned(stored.select(*[f.name for f in DAILY_SCHEMA.fields]), path, lake.MONTH_KEYS,
-                           mode="overwrite")
+                           mode="dynamic")
     updates = correction_rows(lines)
     apply_corrections(spark, updates, root)
     table = lake.read_partitioned(spark, path, DAILY_SCHEMA)

@@ -30,6 +30,7 @@ def compact_table(spark: SparkSession, path: str, schema: T.StructType, partitio
     """
     rows = lake.read_partitioned(spark, path, schema)
     max_rows = max(1, target_bytes // BYTES_PER_ROW)
+    staging = lake.run_folder(staging)
     lake.write_partitioned(rows, staging, partition_cols, mode="overwrite", sort_cols=sort_cols,
                            max_records=max_rows)
     staged = lake.read_partitioned(spark, staging, schema)
@@ -44,8 +45,10 @@ def compact_lakes(spark: SparkSession, daily_rows: DataFrame, minute_rows: DataF
     dcols = [f.name for f in DAILY_SCHEMA.fields]
     mcols = [f.name for f in MINUTE_SCHEMA.fields]
     # Deliberately fragmented writes: several small files per partition.
-    daily_rows.select(*dcols).repartition(4).write.mode("overwrite").partitionBy(*lake.MONTH_KEYS).parquet(dpath)
-    minute_rows.select(*mcols).repartition(4).write.mode("overwrite").partitionBy(*lake.MINUTE_KEYS).parquet(mpath)
+    for rows, cols, keys, path in ((daily_rows, dcols, lake.MONTH_KEYS, dpath),
+                                   (minute_rows, mcols, lake.MINUTE_KEYS, mpath)):
+        (rows.select(*cols).repartition(4).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*keys).parquet(path))
     compact_table(spark, dpath, DAILY_SCHEMA, lake.MONTH_KEYS, DAILY_TARGET_BYTES, f"{root}/staging/daily")
     compact_table(spark, mpath, MINUTE_SCHEMA, lake.MINUTE_KEYS, MINUTE_TARGET_BYTES, f"{root}/staging/minute")
     d = lake.read_partitioned(spark, dpath, DAILY_SCHEMA).select(

@@ -94,14 +94,15 @@ def import_minute_lines(spark: SparkSession, lines: DataFrame, root: str,
     manifest = manifest_lines(spark, manifest_path(root))
     # Pin the pending set and the summary as written tables before the data
     # write: once the manifest is appended, re-evaluating them would differ.
-    staged_pending = f"{root}/staging/minute_pending"
+    run = lake.run_folder(f"{root}/staging/minute_import")
+    staged_pending = f"{run}/pending"
     imports.pending_archives(lines, manifest).write.mode("overwrite").parquet(staged_pending)
     pending = spark.read.parquet(staged_pending)
     empty = _empty_lines(spark, "archive_path string, archive_bytes bigint, modified_at timestamp_ntz, "
                                 "entry_name string, line_no int, line string")
     empty_idx = _empty_lines(spark, "file_path string, file_bytes bigint, modified_at timestamp_ntz, "
                                     "line_no int, line string")
-    staged_summary = f"{root}/staging/minute_summary"
+    staged_summary = f"{run}/summary"
     ingest_summary(empty, empty_idx, lines, manifest).filter(F.col("dataset") == "minute") \
         .write.mode("overwrite").parquet(staged_summary)
     rows = imports.import_minute_rows(lines.join(pending.select("archive_path"), "archive_path", "left_semi"),

@@ -404,7 +404,7 @@ def ingestion_log(spark, folder) -> DataFrame:
 def _curated_daily_lake(spark, folder) -> str:
     root = _lake_root(spark, folder)
     daily = curate.with_month_partition(curate_daily_bars(spark, folder))
-    lake.write_partitioned(daily, lake.table_path(root, "daily_bars"), lake.MONTH_KEYS, mode="overwrite")
+    lake.write_partitioned(daily, lake.table_path(root, "daily_bars"), lake.MONTH_KEYS, mode="dynamic")
     return root
 
 
@@ -446,7 +446,7 @@ def _curated_minute_lake(spark, folder) -> str:
     root = _lake_root(spark, folder)
     rows = curate_minute_bars(spark, folder)
     lake.write_partitioned(rows, lake.table_path(root, "minute_bars_1m"), ["trade_date", "exchange"],
-                           mode="overwrite")
+                           mode="dynamic")
     return root
 
 

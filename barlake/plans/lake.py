@@ -16,6 +16,8 @@ the string ``'03'`` and mixed layouts read under one superset schema.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,6 +88,11 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def run_folder(base: str) -> str:
+    """A folder under ``base`` that no earlier run used (for staging)."""
+    return f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:16]}"
+
+
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/curated/{table}"
 
@@ -133,7 +140,7 @@ def merge_into_partitions(spark: SparkSession, updates: DataFrame, path: str, sc
 
     Stored rows of the touched partitions are read, ranked before all new
     rows, and the last row per key is kept. The merged partitions are first
-    written to ``staging`` (so the job never reads and overwrites the same
+    written to a fresh folder under ``staging`` (so the job never reads and overwrites the same
     files), then swapped in with dynamic overwrite; untouched partitions keep
     their files. ``order`` ranks rows within ``updates`` (default: as given,
     which requires unique keys). Returns the merged rows as written.
@@ -154,6 +161,7 @@ def merge_into_partitions(spark: SparkSession, updates: DataFrame, path: str, sc
             raise
         both = upd
     merged = last_per_key(both, keys, order_cols).drop(*order_cols)
+    staging = run_folder(staging)
     write_partitioned(merged, staging, partition_cols, mode="overwrite")
     staged = read_partitioned(spark, staging, schema)
     write_partitioned(staged, path, partition_cols, mode="dynamic")
