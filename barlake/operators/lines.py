@@ -43,9 +43,16 @@ def is_csv_name(c) -> Column:
 
 
 def csv_records(lines: DataFrame, name_col: str, n_fields: int) -> DataFrame:
-    """Data lines (not headers) of ``*.csv`` entries, split into fields ``f0..``."""
-    return (lines.filter(is_csv_name(name_col) & (F.col("line_no") > 0))
-            .withColumn("_rec", csv_record("line", n_fields)))
+    """Data lines (not headers) of ``*.csv`` entries, split into fields ``f0..``.
+
+    The split goes through a one-row ``inline`` generator: filters on the
+    parsed fields are then evaluated above it instead of being pushed below
+    with the CSV split copied into them, so each line is split once.
+    """
+    recs = lines.filter(is_csv_name(name_col) & (F.col("line_no") > 0))
+    fields = recs.select("*", F.inline(F.array(csv_record("line", n_fields))))
+    return fields.withColumn("_rec", F.struct(*[F.col(f"f{i}") for i in range(n_fields)])) \
+        .drop(*[f"f{i}" for i in range(n_fields)])
 
 
 def _field(i: int) -> Column:
