@@ -29,7 +29,7 @@ def write_curated_index(index: DataFrame, root: str) -> None:
 def write_curated_minutes(minutes: DataFrame, root: str) -> None:
     """Curated one-minute bars under ``curated/minute_bars_1m_typed/trade_date/exchange``."""
     lake.write_partitioned(minutes, lake.table_path(root, "minute_bars_1m_typed"), ["trade_date", "exchange"],
-                           mode="dynamic")
+                           mode="dynamic", spread=4)
 
 
 def write_resampled(minutes: DataFrame, minutes_per_bar: int, root: str) -> DataFrame:

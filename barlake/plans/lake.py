@@ -55,17 +55,22 @@ DAILY_SUPERSET = schema_of(
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "dynamic",
                       sort_cols: tuple[str, ...] = ("symbol", "time"), max_records: int | None = None,
-                      cluster_cols: list[str] | None = None, fmt: str = "parquet") -> None:
+                      cluster_cols: list[str] | None = None, fmt: str = "parquet", spread: int = 1) -> None:
     """Write ``df`` partitioned by ``partition_cols``.
 
     ``mode``: ``dynamic`` replaces only the partitions present in ``df``,
     ``overwrite`` replaces the whole table, ``append`` adds files. Rows are
     clustered by ``cluster_cols`` (default: the partition columns) so each
     partition is written by one task, then sorted by partition and
-    ``sort_cols``.
+    ``sort_cols``. ``spread`` > 1 splits every partition over up to that
+    many tasks by a hash of ``symbol``, so a partition holding many delivered
+    copies is never written by a single task.
     """
     cluster = cluster_cols if cluster_cols is not None else partition_cols
-    data = df.repartition(*[F.col(c) for c in cluster]) if cluster else df
+    keys = [F.col(c) for c in cluster]
+    if spread > 1:
+        keys.append(F.pmod(F.hash("symbol"), F.lit(spread)))
+    data = df.repartition(*keys) if keys else df
     data = data.sortWithinPartitions(*partition_cols, *sort_cols)
     w = data.write.format(fmt).partitionBy(*partition_cols)
     if fmt == "parquet":
