@@ -93,13 +93,25 @@ def audit_universe_against_master(universe: DataFrame, master: DataFrame) -> Dat
                     status.alias("status"))
 
 
-def active_pool_bars(daily: DataFrame, master: DataFrame) -> DataFrame:
-    """Bars of stocks listed on the bar's date and still active, with name and board."""
-    m = master.filter((F.col("asset_type") == "stock") & (F.col("is_active") == F.lit(True))).select(
-        "symbol", "name", "board", "list_date", "delist_date")
+def active_pool_bars(daily: DataFrame, master: DataFrame, active_only: bool = True) -> DataFrame:
+    """Bars joined with the security master's name and board.
+
+    With ``active_only`` (the default) only bars of stocks that are active,
+    listed on or before the bar's date and not delisted by then are kept, and
+    bars without a master row are dropped; otherwise every bar is kept and
+    the master columns are null where no master row exists. The master has
+    one row per listed symbol, so Spark broadcasts it when its measured size
+    allows.
+    """
+    m = master.select("symbol", "name", "board", "list_date", "delist_date", "asset_type", "is_active")
+    if not active_only:
+        j = daily.join(m, "symbol", "left")
+        return j.select("symbol", "time", "source", "close", "volume", "name", "board")
+    m = m.filter((F.col("asset_type") == "stock") & (F.col("is_active") == F.lit(True)))
     j = daily.join(m, "symbol", "inner")
-    keep = (F.col("list_date") <= F.col("time")) & (F.col("delist_date").isNull() | (F.col("delist_date") > F.col("time")))
-    return j.filter(keep).select("symbol", "time", "source", "close", "volume", "name", "board")
+    listed = F.col("list_date") <= F.col("time")
+    not_delisted = F.col("delist_date").isNull() | (F.col("delist_date") > F.col("time"))
+    return j.filter(listed & not_delisted).select("symbol", "time", "source", "close", "volume", "name", "board")
 
 
 def watermark_rows(dataset: str, df: DataFrame, time_text, per_symbol: bool, updated_at) -> DataFrame:
