@@ -9,8 +9,10 @@ every parser in :mod:`barlake.operators.lines` runs on it unchanged.
 
 Entries inside an archive are visited in byte order of their names, and
 lines keep their 0-based position (line 0 is the header). A ZIP file cannot
-be split, and ``binaryFile`` holds a file in one value (at most 2 GiB), so
-very large archives need a source that opens entries separately.
+be split, and ``binaryFile`` holds a file in one value (at most 2 GiB);
+``zip_lines_by_entry`` therefore lists each archive's entries and spreads
+``(archive, entry)`` pairs over tasks, so one huge archive is decoded by many
+tasks.
 """
 
 from __future__ import annotations
@@ -112,6 +114,71 @@ def zip_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
     return _with_content(spark, files).mapInPandas(expand, ZIP_LINES_SCHEMA)
 
 
+ENTRY_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("rel_path", T.StringType()),
+    T.StructField("size", T.LongType()), T.StructField("modified_at", T.TimestampNTZType()),
+    T.StructField("entry_name", T.StringType()), T.StructField("entry_bytes", T.LongType()),
+])
+
+
+def _open(path: str):
+    """Random-access handle on a file URI, opened on the executor."""
+    from pyarrow import fs as pafs
+    if path.startswith("file:"):
+        local = "/" + path[len("file:"):].lstrip("/")
+        return pafs.LocalFileSystem().open_input_file(local)
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
+def zip_entries(files: DataFrame) -> DataFrame:
+    """One row per file entry of each listed archive (only the ZIP directory is read)."""
+    cols = ENTRY_SCHEMA.fieldNames()
+
+    def entries(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                with _open(row.path) as fh, zipfile.ZipFile(fh) as zf:
+                    for info in zf.infolist():
+                        if not info.is_dir():
+                            out.append((row.path, row.rel_path, row.size, row.modified_at, info.filename,
+                                        info.file_size))
+            yield pd.DataFrame(out, columns=cols)
+
+    return files.select("path", "rel_path", "size", "modified_at").mapInPandas(entries, ENTRY_SCHEMA)
+
+
+def zip_lines_by_entry(spark: SparkSession, files: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Like :func:`zip_lines`, but an archive's entries are spread over tasks.
+
+    Executors open the archive path themselves and each decodes only the
+    entries it was given, so one very large archive (a whole-market backfill)
+    is read by many tasks and no archive passes through the JVM as a single
+    binary value. The path must be readable by ``pyarrow.fs`` on executors.
+    """
+    cols = ZIP_LINES_SCHEMA.fieldNames()
+    n = tasks or spark.sparkContext.defaultParallelism * 4
+
+    def expand(batches):
+        buf = []
+        for pdf in batches:
+            for path, group in pdf.groupby("path", sort=False):
+                with _open(path) as fh, zipfile.ZipFile(fh) as zf:
+                    for row in group.itertuples(index=False):
+                        text = zf.read(row.entry_name).decode("utf-8", errors="replace")
+                        for no, line in enumerate(_split_lines(text)):
+                            buf.append((row.rel_path, row.size, row.modified_at, row.entry_name, no, line))
+                            if len(buf) >= ROWS_PER_BATCH:
+                                yield pd.DataFrame(buf, columns=cols)
+                                buf = []
+        if buf:
+            yield pd.DataFrame(buf, columns=cols)
+
+    spread = zip_entries(files).repartition(n, "path", "entry_name")
+    return spread.mapInPandas(expand, ZIP_LINES_SCHEMA)
+
+
 def csv_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Expand plain CSV files (rows of :func:`list_files`) into their text lines."""
     cols = CSV_LINES_SCHEMA.fieldNames()

@@ -9,7 +9,7 @@ from barlake.plans import lake
 from barlake.plans import imports as pipelines
 from barlake.plans.backfill import backfill_daily
 from barlake.plans.compaction import compact_lakes
-from barlake.sources.files import list_files, zip_lines
+from barlake.sources.files import list_files, zip_lines, zip_lines_by_entry
 from barlake.sources.tables import read_table
 from conftest import data_dir
 
@@ -38,6 +38,15 @@ def test_zip_source_round_trip(spark, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_entry_distributed_zip_source(spark, scratch):
+    lines = read_table(spark, data_dir(), "daily_zip_lines")
+    _write_archives(lines, scratch + "/in")
+    files = list_files(spark, scratch + "/in", "zip", recursive=True)
+    got = zip_lines_by_entry(spark, files, tasks=5).select("archive_path", "entry_name", "line_no", "line")
+    want = lines.select("archive_path", "entry_name", "line_no", "line")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_minute_folder_import_is_resumable(spark, scratch):
     lines = read_table(spark, data_dir(), "minute_zip_lines")
     _write_archives(lines, scratch + "/in")
