@@ -36,7 +36,9 @@ def number_in_blocks(df: DataFrame, group: list[str], sort: list[str], block: in
     slice_keys = group + [head]
     w_rows = Window.partitionBy(*slice_keys).orderBy(*[F.col(c) for c in rest]) if rest else None
     ranked = df.withColumn("_rn", F.row_number().over(w_rows) if w_rows is not None else F.lit(1))
-    counts = df.groupBy(*slice_keys).agg(F.count(F.lit(1)).alias("_n"))
+    # Slice sizes come from the ranked rows, so both branches share the
+    # window's shuffle and the input is computed once.
+    counts = ranked.groupBy(*slice_keys).agg(F.max("_rn").alias("_n"))
     w_off = Window.partitionBy(*group).orderBy(head).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
     joined = ranked.join(offsets, on=slice_keys, how="inner")

@@ -181,8 +181,16 @@ def import_minute_rows(lines: DataFrame, manifest_lines: DataFrame,
     last = last_per_key(parsed, ["archive_path", "symbol", "time"], ["entry_name", "line_no"])
     if not with_parts:
         return last.select(*MINUTE_COLUMNS)
-    return number_in_blocks(last.select(*MINUTE_COLUMNS), ["trade_date", "exchange", "source"],
-                            ["symbol", "time"], part_rows)
+    return number_minute_parts(last.select(*MINUTE_COLUMNS), part_rows)
+
+
+def number_minute_parts(rows: DataFrame, part_rows: int = MINUTE_PART_ROWS) -> DataFrame:
+    """Add ``part``: blocks of ``part_rows`` rows per (trade_date, exchange, source).
+
+    The numbering reads ``rows`` twice (ranks and slice sizes); pass a pinned
+    table (checkpointed or written) so the import is not computed twice.
+    """
+    return number_in_blocks(rows, ["trade_date", "exchange", "source"], ["symbol", "time"], part_rows)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) used to

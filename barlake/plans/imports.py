@@ -105,8 +105,10 @@ def import_minute_lines(spark: SparkSession, lines: DataFrame, root: str,
     staged_summary = f"{run}/summary"
     ingest_summary(empty, empty_idx, lines, manifest).filter(F.col("dataset") == "minute") \
         .write.mode("overwrite").parquet(staged_summary)
-    rows = imports.import_minute_rows(lines.join(pending.select("archive_path"), "archive_path", "left_semi"),
-                                      _empty_lines(spark, "line string"), part_rows)
+    deduped = imports.import_minute_rows(lines.join(pending.select("archive_path"), "archive_path", "left_semi"),
+                                         _empty_lines(spark, "line string"), part_rows, with_parts=False)
+    deduped.write.parquet(f"{run}/rows")
+    rows = imports.number_minute_parts(spark.read.parquet(f"{run}/rows"), part_rows)
     path = lake.table_path(root, "minute_bars_1m")
     # One task per (partition, part): a hot partition, such as a whole-market
     # backfill archive, is written by many tasks of at most part_rows rows.

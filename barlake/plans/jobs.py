@@ -22,7 +22,7 @@ from barlake.operators.audits import reject_reasons
 from barlake.operators.lines import csv_records, parse_daily_lines, parse_index_lines, parse_minute_lines
 from barlake.functions.text import utrim
 from barlake.plans import lake
-from barlake.session import job_folder
+from barlake.session import job_folder, work_root
 from barlake.sources.tables import read_table
 
 # Run parameters of the scheduled jobs.
@@ -242,7 +242,14 @@ def _minute_import(spark, folder, with_parts: bool = False) -> DataFrame:
 
 
 def import_minute_archives(spark, folder) -> DataFrame:
-    return _minute_import(spark, folder, with_parts=True)
+    """Imported minute rows with their part numbers.
+
+    The deduplicated rows are checkpointed (into the shared checkpoint
+    folder) before numbering, which reads them twice.
+    """
+    work_root(spark)
+    rows = _minute_import(spark, folder).checkpoint(eager=True)
+    return imports.number_minute_parts(rows)
 
 
 def archive_source_ids(spark, folder) -> DataFrame:
