@@ -45,8 +45,24 @@ def ingest_summary(daily_lines: DataFrame, index_lines: DataFrame, minute_lines:
         "archive_path", F.lit(True).alias("_pending"))
     files = archives.join(pending, "archive_path", "left")
     mparsed = parse_minute_lines(imports.pending_minute_lines(minute_lines, manifest_lines))
-    minute = _counts(files, "archive_path", mparsed, to_calendar_date("trade_date").isNull(),
-                     imports.import_minute_rows(minute_lines, manifest_lines, with_parts=False),
-                     ["trade_date", "exchange"],
-                     "minute", skipped=F.col("_pending").isNull())
+    minute = _minute_counts(files, mparsed)
     return daily.unionByName(index).unionByName(minute)
+
+
+def _minute_counts(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Minute counts from one parse: deduplication is per (archive, symbol, time)
+    and the rejection depends only on the key's time, so a key either writes
+    one row or is rejected whole; two aggregations give every count."""
+    bad = to_calendar_date("trade_date").isNull()
+    keys = parsed.groupBy("archive_path", "symbol", "time").agg(
+        F.count(F.lit(1)).alias("_parsed"), F.count(F.when(bad, 1)).alias("_rejected"),
+        F.first(F.concat_ws("\u0001", "trade_date", "exchange")).alias("_part"))
+    per_file = keys.groupBy(F.col("archive_path").alias("path")).agg(
+        F.sum("_parsed").alias("parsed"), F.sum("_rejected").alias("rejected"),
+        F.count(F.when(F.col("_rejected") == 0, 1)).alias("written"),
+        F.count_distinct(F.when(F.col("_rejected") == 0, F.col("_part"))).alias("partitions"))
+    f = files.select(F.col("archive_path").alias("path"), F.col("_pending").isNull().alias("skipped"))
+    zero = F.lit(0).cast("bigint")
+    return f.join(per_file, "path", "left").select(
+        F.lit("minute").alias("dataset"), "path", "skipped",
+        *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in ("parsed", "rejected", "written", "partitions")])
