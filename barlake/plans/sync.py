@@ -73,6 +73,44 @@ def fetch_payloads(requests: DataFrame, transport: Transport, concurrency: int =
     return requests.select(*cols).repartition(concurrency, "request_no").mapInPandas(fetch, FETCHED_SCHEMA)
 
 
+SECTOR_FETCH_SCHEMA = T.StructType([
+    T.StructField("request_no", T.LongType()), T.StructField("endpoint", T.StringType()),
+    T.StructField("sector", T.StringType()), T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("payload", T.StringType()),
+])
+
+
+def fetch_sector_payloads(spark: SparkSession, sectors: list[str] | None, transport: Transport,
+                          concurrency: int = CONCURRENCY, timeout_s: float = REQUEST_TIMEOUT_S) -> DataFrame:
+    """Sector responses in the landed ``sector_payloads`` layout.
+
+    ``sectors=None`` asks for the list of sector names (``GET`` sectors);
+    otherwise one ``POST`` per sector name asks for its members. Calls run
+    on executors, at most ``concurrency`` at once.
+    """
+    if sectors is None:
+        todo = spark.createDataFrame([(1, "sectors", None)], "request_no long, endpoint string, sector string")
+    else:
+        todo = spark.createDataFrame([(i + 1, "sector", name) for i, name in enumerate(sectors)],
+                                     "request_no long, endpoint string, sector string")
+
+    def fetch(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.to_dict("records"):
+                if row["endpoint"] == "sectors":
+                    text = transport("GET", SECTORS_PATH, "", timeout_s)
+                else:
+                    text = transport("POST", SECTOR_PATH, json.dumps({"sector": row["sector"]}), timeout_s)
+                if text:
+                    json.loads(text)
+                out.append({**row, "fetched_at": dt.datetime.now(dt.UTC).replace(tzinfo=None),
+                            "payload": text or None})
+            yield pd.DataFrame(out, columns=[f.name for f in SECTOR_FETCH_SCHEMA.fields])
+
+    return todo.repartition(concurrency, "request_no").mapInPandas(fetch, SECTOR_FETCH_SCHEMA)
+
+
 def landed_transport_fetch(requests: DataFrame, landed: DataFrame) -> DataFrame:
     """Answer planned requests from responses already landed for the same request.
 

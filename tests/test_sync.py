@@ -44,3 +44,19 @@ def test_sync_lands_merges_and_advances(spark, scratch):
     sync_daily(spark, later, root, start="2024-03-15")
     again = lake.read_partitioned(spark, lake.table_path(root, "daily_bars"), schema)
     assert again.count() == n
+
+
+def test_sector_fetch_feeds_universe(spark):
+    from barlake.operators.symbols import discover_universe
+    from barlake.plans.sync import fetch_sector_payloads
+    landed = {r["sector"]: r["payload"] for r in read_table(spark, data_dir("sf0.01"), "sector_payloads")
+              .filter("endpoint = 'sector'").collect()}
+
+    def transport(method, path, body, timeout_s):
+        # Stand-in vendor made up for the test: answers from the landed responses.
+        return landed[json.loads(body)["sector"]] or ""
+
+    fetched = fetch_sector_payloads(spark, sorted(landed), transport, concurrency=2)
+    want = discover_universe(read_table(spark, data_dir("sf0.01"), "sector_payloads"))
+    got = discover_universe(fetched)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
