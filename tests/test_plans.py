@@ -29,3 +29,20 @@ def test_market_day_read_prunes_dates(spark):
     df = jobs.read_market_minutes_day(spark, data_dir())
     plan = _plan(df)
     assert "PartitionFilters" in plan and "trade_date" in plan
+
+
+def test_merge_reads_only_touched_partitions(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from barlake.operators import imports
+    from barlake.plans import imports as pipelines
+    from barlake.plans import lake
+    from barlake.sources.tables import read_table
+
+    lines = read_table(spark, data_dir(), "daily_zip_lines")
+    pipelines.import_daily_lines(spark, lines, scratch)
+    stored = lake.read_partitioned(spark, lake.table_path(scratch, "daily_bars"), pipelines.DAILY_SCHEMA)
+    updates = imports.merge_daily_archives(lines.filter(F.col("archive_path").contains("2024")))
+    touched = stored.join(updates.select(*lake.MONTH_KEYS).distinct(), lake.MONTH_KEYS, "left_semi")
+    touched.count()
+    assert "dynamicpruningexpression" in _plan(touched).lower()
