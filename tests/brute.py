@@ -266,3 +266,19 @@ def canonical(v):
     if isinstance(v, list):
         return tuple(canonical(x) for x in v)
     return v
+
+
+def parse_index(rows):
+    out = []
+    for r in rows:
+        if not r["file_path"].lower().endswith(".csv") or r["line_no"] == 0:
+            continue
+        f = fields(r["line"]) + [None] * 10
+        symbol = (f[0] or "").strip()
+        time = (f[1] or "").strip()
+        exch = (part(symbol, 1) or "").strip()
+        if not exch or len(time) < 10:
+            continue
+        out.append(dict(file_path=r["file_path"], line_no=r["line_no"], symbol=symbol, exchange=exch,
+                        time=time[:10], vals=tuple(num(x) for x in f[2:8]) + (num(f[9]),)))
+    return out

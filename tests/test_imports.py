@@ -122,3 +122,22 @@ def test_source_ids_collide_and_get_suffixes(spark):
     assert not ids["m/2024/01.zip"]["collides"]
     src = {r["archive_path"]: r["source"] for r in imports.unique_sources(paths).collect()}
     assert len(set(src.values())) == 3 and src["m/2024/01.zip"] == "m_2024_01.zip"
+
+
+@pytest.mark.parametrize("scale", SCALES + ["odd"])
+def test_index_import_matches_brute_force(spark, scale):
+    from barlake.operators.lines import INDEX_MEASURES, parse_index_lines
+    lines = _tables(spark, scale, "index_csv_lines")
+    got = {(r["file_path"], r["line_no"]): r for r in _rows(parse_index_lines(lines))}
+    parsed = brute.parse_index(_rows(lines))
+    assert got.keys() == {(r["file_path"], r["line_no"]) for r in parsed}
+    for w in parsed:
+        g = got[(w["file_path"], w["line_no"])]
+        assert (g["symbol"], g["exchange"], g["time"]) == (w["symbol"], w["exchange"], w["time"])
+        assert all(brute.same(a, b) for a, b in zip([g[m] for m in INDEX_MEASURES], w["vals"]))
+    ok = [r for r in parsed if "/" not in r["file_path"] and brute.real_date(r["time"])]
+    want = brute.last_by(ok, lambda r: (r["symbol"], r["time"]), lambda r: (r["file_path"].encode(), r["line_no"]))
+    merged = {(r["symbol"], r["time"]): r for r in _rows(imports.merge_index_files(lines))}
+    assert merged.keys() == {(r["symbol"], r["time"]) for r in want}
+    for w in want:
+        assert merged[(w["symbol"], w["time"])]["file_path"] == w["file_path"]
