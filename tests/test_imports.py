@@ -141,3 +141,48 @@ def test_index_import_matches_brute_force(spark, scale):
     assert merged.keys() == {(r["symbol"], r["time"]) for r in want}
     for w in want:
         assert merged[(w["symbol"], w["time"])]["file_path"] == w["file_path"]
+
+
+def _reason(symbol, time, time_len, exchange_required, daily):
+    exch = brute.part(symbol, 1)
+    if "." not in symbol or (exchange_required and not (exch or "").strip()):
+        return "no_exchange"
+    if len(time) < time_len:
+        return "short_time"
+    if not brute.real_date(time[:10]):
+        return "bad_date"
+    if daily and exch == "":
+        return "empty_exchange"
+    return None
+
+
+@pytest.mark.parametrize("scale", SCALES + ["odd"])
+def test_quarantine_reasons_match_brute_force(spark, scale):
+    from barlake.plans import jobs
+    folder = data_dir(scale) if scale != "odd" else data_dir("odd")
+    got = {(r["dataset"], r["path"], r["entry_name"], r["line_no"]): r["reason"]
+           for r in jobs.quarantine_rejected_rows(spark, folder).collect()}
+    want = {}
+    pending = {r["archive_path"] for r in _rows(imports.pending_archives(
+        _tables(spark, scale, "minute_zip_lines"), _tables(spark, scale, "zip_manifest_lines")))}
+    specs = [("daily", "daily_zip_lines", "archive_path", 10, False),
+             ("index", "index_csv_lines", "file_path", 10, True),
+             ("minute", "minute_zip_lines", "archive_path", 19, True)]
+    for dataset, table, path_col, time_len, required in specs:
+        for r in _rows(_tables(spark, scale, table)):
+            path = r[path_col]
+            entry = r.get("entry_name", "")
+            name = entry if dataset != "index" else path
+            if r["line_no"] == 0 or not name.lower().endswith(".csv"):
+                continue
+            if dataset == "daily" and ("/" in path or not path.lower().endswith(".zip")):
+                continue
+            if dataset == "index" and "/" in path:
+                continue
+            if dataset == "minute" and path not in pending:
+                continue
+            f = brute.fields(r["line"]) + [None, None]
+            reason = _reason((f[0] or "").strip(), (f[1] or "").strip(), time_len, required, dataset == "daily")
+            if reason:
+                want[(dataset, path, entry if dataset != "index" else "", r["line_no"])] = reason
+    assert got == want
