@@ -60,3 +60,18 @@ def test_sector_fetch_feeds_universe(spark):
     want = discover_universe(read_table(spark, data_dir("sf0.01"), "sector_payloads"))
     got = discover_universe(fetched)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_replay_from_raw_zone_rebuilds_bars(spark, scratch):
+    from barlake.plans.raw import raw_rows, replay_raw, write_raw
+    table = read_table(spark, data_dir("sf0.01"), "bar_payloads")
+    write_raw(raw_rows(table, "vendor_x"), scratch)
+    got = replay_raw(spark, scratch, "vendor_x", "2024-01-01", "2024-12-31")
+    in_range = table.filter(F.col("end_date").between("20240101", "20241231"))
+    bars = payloads.normalize_bars(payloads.locate_bar_objects(in_range))
+    daily = apibars.sync_daily_rows(bars).select("symbol", "time", "close")
+    minute = apibars.intraday_minute_rows(apibars.minute_bars_from_payloads(bars)).select(
+        "symbol", F.date_format("time", "yyyy-MM-dd HH:mm:ss").alias("time"), "close")
+    for name, want in (("daily", daily), ("minute", minute)):
+        g = got.filter(F.col("dataset") == name).select("symbol", "time", "close")
+        assert g.exceptAll(want).count() == 0 and want.exceptAll(g).count() == 0
