@@ -143,31 +143,41 @@ def merge_into_partitions(spark: SparkSession, updates: DataFrame, path: str, sc
                           order: list[str] | None = None) -> DataFrame:
     """Idempotent merge of ``updates`` into the partitions they touch.
 
-    Stored rows of the touched partitions are read, ranked before all new
-    rows, and the last row per key is kept. The merged partitions are first
-    written to a fresh folder under ``staging`` (so the job never reads and overwrites the same
-    files), then swapped in with dynamic overwrite; untouched partitions keep
-    their files. ``order`` ranks rows within ``updates`` (default: as given,
-    which requires unique keys). Returns the merged rows as written.
+    The updates are staged once as a table (a fresh folder under
+    ``staging``); the set of partition values they touch is read from it
+    (one row per partition, bounded by the calendar) and turned into a
+    partition filter, so only those stored partitions are read. Stored rows
+    rank before all new rows, the last row per key is kept, the merged
+    partitions are staged again and swapped in with dynamic overwrite;
+    untouched partitions keep their files. ``order`` ranks rows within
+    ``updates`` (default: as given, which requires unique keys). Returns the
+    merged rows as written.
     """
     data_cols = [f.name for f in schema.fields]
     order = order or []
-    upd = updates.select(*data_cols, F.lit(1).alias("_prio"), *[F.col(c).alias(f"_o_{c}") for c in order])
+    run = run_folder(staging)
+    upd_cols = [F.col(c) for c in data_cols] + [F.col(c).alias(f"_o_{c}") for c in order]
+    updates.select(*upd_cols).write.parquet(f"{run}/updates")
+    upd = spark.read.parquet(f"{run}/updates").withColumn("_prio", F.lit(1))
     order_cols = ["_prio"] + [f"_o_{c}" for c in order]
-    try:
-        stored = read_partitioned(spark, path, schema)
-        stored = stored.join(updates.select(*partition_cols).distinct(), partition_cols, "left_semi")
-        stored = stored.select(*data_cols, F.lit(0).alias("_prio"),
-                               *[F.lit(None).cast(upd.schema[f"_o_{c}"].dataType).alias(f"_o_{c}")
-                                 for c in order])
-        both = stored.unionByName(upd)
-    except Exception as exc:  # no stored table yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        both = upd
+    touched = [tuple(r) for r in upd.select(*partition_cols).distinct().collect()]
+    both = upd
+    if touched:
+        try:
+            stored = read_partitioned(spark, path, schema)
+        except Exception as exc:  # no stored table yet
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            stored = None
+        if stored is not None:
+            key = F.concat_ws("\u0001", *[F.col(c) for c in partition_cols])
+            wanted = ["\u0001".join("" if v is None else str(v) for v in t) for t in touched]
+            stored = stored.filter(key.isin(wanted)).select(
+                *data_cols, *[F.lit(None).cast(upd.schema[f"_o_{c}"].dataType).alias(f"_o_{c}") for c in order],
+                F.lit(0).alias("_prio"))
+            both = stored.unionByName(upd)
     merged = last_per_key(both, keys, order_cols).drop(*order_cols)
-    staging = run_folder(staging)
-    write_partitioned(merged, staging, partition_cols, mode="overwrite")
-    staged = read_partitioned(spark, staging, schema)
+    write_partitioned(merged, f"{run}/merged", partition_cols, mode="overwrite")
+    staged = read_partitioned(spark, f"{run}/merged", schema)
     write_partitioned(staged, path, partition_cols, mode="dynamic")
     return staged
