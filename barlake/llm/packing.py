@@ -8,6 +8,9 @@ the repeat counts are rounded, and what is left over is packed best-fit.
 from __future__ import annotations
 
 import os
+import re
+import struct
+import unicodedata
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -26,33 +29,59 @@ from barlake.sources.tables import read_table
 CAPACITY = 2048
 END_OF_TEXT = 0
 VOCABULARY = "word_bpe_49k.json"
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 1_000_000
 PATTERN_DOCUMENTS = 6
 FIT_STEPS = 500
 RANK_BUCKETS = 256
 
-_CACHE: dict[str, tuple[Tokenizer, dict[bytes, bytes]]] = {}
+# Symbols after a word are tokens of their own, so splitting them off leaves fewer different words.
+TRAILING_SYMBOLS = re.compile(rb"(?<=[a-z])([!-/:-@\[-`{-~]+)(?=[\t-\r ]|$)")
+
+# Byte-level vocabularies spell the bytes that are no visible Latin-1 character by characters from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SPELLING = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
+class WordCodes(dict):
+    """Token ids of words as little-endian 32-bit integers, encoded when first asked for."""
+
+    def __init__(self, tokenizer: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(tokenizer)
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+            # A word of small letters passes normalisation and splitting unchanged.
+            ids = [t.id for t in self.model.tokenize(word.decode("latin-1").translate(BYTE_SPELLING))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        code = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return code
+
+
+_CODES: dict[str, WordCodes] = {}
 
 
 def tokenize(texts: list[bytes], tokenizer: str) -> list[bytes]:
     """Token ids of UTF-8 texts as little-endian 32-bit integers, without special tokens added.
 
-    This vocabulary drops white space and never merges over it, so words are
-    encoded once and looked up afterwards.
+    ``tokenizer`` is a byte-level vocabulary that lower-cases, drops white
+    space and never merges over it. So every word is encoded once and looked
+    up afterwards.
     """
-    if tokenizer not in _CACHE:
-        _CACHE[tokenizer] = Tokenizer.from_file(tokenizer), {}
-    model, known = _CACHE[tokenizer]
-    split = [text.split() for text in texts]
-    new = list({word for words in split for word in words if word not in known})
-    if len(known) + len(new) > MAX_CACHED_WORDS:
-        known.clear()
-        new = list({word for words in split for word in words})
-    for i in range(0, len(new), 10_000):
-        part = new[i:i + 10_000]
-        for word, code in zip(part, model.encode_batch([w.decode() for w in part], add_special_tokens=False)):
-            known[word] = np.array(code.ids, "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+    if tokenizer not in _CODES:
+        _CODES[tokenizer] = WordCodes(tokenizer)
+    codes = _CODES[tokenizer]
+    out = []
+    for text in texts:
+        if len(codes) > MAX_CACHED_WORDS:
+            codes.clear()
+        if b"<|" not in text:  # else it may hold a special token, which is case-sensitive
+            text = TRAILING_SYMBOLS.sub(rb" \1", text.lower())
+        out.append(b"".join(map(codes.__getitem__, text.split())))
+    return out
 
 
 def cut_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
