@@ -37,11 +37,17 @@ class LinearModel(NamedTuple):
     bias: float
 
 
+def _shares(texts: list[np.ndarray]) -> np.ndarray:
+    """Share of the texts that hold each feature."""
+    counts = np.zeros(1 << FEATURE_BITS)
+    for features in texts:
+        counts[features] += 1
+    return counts / len(texts)
+
+
 def _select(positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
     """The features whose share in the toxic examples stands out most from the unlabelled text."""
-    size = 1 << FEATURE_BITS
-    p = np.bincount(np.concatenate(positive), minlength=size) / len(positive)
-    u = np.bincount(np.concatenate(unlabelled), minlength=size) / len(unlabelled)
+    p, u = _shares(positive), _shares(unlabelled)
     error = np.sqrt((p + 1 / len(positive)) / len(positive) + (u + 1 / len(unlabelled)) / len(unlabelled))
     z = (p - u) / error
     best = np.argsort(-np.abs(z), kind="stable")[:KEPT_FEATURES]
