@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
 
 from barlake.llm import bytetext
 from barlake.sources.tables import read_table
@@ -189,6 +190,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     spark = documents.sparkSession
     rows = documents.select("doc_id", "text")
     id_type, item_type = (t.schema[c].dataType.simpleString() for t, c in ((documents, "doc_id"), (benchmark, "item_id")))
+    item_arrow = to_arrow_type(benchmark.schema["item_id"].dataType)
     schema = (f"doc_id {id_type}, item_id {item_type}, first_word long, end_word long, distance int, similarity double")
     found = None
     for ids, texts in _item_sets(benchmark, "item_id", "text"):
@@ -201,7 +203,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
                 if matches:
                     _, item, first, end, distance, similarity = zip(*matches)
                     yield pa.record_batch(
-                        [batch.column("doc_id").take(pa.array([m.doc for m in matches])), pa.array([ids[i] for i in item]),
+                        [batch.column("doc_id").take(pa.array([m.doc for m in matches])), pa.array([ids[i] for i in item], item_arrow),
                          pa.array(first, pa.int64()), pa.array(end, pa.int64()), pa.array(distance, pa.int32()),
                          pa.array(similarity)],
                         ["doc_id", "item_id", "first_word", "end_word", "distance", "similarity"])
