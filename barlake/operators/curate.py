@@ -162,13 +162,13 @@ def adjust_backward(daily: DataFrame) -> DataFrame:
 
 
 def adjust_forward(daily: DataFrame) -> DataFrame:
-    """Forward-adjusted prices: scaled so the symbol's latest factor gives 1."""
+    """Forward-adjusted prices: scaled so the symbol's latest factor gives 1; null where that factor is 0."""
     f = fill_factor(daily)
     latest = f.filter(F.col("factor").isNotNull()).groupBy("symbol").agg(
         F.max_by("factor", "time").alias("_latest"))
     f = f.join(latest, "symbol", "left")
     return f.select("symbol", "time", "factor",
-                    *[(F.col(c) * F.col("factor") / F.col("_latest")).alias(c) for c in OHLC])
+                    *[F.try_divide(F.col(c) * F.col("factor"), "_latest").alias(c) for c in OHLC])
 
 
 def with_month_partition(curated_daily: DataFrame) -> DataFrame:

@@ -67,13 +67,11 @@ def replace_daily_archives(lines: DataFrame) -> DataFrame:
 
     Only rows of the last archive (bytewise path order) touching a partition
     survive there, duplicates included; earlier archives' rows are dropped.
-    The per-partition winner table has one row per (exchange, year, month),
-    a calendar-bounded size, so it is broadcast.
     """
     rows = accepted_daily_rows(lines)
     keys = ["exchange", "year", "month"]
     winners = rows.groupBy(*keys).agg(F.max("archive_path").alias("archive_path"))
-    return rows.join(F.broadcast(winners), on=keys + ["archive_path"], how="left_semi")
+    return rows.join(winners, on=keys + ["archive_path"], how="left_semi")
 
 
 # --------------------------------------------------------------- index CSVs
@@ -147,6 +145,20 @@ def unique_sources(archive_paths: DataFrame) -> DataFrame:
                       .otherwise(F.col("source_id")).alias("source"))
 
 
+def assign_sources(archive_paths: DataFrame, assigned: DataFrame) -> DataFrame:
+    """``archive_path -> source`` for archives that have none yet.
+
+    ``assigned`` holds the ids given before. An id that another archive has,
+    now or before, gets a path-hash suffix.
+    """
+    new = archive_paths.distinct().join(assigned, "archive_path", "left_anti").withColumn("source", source_id("archive_path"))
+    taken = (new.groupBy("source").count().where("count > 1").select("source")
+             .union(assigned.select(source_id("archive_path").alias("source"))).distinct().withColumn("_taken", F.lit(True)))
+    suffixed = F.concat_ws("-", "source", F.substring(F.sha2("archive_path", 256), 1, 10))
+    return new.join(taken, "source", "left").select(
+        "archive_path", F.when(F.col("_taken"), suffixed).otherwise(F.col("source")).alias("source"))
+
+
 def pending_minute_lines(lines: DataFrame, manifest_lines: DataFrame) -> DataFrame:
     pend = pending_archives(lines, manifest_lines).select("archive_path")
     return lines.join(pend, "archive_path", "left_semi")
@@ -157,8 +169,8 @@ def accepted_minute_rows(lines: DataFrame, manifest_lines: DataFrame) -> DataFra
     return parsed.filter(to_calendar_date("trade_date").isNotNull())
 
 
-def import_minute_rows(lines: DataFrame, manifest_lines: DataFrame,
-                       part_rows: int = MINUTE_PART_ROWS, with_parts: bool = True) -> DataFrame:
+def import_minute_rows(lines: DataFrame, manifest_lines: DataFrame, part_rows: int = MINUTE_PART_ROWS,
+                       with_parts: bool = True, sources: DataFrame | None = None) -> DataFrame:
     """Minute rows of pending archives, deduplicated within each archive.
 
     Per (archive, symbol, time) the last row in entry then line order wins;
@@ -170,12 +182,14 @@ def import_minute_rows(lines: DataFrame, manifest_lines: DataFrame,
     The archive table (one row per archive: fingerprint, pending or not,
     lineage id) is built once and joined to the lines once, so the line
     table is read a single time for the content. Source ids are made unique
-    over all listed archives, so an imported archive can never take the id
-    of one imported earlier.
+    over all listed archives; ``sources`` (archive_path, source) gives them
+    where earlier imports have to be respected as well.
     """
     archives = minute_archives(lines)
     pending = archives.join(manifest_entries(manifest_lines).select("fingerprint"), "fingerprint", "left_anti")
-    todo = pending.select("archive_path").join(unique_sources(archives.select("archive_path")), "archive_path")
+    if sources is None:
+        sources = unique_sources(archives.select("archive_path"))
+    todo = pending.select("archive_path").join(sources, "archive_path")
     parsed = parse_minute_lines(lines.join(todo, "archive_path"), carry=["source"])
     parsed = parsed.filter(to_calendar_date("trade_date").isNotNull())
     last = last_per_key(parsed, ["archive_path", "symbol", "time"], ["entry_name", "line_no"])

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from barlake.functions.variant import as_array, as_object, first_present, json_double, json_text
 
-# Nesting levels searched before a payload is declared malformed.
-MAX_DEPTH = 8
+# Nesting levels searched for every payload; the few with more go on level by level inside the row.
+COMMON_DEPTH = 8
 
 ENVELOPE_KEYS = ["data", "result", "items"]
 # Wrappers holding a symbol's bars, in priority order.
@@ -117,25 +117,41 @@ def _flat(items, fn) -> Column:
     return F.flatten(F.transform(items, fn))
 
 
-def _check_depth(frontier, what: str) -> Column:
-    return F.when(F.size(frontier) > 0, F.raise_error(F.lit(
-        f"{what}: JSON nested deeper than {MAX_DEPTH} levels")))
+def _deeper(found: Column, frontier: Column, step, extra) -> Column:
+    """Search on from ``frontier`` until nothing is left, and return all that was found.
+
+    A value has at most as many levels as opening brackets, and a level
+    without anything left to search costs next to nothing.
+    """
+    def levels(it):
+        text = F.to_json(it["v"])
+        return F.coalesce(F.length(text) - F.length(F.translate(text, "[{", "")), F.lit(0)) + 1
+
+    def descend(state, _):
+        # The one-element array binds the expanded level, so that it is computed once.
+        return F.element_at(F.transform(F.array(_expanded(state["frontier"], extra)), lambda fx: F.struct(
+            F.concat(state["found"], step(fx)[0]).alias("found"), step(fx)[1].alias("frontier"))), 1)
+
+    start = F.struct(found.alias("found"), frontier.alias("frontier"))
+    return F.when(F.size(frontier) > 0, F.aggregate(
+        F.sequence(F.lit(1), F.array_max(F.transform(frontier, levels))), start, descend,
+        lambda state: state["found"])).otherwise(found)
 
 
-def _search(df: DataFrame, start: Column, step, emit_col: str, what: str, extra=None) -> DataFrame:
-    """Breadth-first search inside each row, ``MAX_DEPTH`` levels deep.
+def _search(df: DataFrame, start: Column, step, emit_col: str, extra=None) -> DataFrame:
+    """Breadth-first search inside each row, whatever its depth.
 
     ``step(expanded_frontier)`` returns ``(emitted, next_frontier)`` arrays.
     """
-    expand, emitted, nxt, more = _level_columns(step, extra, emit_col)
+    expand, emitted, nxt, more, rest = _level_columns(step, extra, emit_col)
     df = df.withColumn("_fr", start)
-    for level in range(MAX_DEPTH):
+    for level in range(COMMON_DEPTH):
         # A one-element explode is a barrier Catalyst does not inline through,
         # so every level is evaluated once instead of once per reference.
         df = df.select("*", F.explode(F.array(expand)).alias("_fx"))
         df = df.select(*[c for c in df.columns if c not in ("_fx", "_fr", emit_col)],
                        (emitted if level == 0 else more).alias(emit_col), nxt.alias("_fr"))
-    return df.filter(_check_depth(F.col("_fr"), what).isNull()).drop("_fr")
+    return df.withColumn(emit_col, rest).drop("_fr")
 
 
 _LEVEL_CACHE: dict = {}
@@ -153,7 +169,8 @@ def _level_columns(step, extra, emit_col: str):
     if key not in _LEVEL_CACHE:
         emitted, nxt = step(F.col("_fx"))
         _LEVEL_CACHE[key] = (_expanded(F.col("_fr"), extra), emitted, nxt,
-                             F.concat(F.col(emit_col), emitted))
+                             F.concat(F.col(emit_col), emitted),
+                             _deeper(F.col(emit_col), F.col("_fr"), step, extra))
     return _LEVEL_CACHE[key]
 
 
@@ -248,12 +265,12 @@ def locate_bar_objects(payloads: DataFrame) -> DataFrame:
     position in the payload, for "later bar wins" rules).
     """
     df = _parse(payloads.select("request_no", "period", "payload"))
-    df = _search(df, _start(F.col("_root")), _bar_envelope_step, "_nodes", "bar payload")
+    df = _search(df, _start(F.col("_root")), _bar_envelope_step, "_nodes")
     df = df.select("request_no", "period", F.explode("_nodes").alias("n"))
     df = df.select("request_no", "period", F.col("n.sym").alias("symbol"),
                    F.array(F.struct(F.lit("").alias("c"), F.col("n.o").alias("o"),
                                     F.col("n.v").alias("v"))).alias("_start"))
-    df = _search(df, F.col("_start"), _bar_node_step, "_bars", "bar node", extra=_column_arrays).drop("_start")
+    df = _search(df, F.col("_start"), _bar_node_step, "_bars", extra=_column_arrays).drop("_start")
     df = df.select("request_no", "period", "symbol", F.explode(_winners(F.col("_bars"))).alias("b"))
     return df.select("request_no", "period", "symbol",
                      F.col("b.m").alias("bar"), F.col("b.o").alias("bar_order"))
@@ -326,12 +343,12 @@ def locate_tick_objects(payloads: DataFrame) -> DataFrame:
     ``tick_order``, the tick's position in its payload.
     """
     df = _parse(payloads.select("request_no", "payload"))
-    df = _search(df, _start(F.col("_root")), _tick_envelope_step, "_nodes", "tick payload")
+    df = _search(df, _start(F.col("_root")), _tick_envelope_step, "_nodes")
     df = df.select("request_no", F.explode("_nodes").alias("n"))
     df = df.select("request_no", F.col("n.sym").alias("symbol"),
                    F.array(F.struct(F.lit("").alias("c"), F.col("n.o").alias("o"),
                                     F.col("n.v").alias("v"))).alias("_start"))
-    df = _search(df, F.col("_start"), _tick_node_step, "_ticks", "tick node").drop("_start")
+    df = _search(df, F.col("_start"), _tick_node_step, "_ticks").drop("_start")
     df = df.select("request_no", "symbol", F.explode(_winners(F.col("_ticks"))).alias("t"))
     return df.select("request_no", "symbol", F.col("t.m").alias("tick"), F.col("t.o").alias("tick_order"))
 
@@ -402,6 +419,6 @@ def payload_members(payloads: DataFrame) -> DataFrame:
     removed inside each row, so no shuffle is needed.
     """
     df = _parse(payloads.select("request_no", "sector", "payload"))
-    df = _search(df, _start(F.col("_root")), _member_step, "_m", "sector payload")
+    df = _search(df, _start(F.col("_root")), _member_step, "_m")
     codes = F.array_distinct(F.transform(_winners(F.col("_m")), lambda x: x["s"]))
     return df.select("request_no", "sector", F.explode(codes).alias("symbol"))

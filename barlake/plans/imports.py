@@ -19,6 +19,7 @@ from barlake.operators import imports
 from barlake.plans import lake
 from barlake.plans.curated import append_ingestion_log
 from barlake.plans.reports import ingest_summary
+from barlake.session import path_exists
 from barlake.sources.files import csv_lines, list_files, manifest_lines, zip_lines, zip_lines_by_entry
 
 DAILY_SCHEMA = lake.schema_of(lake.DAILY_ARCHIVE_FIELDS, lake.MONTH_KEYS)
@@ -80,15 +81,28 @@ def manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/meta/zip_manifest"
 
 
-def import_minute_lines(spark: SparkSession, lines: DataFrame, root: str,
-                        part_rows: int = imports.MINUTE_PART_ROWS) -> DataFrame:
+SOURCES_SCHEMA = "archive_path string, source string"
+
+
+def assigned_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The lineage id of every minute archive imported so far."""
+    path = f"{root.rstrip('/')}/meta/minute_sources"
+    return spark.read.schema(SOURCES_SCHEMA).parquet(path) if path_exists(spark, path) \
+        else spark.createDataFrame([], SOURCES_SCHEMA)
+
+
+def import_minute_lines(spark: SparkSession, lines: DataFrame, root: str, part_rows: int = imports.MINUTE_PART_ROWS,
+                        archives: DataFrame | None = None) -> DataFrame:
     """Import pending minute archives into ``curated/minute_bars_1m``.
 
     Partitions are ``trade_date/exchange/source``; each holds part files of
     at most ``part_rows`` rows sorted by (symbol, time). Rewriting a
     partition removes its stale parts. After the data is written, the
     fingerprints of all imported archives (even those without rows) are
-    appended to the manifest. Returns the per-archive summary.
+    appended to the manifest. An archive keeps the lineage id of its first
+    import, and no other archive ever gets it. ``archives`` lists the input
+    files (archive_path, archive_bytes, modified_at), so that those without any
+    line are recorded too. Returns the per-archive summary.
     """
     root = root.rstrip("/")
     manifest = manifest_lines(spark, manifest_path(root))
@@ -96,8 +110,11 @@ def import_minute_lines(spark: SparkSession, lines: DataFrame, root: str,
     # write: once the manifest is appended, re-evaluating them would differ.
     run = lake.run_folder(f"{root}/staging/minute_import")
     staged_pending = f"{run}/pending"
-    imports.pending_archives(lines, manifest).write.mode("overwrite").parquet(staged_pending)
+    imports.pending_archives(lines if archives is None else archives, manifest).write.mode("overwrite").parquet(staged_pending)
     pending = spark.read.parquet(staged_pending)
+    imports.assign_sources(pending.select("archive_path"), assigned_sources(spark, root)).write.parquet(f"{run}/sources")
+    spark.read.parquet(f"{run}/sources").coalesce(1).write.mode("append").parquet(f"{root}/meta/minute_sources")
+    sources = assigned_sources(spark, root)
     empty = _empty_lines(spark, "archive_path string, archive_bytes bigint, modified_at timestamp_ntz, "
                                 "entry_name string, line_no int, line string")
     empty_idx = _empty_lines(spark, "file_path string, file_bytes bigint, modified_at timestamp_ntz, "
@@ -106,7 +123,7 @@ def import_minute_lines(spark: SparkSession, lines: DataFrame, root: str,
     ingest_summary(empty, empty_idx, lines, manifest).filter(F.col("dataset") == "minute") \
         .write.mode("overwrite").parquet(staged_summary)
     deduped = imports.import_minute_rows(lines.join(pending.select("archive_path"), "archive_path", "left_semi"),
-                                         _empty_lines(spark, "line string"), part_rows, with_parts=False)
+                                         _empty_lines(spark, "line string"), part_rows, with_parts=False, sources=sources)
     deduped.write.parquet(f"{run}/rows")
     rows = imports.number_minute_parts(spark.read.parquet(f"{run}/rows"), part_rows)
     path = lake.table_path(root, "minute_bars_1m")
@@ -118,10 +135,10 @@ def import_minute_lines(spark: SparkSession, lines: DataFrame, root: str,
                            cluster_cols=[])
     # Log the partitions this run wrote: the sources of the imported archives,
     # read back from the lake (one pruned read instead of recomputing the import).
-    sources = imports.unique_sources(imports.minute_archives(lines).select("archive_path")) \
-        .join(pending.select("archive_path"), "archive_path", "left_semi").select("source")
-    written = lake.read_partitioned(spark, path, MINUTE_SCHEMA).join(sources, "source", "left_semi")
-    append_ingestion_log(written, root, "minute_bars_1m", "zip", ["trade_date", "exchange"], _now())
+    if path_exists(spark, path):
+        imported = sources.join(pending.select("archive_path"), "archive_path", "left_semi").select("source")
+        written = lake.read_partitioned(spark, path, MINUTE_SCHEMA).join(imported, "source", "left_semi")
+        append_ingestion_log(written, root, "minute_bars_1m", "zip", ["trade_date", "exchange"], _now())
     pending.select(F.col("fingerprint").alias("value")).coalesce(1).write.mode("append").text(manifest_path(root))
     return spark.read.parquet(staged_summary)
 
@@ -151,4 +168,4 @@ def import_minute_folder(spark: SparkSession, input_dir: str, root: str,
     listing = todo.select("path", F.col("archive_path").alias("rel_path"), F.col("archive_bytes").alias("size"),
                           "modified_at")
     lines = zip_lines_by_entry(spark, listing) if by_entry else zip_lines(spark, listing)
-    return import_minute_lines(spark, lines, root, part_rows)
+    return import_minute_lines(spark, lines, root, part_rows, archives=todo)

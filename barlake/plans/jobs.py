@@ -11,8 +11,6 @@ below.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,9 +41,8 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _lake_root(spark: SparkSession, folder: str) -> str:
-    """A lake folder private to one input folder, under the work root."""
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return job_folder(spark, f"lake-{tag}")
+    """A lake folder of this run alone, so that it holds the rows of the given tables and no others."""
+    return lake.run_folder(job_folder(spark, "lakes"))
 
 
 # ----------------------------------------------------------------- payloads

@@ -2,7 +2,8 @@
 
 Layout (Hive-style ``key=value`` folders under one root):
 
-- ``curated/daily_bars/exchange=E/year=YYYY/month=MM``
+- ``curated/daily_bars/exchange=E/year=YYYY/month=MM`` (archive layout)
+- ``curated/api_daily_bars/exchange=E/year=YYYY/month=MM`` (API layout)
 - ``curated/index_daily_bars/exchange=E/year=YYYY/month=MM``
 - ``curated/minute_bars_1m/trade_date=D/exchange=E/source=ID``
 - ``raw/vendor=V/type=T/trade_date=D/batch_no=N``
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.operators.dedup import last_per_key
+from barlake.session import path_exists
 
 PARQUET_OPTIONS = {"compression": "snappy", "parquet.block.row.count.limit": "131072"}
 
@@ -138,6 +140,22 @@ def read_bars(spark: SparkSession, root: str, table: str, schema: T.StructType,
     return df
 
 
+def read_daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Stored daily bars of both layouts under one schema; ``source`` is ``zip`` or ``api``.
+
+    The layouts are kept in tables of their own, so that writing one never
+    touches the rows or columns of the other.
+    """
+    tables = [("zip", "daily_bars", DAILY_ARCHIVE_FIELDS), ("api", "api_daily_bars", DAILY_API_FIELDS)]
+    out = spark.createDataFrame([], DAILY_SUPERSET).withColumn("source", F.lit(None).cast("string"))
+    for source, table, fields in tables:
+        path = table_path(root, table)
+        if path_exists(spark, path):
+            rows = read_partitioned(spark, path, schema_of(fields, MONTH_KEYS))
+            out = out.unionByName(rows.withColumn("source", F.lit(source)), allowMissingColumns=True)
+    return out
+
+
 def merge_into_partitions(spark: SparkSession, updates: DataFrame, path: str, schema: T.StructType,
                           keys: list[str], partition_cols: list[str], staging: str,
                           order: list[str] | None = None) -> DataFrame:
@@ -162,20 +180,13 @@ def merge_into_partitions(spark: SparkSession, updates: DataFrame, path: str, sc
     order_cols = ["_prio"] + [f"_o_{c}" for c in order]
     touched = [tuple(r) for r in upd.select(*partition_cols).distinct().collect()]
     both = upd
-    if touched:
-        try:
-            stored = read_partitioned(spark, path, schema)
-        except Exception as exc:  # no stored table yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            stored = None
-        if stored is not None:
-            key = F.concat_ws("\u0001", *[F.col(c) for c in partition_cols])
-            wanted = ["\u0001".join("" if v is None else str(v) for v in t) for t in touched]
-            stored = stored.filter(key.isin(wanted)).select(
-                *data_cols, *[F.lit(None).cast(upd.schema[f"_o_{c}"].dataType).alias(f"_o_{c}") for c in order],
-                F.lit(0).alias("_prio"))
-            both = stored.unionByName(upd)
+    if touched and path_exists(spark, path):
+        key = F.concat_ws("\u0001", *[F.col(c) for c in partition_cols])
+        wanted = ["\u0001".join("" if v is None else str(v) for v in t) for t in touched]
+        stored = read_partitioned(spark, path, schema).filter(key.isin(wanted)).select(
+            *data_cols, *[F.lit(None).cast(upd.schema[f"_o_{c}"].dataType).alias(f"_o_{c}") for c in order],
+            F.lit(0).alias("_prio"))
+        both = stored.unionByName(upd)
     merged = last_per_key(both, keys, order_cols).drop(*order_cols)
     write_partitioned(merged, f"{run}/merged", partition_cols, mode="overwrite")
     staged = read_partitioned(spark, f"{run}/merged", schema)

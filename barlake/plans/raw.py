@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.operators import apibars, payloads
+from barlake.session import path_exists
 
 RAW_KEYS = ["vendor", "type", "trade_date", "batch_no"]
 RAW_SCHEMA = T.StructType([
@@ -58,12 +59,20 @@ def read_raw(spark: SparkSession, root: str, vendor: str | None = None, kind: st
     return df.select("vendor", "type", "trade_date", "batch_no", "payload")
 
 
+def last_batch(spark: SparkSession, root: str, vendor: str) -> int:
+    """The greatest batch number landed for a vendor; 0 before the first."""
+    if not path_exists(spark, f"{root.rstrip('/')}/raw"):
+        return 0
+    return read_raw(spark, root, vendor=vendor).agg(F.max("batch_no")).first()[0] or 0
+
+
 def replay_raw(spark: SparkSession, root: str, vendor: str, start: str, end: str) -> DataFrame:
-    """Rebuild daily and minute bars of the chosen trade dates from raw payloads only."""
+    """Rebuild daily and minute bars of the chosen trade dates from raw payloads only; other periods are left out."""
     raw = read_raw(spark, root, vendor=vendor, start=start, end=end)
     as_payloads = raw.select(
         F.col("batch_no").alias("request_no"),
-        F.when(F.col("type") == "daily", F.lit("1d")).otherwise(F.lit("1m")).alias("period"), "payload")
+        F.when(F.col("type") == "daily", F.lit("1d")).when(F.col("type") == "minute", F.lit("1m")).alias("period"),
+        "payload").filter(F.col("period").isNotNull())
     bars = payloads.normalize_bars(payloads.locate_bar_objects(as_payloads))
     daily = apibars.sync_daily_rows(bars).select(
         F.lit("daily").alias("dataset"), "symbol", "exchange", "time", "open", "high", "low", "close",

@@ -128,16 +128,18 @@ def sync_daily(spark: SparkSession, fetched: DataFrame, root: str, watermark_pat
     """Land, normalize and merge fetched daily responses, one month at a time.
 
     For each month of the request plan (in order): land that month's raw
-    responses, merge its bars into the touched ``daily_bars`` partitions
+    responses, merge its bars into the touched ``api_daily_bars`` partitions
     (stored rows rank before new rows, so earlier days are kept), then append
     the month's end to the watermark table. A stop between steps leaves a
     state from which a rerun produces the same final table. Returns the rows
     written by this run.
     """
-    path = lake.table_path(root, "daily_bars")
+    path = lake.table_path(root, "api_daily_bars")
     schema = lake.schema_of(lake.DAILY_API_FIELDS, lake.MONTH_KEYS)
-    raw.write_raw(raw.raw_rows(fetched, vendor), root)
-    landed = raw.read_raw(spark, root, vendor=vendor, kind="daily")
+    # Batches are numbered on from the last run's, so that a newer response ranks after every older one.
+    before = raw.last_batch(spark, root, vendor)
+    raw.write_raw(raw.raw_rows(fetched.withColumn("request_no", F.col("request_no") + before), vendor), root)
+    landed = raw.read_raw(spark, root, vendor=vendor, kind="daily").filter(F.col("batch_no") > before)
     months = sorted({r["end_date"] for r in fetched.select("end_date").distinct().collect()})
     written = None
     for month_end in months:

@@ -32,6 +32,19 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that Spark reads ``path`` from."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, as Spark writes tables, rather than one file."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path_exists(spark, path) and target.getFileSystem(
+        spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the work root for one job's output."""
     return "/".join([work_root(spark), *parts])

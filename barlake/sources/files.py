@@ -18,6 +18,7 @@ tasks.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 
 import pandas as pd
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROWS_PER_BATCH = 8192
+SMALL_ARCHIVE_BYTES = 1024
 
 ZIP_LINES_SCHEMA = T.StructType([
     T.StructField("archive_path", T.StringType()), T.StructField("archive_bytes", T.LongType()),
@@ -54,10 +56,11 @@ def list_files(spark: SparkSession, root: str, ext: str, recursive: bool = False
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     files = reader.load(root).select("path", "length", "modificationTime")
-    base = root.rstrip("/").lstrip("/")
-    rel = F.substring_index(F.col("path"), base + "/", -1)
+    # The root stands at the start of every path, after the scheme.
+    base = "/" + re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", root).strip("/") + "/"
+    rel = F.expr("substring(path, locate(_base, path) + length(_base))")
     utc = F.to_utc_timestamp(F.col("modificationTime"), F.current_timezone())
-    out = files.select("path", rel.alias("rel_path"), F.col("length").alias("size"),
+    out = files.withColumn("_base", F.lit(base)).select("path", rel.alias("rel_path"), F.col("length").alias("size"),
                        F.date_trunc("second", utc).cast("timestamp_ntz").alias("modified_at"))
     if out.isEmpty():
         raise FileNotFoundError(f"no *.{ext} files under {root}")
@@ -126,9 +129,12 @@ def _open(path: str):
     from pyarrow import fs as pafs
     if path.startswith("file:"):
         local = "/" + path[len("file:"):].lstrip("/")
-        return pafs.LocalFileSystem().open_input_file(local)
-    filesystem, inner = pafs.FileSystem.from_uri(path)
-    return filesystem.open_input_file(inner)
+        file = pafs.LocalFileSystem().open_input_file(local)
+    else:
+        filesystem, inner = pafs.FileSystem.from_uri(path)
+        file = filesystem.open_input_file(inner)
+    # An archive without entries is so short that zipfile seeks before its start, which only BytesIO answers as expected.
+    return file if file.size() > SMALL_ARCHIVE_BYTES else io.BytesIO(file.read())
 
 
 def zip_entries(files: DataFrame) -> DataFrame:

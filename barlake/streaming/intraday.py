@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from barlake.functions.text import compact_or_dashed_timestamp
 from barlake.operators import apibars, payloads
 from barlake.plans import lake
+from barlake.session import path_exists
 from barlake.streaming.landing import payload_stream
 
 STAGED_SCHEMA = T.StructType([
@@ -79,10 +80,8 @@ def flush_intraday(spark: SparkSession, source: str, root: str, files_per_batch:
 
 
 def read_flushed(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        df = lake.read_partitioned(spark, f"{root.rstrip('/')}/minute_bars_1m", FLUSHED_SCHEMA)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
+    """The flushed minute table; empty before the first flush."""
+    path = f"{root.rstrip('/')}/minute_bars_1m"
+    if not path_exists(spark, path):
         return spark.createDataFrame([], FLUSHED_SCHEMA).select(*OUTPUT_COLUMNS)
-    return df.select(*OUTPUT_COLUMNS)
+    return lake.read_partitioned(spark, path, FLUSHED_SCHEMA).select(*OUTPUT_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from barlake.plans import raw
+from barlake.session import is_folder
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("request_no", T.LongType()), T.StructField("stock_codes", T.ArrayType(T.StringType())),
@@ -25,9 +26,9 @@ PAYLOAD_SCHEMA = T.StructType([
 
 
 def payload_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream landed response files. ``source`` is a folder or one ``*.parquet`` file."""
+    """Stream landed response files. ``source`` is a folder of files or one file."""
     reader = spark.readStream.schema(PAYLOAD_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if source.endswith(".parquet"):
+    if not is_folder(spark, source):
         folder, name = source.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)

@@ -31,7 +31,7 @@ def test_sync_lands_merges_and_advances(spark, scratch):
     root, wm = scratch + "/lake", scratch + "/watermark"
     sync_daily(spark, fetched, root, watermark_path=wm)
     schema = lake.schema_of(lake.DAILY_API_FIELDS, lake.MONTH_KEYS)
-    stored = lake.read_partitioned(spark, lake.table_path(root, "daily_bars"), schema)
+    stored = lake.read_partitioned(spark, lake.table_path(root, "api_daily_bars"), schema)
     want = apibars.sync_daily_rows(payloads.normalize_bars(payloads.locate_bar_objects(table)))
     cols = ["symbol", "time", "close", "volume"]
     assert stored.select(*cols).exceptAll(want.select(*cols)).count() == 0
@@ -42,7 +42,7 @@ def test_sync_lands_merges_and_advances(spark, scratch):
     n = stored.count()
     later = fetched.filter(F.col("end_date") == max(ends))
     sync_daily(spark, later, root, start="2024-03-15")
-    again = lake.read_partitioned(spark, lake.table_path(root, "daily_bars"), schema)
+    again = lake.read_partitioned(spark, lake.table_path(root, "api_daily_bars"), schema)
     assert again.count() == n
 
 
