@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlake.operators import apibars, audits, curate, imports, payloads, planning, symbols
+from barlake.operators import apibars, audits, checks, curate, imports, payloads, planning, symbols
 from barlake.operators.audits import reject_reasons
 from barlake.operators.lines import csv_records, parse_daily_lines, parse_index_lines, parse_minute_lines
 from barlake.functions.text import utrim
@@ -483,3 +483,42 @@ def compact_partitions(spark, folder) -> DataFrame:
     from barlake.plans.compaction import compact_lakes
     return compact_lakes(spark, import_daily_archives(spark, folder), _minute_import(spark, folder),
                          _lake_root(spark, folder) + "/compaction")
+
+
+def validate_daily_bars(spark, folder) -> DataFrame:
+    """Archive bars that contradict themselves or their neighbours."""
+    return checks.daily_bar_problems(import_daily_archives(spark, folder))
+
+
+def adjustment_factor_table(spark, folder) -> DataFrame:
+    """Write the periods of constant adjustment factor as a table of their own and read it back."""
+    periods = checks.factor_periods(curate_daily_bars(spark, folder).filter(F.col("source") == "zip"))
+    path = lake.table_path(_lake_root(spark, folder), "adjustment_factors")
+    periods.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def sync_daily_bars_written_rows(spark, folder) -> DataFrame:
+    """All rows of the month partitions that a resumed sync rewrites, and what the run did to each.
+
+    ``change`` is ``added``, ``replaced`` or ``kept``; replacing whole months
+    instead of merging would lose the kept rows.
+    """
+    def with_month(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("year", F.substring("time", 1, 4)).withColumn("month", F.substring("time", 6, 2))
+
+    root = _lake_root(spark, folder)
+    path = lake.table_path(root, "api_daily_bars")
+    stored = with_month(_t(spark, folder, "stored_daily_bars"))
+    lake.write_partitioned(stored, path, lake.MONTH_KEYS)
+    bars = payloads.normalize_bars(payloads.locate_bar_objects(_t(spark, folder, "sync_run_payloads")))
+    fresh = f"{root}/staging/run_rows"
+    with_month(apibars.sync_daily_rows(bars).drop("request_no")).write.parquet(fresh)
+    fresh = spark.read.parquet(fresh)
+    schema = lake.schema_of(lake.DAILY_API_FIELDS, lake.MONTH_KEYS)
+    keys = ["exchange", "symbol", "time"]
+    merged = lake.merge_into_partitions(spark, fresh, path, schema, keys, lake.MONTH_KEYS, staging=f"{root}/staging/merge")
+    marked = (merged.join(fresh.select(*keys, F.lit(True).alias("_new")), keys, "left")
+              .join(stored.select(*keys, F.lit(True).alias("_old")), keys, "left"))
+    change = F.when(F.col("_new").isNull(), "kept").when(F.col("_old").isNull(), "added").otherwise("replaced")
+    return marked.select(*lake.DAILY_API_FIELDS, "year", "month", change.alias("change"))
