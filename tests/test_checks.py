@@ -44,3 +44,18 @@ def test_merged_partitions_keep_the_stored_rows(spark):
     assert {k for k, r in keys.items() if r.change == "added"} == keys.keys() - stored.keys()
     kept = [k for k, r in keys.items() if r.change == "kept"]
     assert kept and all(keys[k].close == stored[k].close for k in kept)
+
+
+def test_a_latest_factor_of_zero_gives_no_forward_prices(spark):
+    from barlake.operators.curate import adjust_forward
+    rows = [("a", dt.date(2024, 1, 2), 1., 1., 1., 1., 2.), ("a", dt.date(2024, 1, 3), 1., 1., 1., 1., 0.)]
+    daily = spark.createDataFrame(rows, "symbol string, time date, open double, high double, low double, close double, adj_factor double")
+    assert [r.close for r in adjust_forward(daily).collect()] == [None, None]
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    from barlake.streaming.landing import land_stream, read_raw
+    table = read_table(spark, data_dir("sf0.01"), "bar_payloads")
+    table.repartition(2).write.parquet(f"{scratch}/bar_payloads.parquet")
+    land_stream(spark, f"{scratch}/bar_payloads.parquet", f"{scratch}/lake", "v")
+    assert read_raw(spark, f"{scratch}/lake").count() == table.where("payload is not null").count()
