@@ -14,13 +14,21 @@ JSONL_FIELDS = ["symbol", "exchange", "time", "open", "high", "low", "close", "v
                 "settle", "open_interest", "source"]
 
 
+def api_daily_fields(bars: DataFrame) -> DataFrame:
+    """All ``1d`` bars in the API's daily layout; ``time`` is null without a derivable date."""
+    return bars.filter(F.col("period") == "1d").select(
+        "request_no", "bar_order", F.col("stock_code").alias("symbol"), dot_part("stock_code", 1).alias("exchange"),
+        date_from_raw("ts_raw").alias("time"), *API_MEASURES, "open_interest")
+
+
+def api_daily_is_kept():
+    """Whether a bar has a '.' in its code and a date, real or not; null-safe."""
+    return F.coalesce(F.instr("symbol", ".") > 0, F.lit(False)) & F.col("time").isNotNull()
+
+
 def api_daily_candidates(bars: DataFrame) -> DataFrame:
     """``1d`` bars with a '.' in the code and a derivable date (before any checks)."""
-    d = bars.filter((F.col("period") == "1d") & (F.instr("stock_code", ".") > 0))
-    d = d.withColumn("_date", date_from_raw("ts_raw")).filter(F.col("_date").isNotNull())
-    return d.select("request_no", "bar_order", F.col("stock_code").alias("symbol"),
-                    dot_part("stock_code", 1).alias("exchange"), F.col("_date").alias("time"),
-                    *API_MEASURES, "open_interest")
+    return api_daily_fields(bars).filter(api_daily_is_kept())
 
 
 def api_daily_reject_reason():
@@ -28,12 +36,17 @@ def api_daily_reject_reason():
             .when(F.col("exchange") == "", F.lit("empty_exchange")))
 
 
+def last_api_bars(rows: DataFrame) -> DataFrame:
+    """One bar per (symbol, time): the highest request wins, then the later bar within the payload."""
+    return last_per_key(rows, ["symbol", "time"], ["request_no", "bar_order"])
+
+
 def sync_daily_rows(bars: DataFrame) -> DataFrame:
     """Daily API bars, one per (symbol, time): the highest request wins, then the
     later bar within the payload. Epoch-millisecond times, which read as
     impossible dates, and empty exchanges are rejected."""
     cand = api_daily_candidates(bars).filter(api_daily_reject_reason().isNull())
-    last = last_per_key(cand, ["symbol", "time"], ["request_no", "bar_order"])
+    last = last_api_bars(cand)
     return last.select("symbol", "exchange", "time", *API_MEASURES,
                        F.col("open_interest").alias("openInterest"), "request_no")
 

@@ -124,6 +124,13 @@ def cross_source_minute_dedup(curated: DataFrame, archives: DataFrame) -> DataFr
     return last.select(*cols)
 
 
+def bar_aggregates(count: str) -> list[F.Column]:
+    """Aggregates that join the one-minute bars of a group into one bar; ``count`` names their number."""
+    return [F.min_by("open", "time").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+            F.max_by("close", "time").alias("close"), F.sum("volume").cast("bigint").alias("volume"),
+            F.sum("amount").alias("amount"), F.count(F.lit(1)).alias(count), F.max("exchange").alias("exchange")]
+
+
 def resample_minutes(minutes: DataFrame, minutes_per_bar: int) -> DataFrame:
     """End-labelled N-minute bars from one-minute bars.
 
@@ -137,11 +144,7 @@ def resample_minutes(minutes: DataFrame, minutes_per_bar: int) -> DataFrame:
     end_secs = F.ceil(secs / F.lit(size)) * size
     bucket = F.timestamp_add("SECOND", end_secs.cast("int"), F.to_date("time").cast("timestamp_ntz"))
     m = minutes.withColumn("bucket_end", bucket)
-    agg = m.groupBy("symbol", "bucket_end").agg(
-        F.min_by("open", "time").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
-        F.max_by("close", "time").alias("close"), F.sum("volume").cast("bigint").alias("volume"),
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("bar_count"),
-        F.max("exchange").alias("exchange"))
+    agg = m.groupBy("symbol", "bucket_end").agg(*bar_aggregates("bar_count"))
     return agg.withColumn("trade_date", F.to_date("bucket_end"))
 
 

@@ -363,7 +363,8 @@ def normalize_ticks(ticks: DataFrame) -> DataFrame:
     """Flat tick snapshots with a five-level order book.
 
     Array-valued book fields (``askPrice: [...]``) are not numbers and give
-    null, as only the scalar ``askPrice1..5`` keys are read.
+    null, as only the scalar ``askPrice1..5`` keys are read. ``tick_order`` is
+    kept last, for "later snapshot wins" rules.
     """
     t = F.col("tick")
     cols = [F.col("request_no"), F.col("symbol"),
@@ -376,7 +377,7 @@ def normalize_ticks(ticks: DataFrame) -> DataFrame:
     for side, key in [("ask_price", "askPrice"), ("bid_price", "bidPrice"),
                       ("ask_vol", "askVol"), ("bid_vol", "bidVol")]:
         cols += [json_double(_get(t, f"{key}{n}")).alias(f"{side}_{n}") for n in range(1, 6)]
-    return ticks.select(*cols)
+    return ticks.select(*cols, "tick_order")
 
 
 # ------------------------------------------------------------------------ sectors

@@ -11,11 +11,11 @@ below.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlake.operators import apibars, audits, checks, curate, imports, payloads, planning, symbols
+from barlake.operators import apibars, audits, checks, curate, imports, panel, payloads, planning, symbols, ticks
 from barlake.operators.audits import reject_reasons
 from barlake.operators.lines import csv_records, parse_daily_lines, parse_index_lines, parse_minute_lines
 from barlake.functions.text import utrim
@@ -71,7 +71,11 @@ def payload_tick_objects(spark, folder) -> DataFrame:
 
 
 def normalize_tick_payloads(spark, folder) -> DataFrame:
-    return payloads.normalize_ticks(payloads.locate_tick_objects(_t(spark, folder, "tick_payloads")))
+    return _normalized_ticks(spark, folder, "tick_payloads").drop("tick_order")
+
+
+def _normalized_ticks(spark, folder, name: str) -> DataFrame:
+    return payloads.normalize_ticks(payloads.locate_tick_objects(_t(spark, folder, name)))
 
 
 def sector_members(spark, folder) -> DataFrame:
@@ -522,3 +526,74 @@ def sync_daily_bars_written_rows(spark, folder) -> DataFrame:
               .join(stored.select(*keys, F.lit(True).alias("_old")), keys, "left"))
     change = F.when(F.col("_new").isNull(), "kept").when(F.col("_old").isNull(), "added").otherwise("replaced")
     return marked.select(*lake.DAILY_API_FIELDS, "year", "month", change.alias("change"))
+
+
+# ------------------------------------------------- tables from several sources
+
+
+def tick_snapshots_to_minute_bars(spark, folder, counts: Observation | None = None) -> DataFrame:
+    """Minute bars of the sessions whose tick snapshots were kept.
+
+    The numbers of all and of rejected snapshots are written to the lake's
+    ``meta/tick_snapshots`` when ``counts`` is not given to receive them.
+    """
+    own = counts or Observation("tick_snapshots")
+    root = _lake_root(spark, folder)
+    path = lake.table_path(root, "tick_minute_bars_1m")
+    ticks.snapshots_to_minutes(_normalized_ticks(spark, folder, "session_tick_payloads"), own).write.parquet(path)
+    if counts is None:
+        spark.createDataFrame([own.get], "snapshots long, rejected long").write.parquet(f"{root}/meta/tick_snapshots")
+    return spark.read.parquet(path)
+
+
+def reconcile_minute_with_ticks(spark, folder) -> DataFrame:
+    """How well the vendor's minute bars agree with bars built from tick snapshots."""
+    return ticks.reconcile_minutes(tick_snapshots_to_minute_bars(spark, folder), cross_source_minute_dedup(spark, folder))
+
+
+UNIFIED_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("time", T.DateType()), T.StructField("origin", T.StringType()),
+    *[T.StructField(c, T.DoubleType()) for c in ["open", "high", "low", "close", "pre_close"]],
+    T.StructField("volume", T.LongType()), T.StructField("amount", T.DoubleType()),
+    T.StructField("adj_factor", T.DoubleType()), T.StructField("minute_bars", T.LongType()),
+    *[T.StructField(c, T.StringType()) for c in lake.MONTH_KEYS],
+])
+
+
+def unified_daily_bars(spark, folder) -> DataFrame:
+    """One daily table without gaps, written as a lake table of its own and read back."""
+    root = _lake_root(spark, folder)
+    merged = f"{root}/staging/merged"
+    panel.first_source_bars(curate_daily_bars(spark, folder), cross_source_minute_dedup(spark, folder)).write.parquet(merged)
+    bars = curate.with_month_partition(panel.fill_previous_close(spark.read.parquet(merged)))
+    path = lake.table_path(root, "unified_daily_bars")
+    lake.write_partitioned(bars, path, lake.MONTH_KEYS)
+    return lake.read_partitioned(spark, path, UNIFIED_SCHEMA).select(*panel.UNIFIED_COLUMNS)
+
+
+def backtest_panel(spark, folder) -> DataFrame:
+    """Every listed stock on every trade day, with what was known of it on that day."""
+    bars = unified_daily_bars(spark, folder)
+    days = bars.select(F.col("time").alias("day")).distinct()
+    return panel.point_in_time_panel(panel.stock_days(latest_instruments(spark, folder), days), bars,
+                                     adjustment_factor_table(spark, folder), _t(spark, folder, "instruments"))
+
+
+def index_constituent_returns(spark, folder) -> DataFrame:
+    """Daily returns of the indexes beside those of their member stocks."""
+    return panel.index_member_returns(import_index_csv(spark, folder), _t(spark, folder, "index_sectors"),
+                                      sector_members(spark, folder), unified_daily_bars(spark, folder))
+
+
+def sync_run_report(spark, folder) -> DataFrame:
+    """Run a whole sync into a fresh lake and report on each requested month.
+
+    The recorded responses of a run stand in for the vendor: they answer all
+    requests at once, with the repeats that the run made.
+    """
+    from barlake.plans.sync import sync_range
+    answers = _t(spark, folder, "sync_run_payloads").where("period = '1d'")
+    asked = answers.agg(F.min("start_date"), F.max("end_date")).first()
+    universe = symbols.ranked(answers.select(F.explode("stock_codes").alias("symbol")), "symbol")
+    return sync_range(spark, _lake_root(spark, folder), universe, lambda requests: answers,
+                      asked[0] or SYNC_START, asked[1] or SYNC_END, VENDOR)

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from barlake.operators import apibars, payloads, planning
 from barlake.plans import lake, raw
+from barlake.session import path_exists
 
 MARKET_PATH = "/api/v1/data/market"
 SECTOR_PATH = "/api/v1/data/sector"
@@ -58,16 +59,13 @@ def fetch_payloads(requests: DataFrame, transport: Transport, concurrency: int =
     """
     def fetch(batches):
         for pdf in batches:
-            out = []
             for row in pdf.to_dict("records"):
                 text = transport("POST", MARKET_PATH, request_body(row), timeout_s)
                 if text:
                     json.loads(text)  # an invalid body fails the run
-                out.append({**{k: row[k] for k in ("request_no", "stock_codes", "start_date", "end_date",
-                                                     "period", "adjust_type")},
-                            "fetched_at": dt.datetime.now(dt.UTC).replace(tzinfo=None),
-                            "payload": text or None})
-            yield pd.DataFrame(out, columns=[f.name for f in FETCHED_SCHEMA.fields])
+                # One frame per response, so that none waits in memory for the others.
+                yield pd.DataFrame([{**{k: row[k] for k in cols}, "fetched_at": dt.datetime.now(dt.UTC).replace(tzinfo=None),
+                                     "payload": text or None}], columns=[f.name for f in FETCHED_SCHEMA.fields])
 
     cols = [f.name for f in FETCHED_SCHEMA.fields if f.name not in ("fetched_at", "payload")]
     return requests.select(*cols).repartition(concurrency, "request_no").mapInPandas(fetch, FETCHED_SCHEMA)
@@ -123,42 +121,6 @@ def landed_transport_fetch(requests: DataFrame, landed: DataFrame) -> DataFrame:
         "request_no", "batch_no", *keys, "adjust_type", "landed_request_no", "fetched_at", "payload")
 
 
-def sync_daily(spark: SparkSession, fetched: DataFrame, root: str, watermark_path: str | None = None,
-               vendor: str = "vendor", start: str | None = None) -> DataFrame:
-    """Land, normalize and merge fetched daily responses, one month at a time.
-
-    For each month of the request plan (in order): land that month's raw
-    responses, merge its bars into the touched ``api_daily_bars`` partitions
-    (stored rows rank before new rows, so earlier days are kept), then append
-    the month's end to the watermark table. A stop between steps leaves a
-    state from which a rerun produces the same final table. Returns the rows
-    written by this run.
-    """
-    path = lake.table_path(root, "api_daily_bars")
-    schema = lake.schema_of(lake.DAILY_API_FIELDS, lake.MONTH_KEYS)
-    # Batches are numbered on from the last run's, so that a newer response ranks after every older one.
-    before = raw.last_batch(spark, root, vendor)
-    raw.write_raw(raw.raw_rows(fetched.withColumn("request_no", F.col("request_no") + before), vendor), root)
-    landed = raw.read_raw(spark, root, vendor=vendor, kind="daily").filter(F.col("batch_no") > before)
-    months = sorted({r["end_date"] for r in fetched.select("end_date").distinct().collect()})
-    written = None
-    for month_end in months:
-        day = f"{month_end[:4]}-{month_end[4:6]}-{month_end[6:]}"
-        p = landed.filter(F.col("trade_date") == day).select(
-            F.col("batch_no").alias("request_no"), F.lit("1d").alias("period"), "payload")
-        rows = apibars.sync_daily_rows(payloads.normalize_bars(payloads.locate_bar_objects(p)))
-        if start:
-            rows = rows.filter(F.col("time") >= start)
-        rows = rows.withColumn("year", F.substring("time", 1, 4)).withColumn("month", F.substring("time", 6, 2))
-        merged = lake.merge_into_partitions(spark, rows, path, schema, ["symbol", "time"], lake.MONTH_KEYS,
-                                            staging=f"{root}/staging/daily_bars/{month_end}",
-                                            order=["request_no"])
-        if watermark_path:
-            append_watermark(spark, watermark_path, "daily_bars", month_end)
-        written = merged if written is None else written.unionByName(merged)
-    return written
-
-
 WATERMARK_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()), T.StructField("symbol", T.StringType()),
     T.StructField("last_time", T.StringType()), T.StructField("updated_at", T.TimestampNTZType()),
@@ -178,3 +140,88 @@ def plan_from_state(universe: DataFrame, watermarks: DataFrame, start: str, end:
     """The request plan of a (possibly resumed) sync run."""
     rng = planning.resume_ranges(watermarks, start, end).filter(F.col("dataset") == dataset)
     return planning.plan_requests(planning.batch_symbols(universe), planning.month_windows(rng))
+
+
+REPORT_SCHEMA = ("start_date string, end_date string, requests long, empty long, bars long, dropped long, "
+                 "rejected long, accepted long, written long, partitions long")
+
+
+def sync_daily(spark: SparkSession, fetched: DataFrame, root: str, watermark_path: str | None = None,
+               vendor: str = "vendor", start: str | None = None) -> DataFrame:
+    """Land, normalize and merge fetched daily responses, then report on each requested month.
+
+    All responses are landed in the raw zone first. Their bars are normalized
+    once; rejected ones go to ``meta/rejected_api_bars`` with the reason, and of
+    several bars of one symbol and day the last one of the run wins. Then, for
+    each month of the request plan in order, the winning bars of its responses
+    are merged into the ``api_daily_bars`` partitions they touch (stored rows
+    rank first, so earlier days are kept) and the month's end is appended to
+    the watermark table. A stop between steps leaves a state from which a
+    rerun produces the same final table.
+    """
+    run = lake.run_folder(f"{root.rstrip('/')}/staging/sync")
+
+    def stage(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    # Reading the fetched rows again would call the vendor again.
+    responses = stage(fetched, "responses")
+    # Batches are numbered on from the last run's, so that a newer response ranks after every older one.
+    before = raw.last_batch(spark, root, vendor)
+    raw.write_raw(raw.raw_rows(responses.withColumn("request_no", F.col("request_no") + before), vendor), root)
+
+    window = ["start_date", "end_date"]
+    requests = responses.select("request_no", *window)
+    bars = apibars.api_daily_fields(payloads.normalize_bars(payloads.locate_bar_objects(responses)))
+    outcome = F.when(~apibars.api_daily_is_kept(), "dropped").otherwise(apibars.api_daily_reject_reason())
+    bars = stage(bars.withColumn("outcome", outcome).join(requests, "request_no"), "bars")
+    (bars.where("outcome <> 'dropped'").drop("bar_order").withColumnRenamed("outcome", "reason")
+     .write.mode("append").parquet(f"{root.rstrip('/')}/meta/rejected_api_bars"))
+    accepted = bars.where("outcome is null")
+    if start:
+        accepted = accepted.filter(F.col("time") >= start)
+    winners = stage(apibars.last_api_bars(accepted).withColumnRenamed("open_interest", "openInterest")
+                    .withColumns({"year": F.substring("time", 1, 4), "month": F.substring("time", 6, 2)}), "winners")
+
+    path = lake.table_path(root, "api_daily_bars")
+    schema = lake.schema_of(lake.DAILY_API_FIELDS, lake.MONTH_KEYS)
+    # One row per requested month.
+    for month_start, month_end in sorted(tuple(r) for r in requests.select(*window).distinct().collect()):
+        rows = winners.where((F.col("start_date") == month_start) & (F.col("end_date") == month_end))
+        lake.merge_into_partitions(spark, rows, path, schema, ["symbol", "time"], lake.MONTH_KEYS, staging=f"{run}/{month_end}")
+        if watermark_path:
+            append_watermark(spark, watermark_path, "daily_bars", month_end)
+
+    per_request = bars.groupBy("request_no").agg(
+        F.count("*").alias("bars"), F.count_if(F.col("outcome") == "dropped").alias("dropped"),
+        F.count_if(F.col("outcome") != "dropped").alias("rejected"), F.count_if(F.col("outcome").isNull()).alias("accepted"))
+    fetched_months = requests.join(per_request, "request_no", "left").groupBy(*window).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("bars").isNull()).alias("empty"),
+        *[F.sum(c).alias(c) for c in ["bars", "dropped", "rejected", "accepted"]])
+    written = winners.groupBy(*window).agg(F.count("*").alias("written"),
+                                           F.count_distinct(*lake.MONTH_KEYS).alias("partitions"))
+    return fetched_months.join(written, window, "left").fillna(0).select(*spark.createDataFrame([], REPORT_SCHEMA).columns)
+
+
+def sync_range(spark: SparkSession, root: str, universe: DataFrame, fetch: Callable[[DataFrame], DataFrame],
+               start: str, end: str, vendor: str = "vendor") -> DataFrame:
+    """Bring the lake's daily bars up to ``end`` in one call; returns the report of :func:`sync_daily`.
+
+    Resumes after the lake's own watermark, plans the requests for the
+    ``universe`` (symbol, rank), has them answered by ``fetch`` (such as
+    :func:`fetch_payloads` with a transport), writes the bars, and closes with a
+    watermark at the end of the range. A range that is done gives an empty
+    report and calls nobody.
+    """
+    watermark_path = f"{root.rstrip('/')}/meta/sync_watermarks"
+    # A blank watermark stands for a lake that was never synced.
+    known = spark.createDataFrame([("daily_bars", None, "", dt.datetime(1970, 1, 1))], WATERMARK_SCHEMA)
+    if path_exists(spark, watermark_path):
+        known = known.unionByName(spark.read.schema(WATERMARK_SCHEMA).parquet(watermark_path))
+    requests = plan_from_state(universe, known, start, end)
+    if requests.isEmpty():
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    report = sync_daily(spark, fetch(requests), root, watermark_path, vendor)
+    append_watermark(spark, watermark_path, "daily_bars", dt.date.fromisoformat(end).strftime("%Y%m%d"))
+    return report

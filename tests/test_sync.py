@@ -75,3 +75,40 @@ def test_replay_from_raw_zone_rebuilds_bars(spark, scratch):
     for name, want in (("daily", daily), ("minute", minute)):
         g = got.filter(F.col("dataset") == name).select("symbol", "time", "close")
         assert g.exceptAll(want).count() == 0 and want.exceptAll(g).count() == 0
+
+
+def test_one_call_syncs_reports_and_resumes(spark, scratch):
+    from barlake.plans.sync import sync_range
+    # Responses made up for the test: a repeated bar, one without a date, one with an impossible date.
+    first = '{"data": {"600001.SH": [{"time": "20240115", "close": 1}, {"close": 2}, {"time": "20241399", "close": 3}]}}'
+    answers = {"20240110": first, "20240201": '{"data": {"600001.SH": [{"time": "20240115", "close": 4}, {"time": "20240202", "close": 5}]}}',
+               "20240301": "", "20240306": "{}"}
+    asked = []
+
+    def fetch(requests):
+        asked.append(sorted((r.start_date, r.end_date) for r in requests.collect()))
+        return fetch_payloads(requests, lambda method, path, body, timeout_s: answers[json.loads(body)["start_date"]], 2)
+
+    universe = spark.createDataFrame([("600001.SH", 1)], "symbol string, rank long")
+    report = sync_range(spark, scratch, universe, fetch, "2024-01-10", "2024-03-05")
+    assert sorted(map(tuple, report.collect())) == [
+        ("20240110", "20240131", 1, 0, 3, 1, 1, 1, 0, 0),
+        ("20240201", "20240229", 1, 0, 2, 0, 0, 2, 2, 2),
+        ("20240301", "20240305", 1, 1, 0, 0, 0, 0, 0, 0)]
+    stored = lake.read_daily_bars(spark, scratch)
+    assert sorted((r.time, r.close) for r in stored.collect()) == [("2024-01-15", 4.0), ("2024-02-02", 5.0)]
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/meta/rejected_api_bars").collect()] == ["bad_date"]
+    assert sync_range(spark, scratch, universe, fetch, "2024-01-10", "2024-03-05").count() == 0
+    sync_range(spark, scratch, universe, fetch, "2024-01-10", "2024-03-08")
+    assert asked[1:] == [[("20240306", "20240308")]]
+    marks = sorted(r.last_time for r in spark.read.parquet(f"{scratch}/meta/sync_watermarks").collect())
+    assert marks == ["20240131", "20240229", "20240305", "20240305", "20240308", "20240308"]
+
+
+def test_report_adds_up_to_the_rows_of_the_run(spark):
+    from barlake.plans import jobs
+    rows = jobs.sync_run_report(spark, data_dir()).collect()
+    table = read_table(spark, data_dir(), "sync_run_payloads").where("period = '1d'")
+    bars = payloads.normalize_bars(payloads.locate_bar_objects(table))
+    assert sum(r.bars for r in rows) == bars.count() and sum(r.written for r in rows) == apibars.sync_daily_rows(bars).count()
+    assert all(r.bars == r.dropped + r.rejected + r.accepted for r in rows)
