@@ -40,7 +40,7 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def _lake_root(spark: SparkSession, folder: str) -> str:
+def lake_root(spark: SparkSession, folder: str) -> str:
     """A lake folder of this run alone, so that it holds the rows of the given tables and no others."""
     return lake.run_folder(job_folder(spark, "lakes"))
 
@@ -190,20 +190,20 @@ def land_raw_payloads(spark, folder) -> DataFrame:
 
 def stream_raw_landing(spark, folder) -> DataFrame:
     from barlake.streaming.landing import land_stream, read_raw
-    root = _lake_root(spark, folder) + "/stream-landing"
+    root = lake_root(spark, folder) + "/stream-landing"
     land_stream(spark, f"{folder.rstrip('/')}/bar_payloads.parquet", root, VENDOR)
     return read_raw(spark, root)
 
 
 def flush_intraday_minutes(spark, folder) -> DataFrame:
     from barlake.streaming.intraday import flush_intraday
-    root = _lake_root(spark, folder) + "/intraday"
+    root = lake_root(spark, folder) + "/intraday"
     return flush_intraday(spark, f"{folder.rstrip('/')}/bar_payloads.parquet", root)
 
 
 def replay_raw_payloads(spark, folder) -> DataFrame:
     from barlake.plans.raw import replay_raw, write_raw
-    root = _lake_root(spark, folder) + "/replay"
+    root = lake_root(spark, folder) + "/replay"
     write_raw(land_raw_payloads(spark, folder), root)
     return replay_raw(spark, root, VENDOR, *REPLAY_DATES)
 
@@ -413,7 +413,7 @@ def ingestion_log(spark, folder) -> DataFrame:
 
 
 def _curated_daily_lake(spark, folder) -> str:
-    root = _lake_root(spark, folder)
+    root = lake_root(spark, folder)
     daily = curate.with_month_partition(curate_daily_bars(spark, folder))
     lake.write_partitioned(daily, lake.table_path(root, "daily_bars"), lake.MONTH_KEYS, mode="dynamic")
     return root
@@ -454,7 +454,7 @@ def read_pool_range(spark, folder) -> DataFrame:
 
 
 def _curated_minute_lake(spark, folder) -> str:
-    root = _lake_root(spark, folder)
+    root = lake_root(spark, folder)
     rows = curate_minute_bars(spark, folder)
     lake.write_partitioned(rows, lake.table_path(root, "minute_bars_1m"), ["trade_date", "exchange"],
                            mode="dynamic", spread=MINUTE_WRITE_SPREAD)
@@ -480,13 +480,13 @@ def read_symbol_minutes(spark, folder) -> DataFrame:
 
 def backfill_daily_partitions(spark, folder) -> DataFrame:
     from barlake.plans.backfill import backfill_daily
-    return backfill_daily(spark, _t(spark, folder, "daily_zip_lines"), _lake_root(spark, folder) + "/backfill")
+    return backfill_daily(spark, _t(spark, folder, "daily_zip_lines"), lake_root(spark, folder) + "/backfill")
 
 
 def compact_partitions(spark, folder) -> DataFrame:
     from barlake.plans.compaction import compact_lakes
     return compact_lakes(spark, import_daily_archives(spark, folder), _minute_import(spark, folder),
-                         _lake_root(spark, folder) + "/compaction")
+                         lake_root(spark, folder) + "/compaction")
 
 
 def validate_daily_bars(spark, folder) -> DataFrame:
@@ -497,7 +497,7 @@ def validate_daily_bars(spark, folder) -> DataFrame:
 def adjustment_factor_table(spark, folder) -> DataFrame:
     """Write the periods of constant adjustment factor as a table of their own and read it back."""
     periods = checks.factor_periods(curate_daily_bars(spark, folder).filter(F.col("source") == "zip"))
-    path = lake.table_path(_lake_root(spark, folder), "adjustment_factors")
+    path = lake.table_path(lake_root(spark, folder), "adjustment_factors")
     periods.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -511,7 +511,7 @@ def sync_daily_bars_written_rows(spark, folder) -> DataFrame:
     def with_month(rows: DataFrame) -> DataFrame:
         return rows.withColumn("year", F.substring("time", 1, 4)).withColumn("month", F.substring("time", 6, 2))
 
-    root = _lake_root(spark, folder)
+    root = lake_root(spark, folder)
     path = lake.table_path(root, "api_daily_bars")
     stored = with_month(_t(spark, folder, "stored_daily_bars"))
     lake.write_partitioned(stored, path, lake.MONTH_KEYS)
@@ -538,7 +538,7 @@ def tick_snapshots_to_minute_bars(spark, folder, counts: Observation | None = No
     ``meta/tick_snapshots`` when ``counts`` is not given to receive them.
     """
     own = counts or Observation("tick_snapshots")
-    root = _lake_root(spark, folder)
+    root = lake_root(spark, folder)
     path = lake.table_path(root, "tick_minute_bars_1m")
     ticks.snapshots_to_minutes(_normalized_ticks(spark, folder, "session_tick_payloads"), own).write.parquet(path)
     if counts is None:
@@ -562,7 +562,7 @@ UNIFIED_SCHEMA = T.StructType([
 
 def unified_daily_bars(spark, folder) -> DataFrame:
     """One daily table without gaps, written as a lake table of its own and read back."""
-    root = _lake_root(spark, folder)
+    root = lake_root(spark, folder)
     merged = f"{root}/staging/merged"
     panel.first_source_bars(curate_daily_bars(spark, folder), cross_source_minute_dedup(spark, folder)).write.parquet(merged)
     bars = curate.with_month_partition(panel.fill_previous_close(spark.read.parquet(merged)))
@@ -595,5 +595,5 @@ def sync_run_report(spark, folder) -> DataFrame:
     answers = _t(spark, folder, "sync_run_payloads").where("period = '1d'")
     asked = answers.agg(F.min("start_date"), F.max("end_date")).first()
     universe = symbols.ranked(answers.select(F.explode("stock_codes").alias("symbol")), "symbol")
-    return sync_range(spark, _lake_root(spark, folder), universe, lambda requests: answers,
+    return sync_range(spark, lake_root(spark, folder), universe, lambda requests: answers,
                       asked[0] or SYNC_START, asked[1] or SYNC_END, VENDOR)
