@@ -43,12 +43,21 @@ def compare_api_and_archive_daily(api: DataFrame, archive: DataFrame, tolerance:
 
 
 def duplicate_delivery_audit(curated_minutes: DataFrame) -> DataFrame:
-    """Minute bars delivered by two or more archives, and whether they differ."""
-    vals = F.struct("open", "high", "low", "close", "volume", "amount")
+    """Minute bars delivered by two or more archives, and whether they differ.
+
+    An archive has one row per symbol and minute, so rows count archives.
+    Deliveries differ where a value's extremes do or only some have the value;
+    unlike distinct counts, this is combined before the shuffle.
+    """
+    values = ["open", "high", "low", "close", "volume", "amount"]
     g = curated_minutes.groupBy("symbol", "time").agg(
-        F.count_distinct("archive_path").alias("archives"), F.count_distinct(vals).alias("_versions"))
-    return g.filter(F.col("archives") >= 2).select(
-        "symbol", "time", "archives", (F.col("_versions") > 1).alias("differing"))
+        F.count(F.lit(1)).alias("archives"),
+        *[f(c).alias(f"{f.__name__}_{c}") for c in values for f in (F.min, F.max, F.count)])
+    differing = F.lit(False)
+    for c in values:
+        differing = differing | (F.col(f"count_{c}") > 0) & (
+            (F.col(f"min_{c}") != F.col(f"max_{c}")) | (F.col(f"count_{c}") < F.col("archives")))
+    return g.filter(F.col("archives") >= 2).select("symbol", "time", "archives", differing.alias("differing"))
 
 
 def minute_partition_profile(curated_minutes: DataFrame) -> DataFrame:

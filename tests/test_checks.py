@@ -59,3 +59,13 @@ def test_streams_read_tables_stored_as_folders(spark, scratch):
     table.repartition(2).write.parquet(f"{scratch}/bar_payloads.parquet")
     land_stream(spark, f"{scratch}/bar_payloads.parquet", f"{scratch}/lake", "v")
     assert read_raw(spark, f"{scratch}/lake").count() == table.where("payload is not null").count()
+
+
+def test_deliveries_differ_by_value_or_by_its_absence(spark):
+    from barlake.operators.audits import duplicate_delivery_audit
+    minute = lambda m: dt.datetime(2024, 1, 2, 10, m)
+    rows = [("a", minute(m), 1., 1., 1., close, volume, None) for m, close, volume in [
+        (1, 1., 5), (1, 1., 5), (2, 1., 5), (2, 2., 5), (3, 1., 5), (3, 1., None), (4, 1., 5), (5, None, 5), (5, None, 5), (5, None, 5)]]
+    bars = spark.createDataFrame(rows, "symbol string, time timestamp_ntz, open double, high double, low double, close double, volume long, amount double")
+    found = {r.time.minute: (r.archives, r.differing) for r in duplicate_delivery_audit(bars).collect()}
+    assert found == {1: (2, False), 2: (2, True), 3: (2, True), 5: (3, False)}
