@@ -52,12 +52,6 @@ def json_text(v) -> Column:
     )
 
 
-def json_string_or_null(v) -> Column:
-    """The text of a JSON string value; null for every other type."""
-    v = col_of(v)
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
-
-
 def first_present(obj, keys) -> Column:
     """Value of the first key present in a ``map<string,variant>``.
 

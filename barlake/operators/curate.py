@@ -65,20 +65,6 @@ def curate_daily(zip_rows: DataFrame | None, api_rows: DataFrame | None, ingeste
     return out
 
 
-def curate_daily_superset(stored: DataFrame, ingested_at) -> DataFrame:
-    """Curate a daily lake read under the superset schema of both layouts.
-
-    Rows written by the archive import carry ``turnover``; rows written by
-    the API sync carry ``amount``. Each row is curated by its own layout.
-    """
-    is_zip = F.col("turnover").isNotNull() | F.col("factor").isNotNull() | F.col("prev_close").isNotNull() \
-        | F.col("is_paused").isNotNull() | (F.col("amount").isNull() & F.col("settle").isNull()
-                                          & F.col("openInterest").isNull())
-    zip_rows = curate_zip_daily(stored.filter(is_zip), ingested_at)
-    api_rows = curate_api_daily(stored.filter(~is_zip), ingested_at)
-    return zip_rows.unionByName(api_rows)
-
-
 def curate_index(rows: DataFrame, ingested_at) -> DataFrame:
     """Imported index rows as the typed curated index table (source 'csv')."""
     return rows.select(
@@ -88,10 +74,6 @@ def curate_index(rows: DataFrame, ingested_at) -> DataFrame:
         _ts(ingested_at).alias("ingested_at"))
 
 
-def minute_time_reject(rows: DataFrame) -> F.Column:
-    return to_local_timestamp("time").isNull()
-
-
 def curate_minute(rows: DataFrame, ingested_at) -> DataFrame:
     """Imported minute rows as typed curated rows with vwap and minute key.
 

@@ -40,7 +40,7 @@ def apply_corrections(spark: SparkSession, updates: DataFrame, root: str,
                                         staging=f"{root.rstrip('/')}/staging/backfill")
     stamp = ingested_at or dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(sep=" ")
     log = audits.ingestion_log_rows("daily_bars", "backfill", merged, lake.MONTH_KEYS, stamp)
-    log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/meta/ingestion_log")
+    log.repartition(1).write.mode("append").parquet(f"{root.rstrip('/')}/meta/ingestion_log")
     return merged
 
 

@@ -1,63 +1,18 @@
-"""Writers of the curated and derived datasets, and the meta tables.
-
-Each writer rewrites only the partitions its rows touch (dynamic
-overwrite), so rerunning a day or a month is safe; the meta tables
-(ingestion log, watermarks) are append-only and never rewritten.
-"""
+"""Partition values of bar tables, and the log of written partitions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators import audits, curate
-from barlake.plans import lake
-
-
-def write_curated_daily(daily: DataFrame, root: str) -> None:
-    """Curated daily bars under ``curated/daily_bars_typed/exchange/year/month``."""
-    lake.write_partitioned(curate.with_month_partition(daily), lake.table_path(root, "daily_bars_typed"),
-                           lake.MONTH_KEYS, mode="dynamic")
-
-
-def write_curated_index(index: DataFrame, root: str) -> None:
-    """Curated index bars under ``curated/index_daily_bars_typed/exchange/year/month``."""
-    lake.write_partitioned(curate.with_month_partition(index), lake.table_path(root, "index_daily_bars_typed"),
-                           lake.MONTH_KEYS, mode="dynamic")
-
-
-def write_curated_minutes(minutes: DataFrame, root: str) -> None:
-    """Curated one-minute bars under ``curated/minute_bars_1m_typed/trade_date/exchange``."""
-    lake.write_partitioned(minutes, lake.table_path(root, "minute_bars_1m_typed"), ["trade_date", "exchange"],
-                           mode="dynamic", spread=4)
-
-
-def write_resampled(minutes: DataFrame, minutes_per_bar: int, root: str) -> DataFrame:
-    """Resample one-minute bars and write them as their own dataset.
-
-    ``minute_bars_5m`` / ``minute_bars_15m`` are partitioned by trade date
-    and exchange, like the one-minute table they come from.
-    """
-    bars = curate.resample_minutes(minutes, minutes_per_bar)
-    lake.write_partitioned(bars, lake.table_path(root, f"minute_bars_{minutes_per_bar}m"),
-                           ["trade_date", "exchange"], mode="dynamic", sort_cols=("symbol", "bucket_end"))
-    return bars
+from barlake.operators import audits
 
 
 def append_ingestion_log(rows: DataFrame, root: str, table_name: str, source: str,
                          partition_cols: list[str], ingested_at: str, time_col: str = "time") -> None:
-    """Append one audit row per written partition to ``meta/ingestion_log``."""
+    """Append one audit row per written partition to ``meta/ingestion_log``; earlier entries stay."""
     log = audits.ingestion_log_rows(table_name, source, rows, partition_cols, ingested_at, time_col)
-    log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/meta/ingestion_log")
-
-
-def append_data_watermarks(watermarks: DataFrame, root: str) -> None:
-    """Append derived watermark rows to ``meta/watermark``."""
-    watermarks.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/meta/watermark")
-
-
-def read_meta(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/meta/{name}")
+    log.repartition(1).write.mode("append").parquet(f"{root.rstrip('/')}/meta/ingestion_log")
 
 
 def with_partition_keys(df: DataFrame, grain: str) -> DataFrame:

@@ -20,6 +20,7 @@ from barlake.operators.audits import reject_reasons
 from barlake.operators.lines import csv_records, parse_daily_lines, parse_index_lines, parse_minute_lines
 from barlake.functions.text import utrim
 from barlake.plans import lake
+from barlake.plans.curated import with_partition_keys
 from barlake.session import job_folder, work_root
 from barlake.sources.tables import read_table
 
@@ -508,16 +509,13 @@ def sync_daily_bars_written_rows(spark, folder) -> DataFrame:
     ``change`` is ``added``, ``replaced`` or ``kept``; replacing whole months
     instead of merging would lose the kept rows.
     """
-    def with_month(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("year", F.substring("time", 1, 4)).withColumn("month", F.substring("time", 6, 2))
-
     root = lake_root(spark, folder)
     path = lake.table_path(root, "api_daily_bars")
-    stored = with_month(_t(spark, folder, "stored_daily_bars"))
+    stored = with_partition_keys(_t(spark, folder, "stored_daily_bars"), "daily")
     lake.write_partitioned(stored, path, lake.MONTH_KEYS)
     bars = payloads.normalize_bars(payloads.locate_bar_objects(_t(spark, folder, "sync_run_payloads")))
     fresh = f"{root}/staging/run_rows"
-    with_month(apibars.sync_daily_rows(bars).drop("request_no")).write.parquet(fresh)
+    with_partition_keys(apibars.sync_daily_rows(bars).drop("request_no"), "daily").write.parquet(fresh)
     fresh = spark.read.parquet(fresh)
     schema = lake.schema_of(lake.DAILY_API_FIELDS, lake.MONTH_KEYS)
     keys = ["exchange", "symbol", "time"]

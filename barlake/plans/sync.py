@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from barlake.operators import apibars, payloads, planning
 from barlake.plans import lake, raw
+from barlake.plans.curated import with_partition_keys
 from barlake.session import path_exists
 
 MARKET_PATH = "/api/v1/data/market"
@@ -181,8 +182,8 @@ def sync_daily(spark: SparkSession, fetched: DataFrame, root: str, watermark_pat
     accepted = bars.where("outcome is null")
     if start:
         accepted = accepted.filter(F.col("time") >= start)
-    winners = stage(apibars.last_api_bars(accepted).withColumnRenamed("open_interest", "openInterest")
-                    .withColumns({"year": F.substring("time", 1, 4), "month": F.substring("time", 6, 2)}), "winners")
+    winners = apibars.last_api_bars(accepted).withColumnRenamed("open_interest", "openInterest")
+    winners = stage(with_partition_keys(winners, "daily"), "winners")
 
     path = lake.table_path(root, "api_daily_bars")
     schema = lake.schema_of(lake.DAILY_API_FIELDS, lake.MONTH_KEYS)

@@ -8,11 +8,11 @@ from :mod:`barlake.plans.jobs`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.operators import apibars, curate
 from barlake.plans import jobs, jsonlake, lake, raw
+from barlake.plans.curated import with_partition_keys
 
 DAY_KEYS = ["trade_date", "exchange"]
 
@@ -104,7 +104,7 @@ def land_raw_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Daily bars of the vendor's responses, in the API layout."""
-    rows = jobs.sync_daily_bars(spark, folder).withColumns({"year": F.substring("time", 1, 4), "month": F.substring("time", 6, 2)})
+    rows = with_partition_keys(jobs.sync_daily_bars(spark, folder), "daily")
     return store(spark, folder, "api_daily_bars", rows, lake.MONTH_KEYS).select(*lake.DAILY_API_FIELDS)
 
 
