@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.llm import bytetext
@@ -94,23 +94,30 @@ def document_chunks(documents: DataFrame) -> DataFrame:
 def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages whose chunks also stand in another document.
 
-    One row per document and passage: ``start`` and ``end`` in bytes,
-    ``words``, and ``first_doc_id``, the smallest id that holds one of its
-    chunks; the passage can be cut from every document but that one. A passage
-    is a run of repeated chunks with at least ``min_words`` words. The chunks at
-    its edges reach beyond it and are not counted, which can take some 20 words, so
-    the default finds shared passages of over 50 words.
+    A passage is a run of repeated chunks with at least ``min_words`` words. It
+    is returned in spans of chunks with the same ``first_doc_id``, the smallest id
+    that holds the chunk; ``start`` and ``end`` are in bytes, ``words`` counts
+    those of the span. A span can be cut from every document but
+    ``first_doc_id``, so one holder of each chunk keeps it, also where passages of
+    different documents adjoin. The chunks at a passage's edges reach beyond it and
+    are not counted, which can take some 20 words, so the default finds shared
+    passages of over 50 words.
     """
     chunks = document_chunks(documents)
     shared = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
               .where("first_doc_id < last").drop("last"))
     text = ["doc_id", "text_hash"]
-    runs = (chunks.join(shared, "digest")
-            .withColumn("run", F.col("chunk") - F.dense_rank().over(Window.partitionBy(*text).orderBy("chunk"))))
-    return (runs.dropDuplicates([*text, "chunk"]).groupBy(*text, "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("words") >= min_words)
+
+    def stretch(*keys: str) -> Column:
+        """The same number for chunks that follow each other among those with equal keys."""
+        return F.col("chunk") - F.dense_rank().over(Window.partitionBy(*keys).orderBy("chunk"))
+
+    runs = (chunks.join(shared, "digest").withColumn("run", stretch(*text))
+            .withColumn("span", stretch(*text, "first_doc_id")))
+    return (runs.dropDuplicates([*text, "chunk"]).groupBy(*text, "run", "first_doc_id", "span")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
+            .withColumn("run_words", F.sum("words").over(Window.partitionBy(*text, "run")))
+            .where(F.col("run_words") >= min_words)
             .select("doc_id", "start", "end", "words", "first_doc_id"))
 
 

@@ -124,6 +124,17 @@ def test_shared_passages_survive_shifts(spark):
     assert repeated_passages.repeated_passages(df.where(F.lit(False))).count() == 0
 
 
+def test_adjoining_passages_keep_a_holder_each(spark):
+    passage, own = prose(700, 80), prose(701, 300)
+    texts = {2: f"{prose(702, 90)} {passage} {prose(703, 90)}", 3: f"{own} {passage}", 5: f"{own} {passage}"}
+    left = {i: bytearray(t.encode()) for i, t in texts.items()}
+    for r in repeated_passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
+        if r.first_doc_id != r.doc_id:
+            left[r.doc_id][r.start:r.end] = b"\0" * (r.end - r.start)
+    assert left[2].decode() == texts[2] and left[3].decode().startswith(own) and not left[5].strip(b"\0")
+    assert left[3].count(0) > len(passage) // 2
+
+
 def test_chunks_cover_the_text_without_gaps(spark):
     text = prose(12, 900) + " " + "é" * 50
     chunks = repeated_passages.document_chunks(spark.createDataFrame([(1, text)], "doc_id long, text string"))
