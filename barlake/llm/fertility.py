@@ -1,8 +1,9 @@
 """Quality rules on how well a public vocabulary fits a text.
 
 Prose of a known language takes few tokens per character, hardly ever falls
-back to single bytes, and uses its tokens in a typical mixture. Encoded data,
-wrong character sets and endless repeats fall outside those bands.
+back to single bytes, and uses its tokens in a typical mixture. What is typical
+is read off the corpus itself, language by language. Encoded data, wrong
+character sets, word salad and endless repeats fall outside those bands.
 """
 
 from __future__ import annotations
@@ -15,14 +16,20 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.llm import bytetext
+from barlake.llm.staging import settle
 from barlake.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
 REPEAT_WORDS = 3
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+MIN_TEXTS = 200
+#: How far a band reaches beyond the quartiles, in distances between them, and the least such distance of each measure.
+BAND_REACH = 2.0
+LEAST_SPREAD = {"chars_per_token": 0.02, "byte_share": 0.01, "token_entropy": 0.1}
 SYMBOLS = bytetext.byte_class(b"#*$%&|<>")
 
 
@@ -35,7 +42,7 @@ class Band(NamedTuple):
     min_entropy: float
 
 
-#: Bands by language code, and by script for texts of other or unknown language.
+#: Widest bands by language code, and by script for texts of other or unknown language.
 BANDS = {
     "en": Band(1.7, 7.0, 0.02, 4.0),
     "de": Band(1.6, 7.0, 0.02, 4.0),
@@ -114,6 +121,22 @@ def token_measures(texts: list[str], model: sentencepiece.SentencePieceProcessor
     return out
 
 
+def corpus_bands(measured: DataFrame) -> DataFrame:
+    """Limits of each ``band`` by the quartiles of its texts that pass the base rules.
+
+    Up to a quarter of bad texts on either side hardly moves quartiles, so no labels are needed. Bands
+    with fewer than 200 such texts are left out.
+    """
+    quartiles = [F.percentile_approx(c, [0.25, 0.75]).alias(c) for c in LEAST_SPREAD]
+    typical = measured.where("not base_failed").groupBy("band").agg(F.count("*").alias("texts"), *quartiles)
+    reach = {c: BAND_REACH * F.greatest(F.col(c)[1] - F.col(c)[0], F.lit(least)) for c, least in LEAST_SPREAD.items()}
+    return typical.where(F.col("texts") >= MIN_TEXTS).select(
+        "band", (F.col("chars_per_token")[0] - reach["chars_per_token"]).alias("min_chars_per_token"),
+        (F.col("chars_per_token")[1] + reach["chars_per_token"]).alias("max_chars_per_token"),
+        (F.col("byte_share")[1] + reach["byte_share"]).alias("max_byte_share"),
+        (F.col("token_entropy")[0] - reach["token_entropy"]).alias("min_entropy"))
+
+
 def judge_texts(documents: DataFrame, vocabulary: str | None = None, bands: Mapping[str, Band] = BANDS) -> DataFrame:
     """Counts, token measures and the verdict ``kept`` for ``doc_id, text, lang`` rows.
 
@@ -123,7 +146,8 @@ def judge_texts(documents: DataFrame, vocabulary: str | None = None, bands: Mapp
     of under 50 words and those with over half of their words repeated.
     Others are kept when characters per token, the share of byte-fallback
     tokens and the token entropy lie in the band of their language, or of their
-    script where the language is null or has no band. Null texts count as
+    script where the language is null or has no band. ``bands`` are the widest
+    ones; :func:`corpus_bands` narrows those with enough texts. Null texts count as
     empty, which fails. ``vocabulary`` is a sentencepiece model that
     every executor can read, by default one in the folder that
     ``TOKENIZER_DIR`` names.
@@ -155,7 +179,12 @@ def judge_texts(documents: DataFrame, vocabulary: str | None = None, bands: Mapp
 
     schema = (f"doc_id {id_type}, {', '.join(c + ' long' for c in counts)}, base_failed boolean, kept boolean, "
               "chars_per_token double, byte_share double, token_entropy double, band string")
-    return documents.select("doc_id", "text", "lang").mapInArrow(judge, schema)
+    measured = settle(documents.select("doc_id", "text", "lang").mapInArrow(judge, schema))
+    typical = F.coalesce(F.col("chars_per_token").between(F.col("min_chars_per_token"), F.col("max_chars_per_token"))
+                         & (F.col("byte_share") <= F.col("max_byte_share"))
+                         & (F.col("token_entropy") >= F.col("min_entropy")), F.lit(True))
+    return (measured.join(F.broadcast(corpus_bands(measured)), "band", "left")
+            .withColumn("kept", F.col("kept") & typical).select(measured.columns))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
