@@ -126,12 +126,15 @@ def _phone(found: str, p: Permutation) -> str | None:
     groups = re.findall(r"\d+", rest)
     american = country in ("", "+1") and [len(g) for g in groups] == [3, 3, 4]
 
-    def valid(s: str) -> bool:
-        return not american or all(g[0] in "23456789" for g in re.findall(r"\d+", s)[:2])
+    punctuated = country or re.match(r"\(|\d+([-.])\d+\1", rest)
+
+    def assigned(s: str) -> bool:
+        return all(g[0] in "23456789" for g in re.findall(r"\d+", s)[:2])
 
-    if not (american or country and 7 <= len("".join(groups)) <= 13) or not valid(rest):
+    if not (american and (punctuated or assigned(rest)) or country and 7 <= len("".join(groups)) <= 13):
         return None
-    return country + p.characters(rest, "phone", valid)
+    # Numbers in and outside the assigned ranges move among themselves, so a number has one pseudonym in every notation.
+    return country + p.characters(rest, "phone", lambda s: not american or assigned(s) == assigned(rest))
 
 
 def _email(found: str, p: Permutation) -> str | None:

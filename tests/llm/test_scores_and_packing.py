@@ -42,6 +42,13 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert out.columns == df.columns and {r.text for r in out.collect()} == {new, None, ""}
 
 
+def test_phone_numbers_may_be_outside_the_assigned_ranges():
+    # Invented numbers.
+    for text in ["+1 (017) 555-7713", "(743) 155-7713", "017-555-7713"]:
+        new, kinds = pseudonyms.pseudonymize(text, KEY)
+        assert kinds == ["phone"] and new[-8:] != text[-8:] and pseudonyms.pseudonymize(new, KEY, reverse=True)[0] == text
+
+
 def test_packing_places_every_token_once(spark):
     rng = random.Random(4)
     rows = [(i, prose(i, rng.choice([3, 40, 40, 300, 700]))) for i in range(150)]
