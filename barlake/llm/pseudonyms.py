@@ -160,13 +160,65 @@ def _date(found: str, p: Permutation) -> str | None:
         except ValueError:
             continue
         if FIRST_DAY <= day <= LAST_DAY:
-            moved = p.move((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
-            new = FIRST_DAY + timedelta(moved)
-            fields = {"y": f"{new.year:04d}", "m": f"{new.month:02d}", "d": f"{new.day:02d}"}
+            new = day
+            # Dates with a one-digit field move among themselves, so that those without leading zeros stay such.
+            while new is day or (min(new.month, new.day) < 10) != (min(day.month, day.day) < 10):
+                moved = p.move((new - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
+                new = FIRST_DAY + timedelta(moved)
+            width = min(map(len, parts))
+            fields = {"y": f"{new.year:04d}", "m": f"{new.month:0{width}d}", "d": f"{new.day:0{width}d}"}
             return separator.join(fields[f] for f in order)
     return None
 
 
+#: Characters of an IBAN by country.
+IBAN_SIZES = {country: int(size) for size, countries in (line.split(": ") for line in """\
+15: NO
+16: BE
+18: DK FI FK FO GL NL SD
+19: MK SI
+20: AT BA EE KZ LT LU MN XK
+21: CH HR LI LV
+22: BG BH CR DE GB GE IE ME RS VA
+23: AE GI IL IQ OM SO TL
+24: AD CZ ES MD PK RO SA SE SK TN VG
+25: LY PT ST
+26: IS TR
+27: BI DJ FR GR IT MC MR SM
+28: AL AZ BY CY DO GT HN HU LB NI PL SV
+29: BR EG PS QA UA
+30: JO KW MU YE
+31: MT SC
+32: LC
+33: RU""".splitlines()) for country in countries.split()}
+
+
+def _iban_ends(run: str, whole: bool) -> list[int]:
+    """Where an IBAN at the start of ``run`` may end: by its country's size, else at any space."""
+    places = [i + 1 for i, c in enumerate(run) if c != " "]
+    size = IBAN_SIZES.get(run[:2])
+    if size:
+        return [*places[size - 1:size], len(run)]
+    return [len(run), *[i for i in range(len(run) - 1, 0, -1) if run[i] == " "]]
+
+
+def _card_ends(run: str, whole: bool) -> list[int]:
+    """Where a card number at the start of ``run`` may end, the longest first.
+
+    One in ten numbers has a fitting check digit. So a part of a longer run must begin like a card
+    number and have groups of four digits or more, or tables of numbers would be full of cards.
+    """
+    ends = [len(run)] if whole else []
+    if re.match(r"[3-6]|2[2-7]", run):
+        gaps = [m.start() for m in re.finditer(r"[ -]|$", run)]
+        sizes = [b - a - 1 for a, b in zip([-1, *gaps], gaps)]
+        ends += [gap for i, gap in reversed(list(enumerate(gaps))) if min(sizes[:i], default=4) >= 4]
+    return ends
+
+
+#: Kinds whose pattern may take in what stands next to the value.
+ENDS = {"iban": _iban_ends, "card": _card_ends}
+
 #: Kinds of personal data in order of precedence: what may be one, and the function that checks and replaces it.
 KINDS = (
     ("email", re.compile(r"(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", re.ASCII), _email),
@@ -175,7 +227,7 @@ KINDS = (
     ("iban", re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])"), _iban),
     ("ip", re.compile(r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"), _address),
     ("ssn", re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])"), _social_security),
-    ("date", re.compile(r"(?<![0-9./-])(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4})"
+    ("date", re.compile(r"(?<![0-9./-])(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4})"
                         r"(?![0-9]|[./-][0-9])"), _date),
     ("card", re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"), _card),
     ("phone", re.compile(r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{1,4}"
@@ -192,16 +244,24 @@ def pseudonymize(text: str | None, key: bytes, reverse: bool = False) -> tuple[s
     found: list[tuple[int, int, str, str]] = []
     for kind, pattern, replace in KINDS:
         taken = sorted((start, end) for start, end, _, _ in found)
-        at = 0
-        for match in pattern.finditer(text):
+        at = begin = tried = 0
+        while match := pattern.search(text, begin):
             start, end = match.span("value" if "value" in pattern.groupindex else 0)
+            begin = end
             while at < len(taken) and taken[at][1] <= start:
                 at += 1
-            if at < len(taken) and taken[at][0] < end:
-                continue
-            new = replace(text[start:end], permutation)
-            if new is not None:
-                found.append((start, end, new, kind))
+            free = taken[at][0] if at < len(taken) else len(text)
+            ends = ENDS[kind](text[start:end], start >= tried) if kind in ENDS else [end - start]
+            for stop in (start + size for size in ends):
+                if stop <= free and (new := replace(text[start:stop], permutation)) is not None:
+                    found.append((start, stop, new, kind))
+                    begin = stop
+                    break
+            else:
+                # The value may also begin later in the run.
+                if kind in ENDS and (gap := re.search(r"[ -]", text[start:end])):
+                    begin = start + gap.end()
+                    tried = max(tried, end) if start >= tried else tried
     found.sort()
     parts, done = [], 0
     for start, end, new, _ in found:

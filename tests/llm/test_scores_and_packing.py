@@ -42,6 +42,20 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert out.columns == df.columns and {r.text for r in out.collect()} == {new, None, ""}
 
 
+def test_values_are_found_beside_other_characters_and_without_zeros():
+    # Invented dates, and well-known sample card and account numbers.
+    for text, value, kind in [
+            ("4111 1111 1111 1111 123", "4111 1111 1111 1111", "card"), ("no 12 4111 1111 1111 1111", "4111 1111 1111 1111", "card"),
+            ("4111 1111 1111 1111 03.04.2021", "4111 1111 1111 1111", "card"),
+            ("DE89370400440532013000 BIC COBADEFFXXX", "DE89370400440532013000", "iban"),
+            ("KONTO AB12 DE89 3704 0044 0532 0130 00", "DE89 3704 0044 0532 0130 00", "iban"),
+            ("on 3/14/2021", "3/14/2021", "date"), ("on 2021-3-4.", "2021-3-4", "date")]:
+        new, kinds = pseudonyms.pseudonymize(text, KEY)
+        assert kind in kinds and value not in new, text
+    for text in ["on 3/14/2021", "2021-3-4"]:
+        assert pseudonyms.pseudonymize(pseudonyms.pseudonymize(text, KEY)[0], KEY, reverse=True)[0] == text
+
+
 def test_phone_numbers_may_be_outside_the_assigned_ranges():
     # Invented numbers.
     for text in ["+1 (017) 555-7713", "(743) 155-7713", "017-555-7713"]:
