@@ -62,7 +62,7 @@ RULES_TEXT = """
 3 bsd-2-clause    licen      spdx license identifier bsd 2 clause
 3 bsd-3-clause    licen      (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd) licen[cs]e
 3 bsd-3-clause    licen      spdx license identifier bsd 3 clause
-3 bsd-3-clause    permission neither the name of .{1,120}? may be used to endorse or promote products
+3 bsd-3-clause    permission neither the name of(?: [a-z0-9]+){1,60}? may be used to endorse or promote products
 3 bsd-4-clause    licen      (?:bsd 4 clause|4 clause bsd|original bsd) licen[cs]e
 3 bsd-4-clause    software   all advertising materials mentioning features or use of this software
 3 0bsd            licen      (?:zero clause bsd|bsd zero clause|0bsd) licen[cs]e
@@ -232,6 +232,6 @@ def parse_rules(text: str = RULES_TEXT) -> list[Rule]:
     for place, line in enumerate(filter(None, map(str.strip, text.splitlines()))):
         priority, label, keyword, pattern = line.split(None, 3)
         literal = fixed_word(pattern, keyword)
-        pattern = pattern.replace(" ?", "[^a-z0-9]?").replace(" ", "[^a-z0-9]{1,12}")
+        pattern = pattern.replace(" ?", "[^a-z0-9]?").replace(" ", "[^a-z0-9]++")
         rules.append(Rule(place, int(priority), label, keyword, literal, f"(?<![a-z0-9])(?:{pattern})(?![a-z0-9])"))
     return rules

@@ -125,6 +125,17 @@ def test_inner_detections_are_dropped(spark):
     assert "gpl" not in found and "lgpl-2.1" in found
 
 
+def test_notices_may_be_indented_or_boxed(spark):
+    gap = "\n *" + " " * 40
+    texts = {"apache-2.0": "Apache License\n" + " " * 27 + "Version 2.0, January 2004",
+             "gpl-3.0": "GNU GENERAL PUBLIC LICENSE\n" + " " * 23 + "Version 3, 29 June 2007",
+             "mit": gap.join("Permission is hereby granted, free of charge, to any person obtaining a copy".split()),
+             "bsd-3-clause": gap.join("Neither the name of the author nor the names of its contributors may be used to "
+                                      "endorse or promote products without specific prior written permission".split())}
+    rows = licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert all(r.doc_id in r.labels.split(",") for r in rows), rows
+
+
 def test_quality_counts_match_brute_force(spark):
     texts = ["a b c a b c", "x\nx\n \n \nx y", "# $5 <b>", None, "", "é é é é", prose(1, 60), "one two " * 40, "\n".join([prose(2, 9)] * 3)]
     rows = fertility.judge_texts(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")).collect()
