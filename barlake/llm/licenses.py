@@ -53,16 +53,20 @@ flatten(transform(filter(_rules, r -> contains(_lower, r.literal)), r -> flatten
 
 #: Walks the detections from left to right, the longest first at each place. One is dropped when it lies
 #: inside an earlier one of at least its priority; ``reach`` holds how far those of each priority go.
-KEPT = """
-aggregate(sort_array(_spans),
-    named_struct('reach', array(0, 0, 0), 'labels', cast(array() as array<string>), 'best', 0,
-                 'detections', cast(array() as array<struct<label:string,start:int,end:int>>)),
-    (s, x) -> if(array_max(slice(s.reach, -x.low, 4 + x.low)) >= -x.back, s, named_struct(
-        'reach', transform(s.reach, (e, i) -> if(i + 1 = -x.low, greatest(e, -x.back), e)),
-        'labels', array_union(s.labels, array(x.label)),
-        'best', greatest(s.best, -x.low),
-        'detections', if(array_contains(s.labels, x.label), s.detections,
-                         concat(s.detections, array(named_struct('label', x.label, 'start', x.start, 'end', -x.back)))))))
+#: Those that stay are collected in blocks, too.
+DETECTION = "struct<label:string,start:int,end:int>"
+KEPT = f"""
+element_at(transform(array(sort_array(_spans)), spans -> aggregate(
+    transform(sequence(0, size(spans), {BLOCK}), b -> slice(spans, b + 1, {BLOCK})),
+    named_struct('reach', array(0, 0, 0), 'best', 0, 'blocks', cast(array() as array<array<{DETECTION}>>)),
+    (done, block) -> aggregate(
+        block, named_struct('reach', done.reach, 'best', done.best, 'detections', cast(array() as array<{DETECTION}>)),
+        (s, x) -> if(array_max(slice(s.reach, -x.low, 4 + x.low)) >= -x.back, s, named_struct(
+            'reach', transform(s.reach, (e, i) -> if(i + 1 = -x.low, greatest(e, -x.back), e)),
+            'best', greatest(s.best, -x.low),
+            'detections', concat(s.detections, array(named_struct('label', x.label, 'start', x.start, 'end', -x.back))))),
+        s -> named_struct('reach', s.reach, 'best', s.best, 'blocks', concat(done.blocks, array(s.detections)))),
+    done -> named_struct('best', done.best, 'detections', flatten(done.blocks)))), 1)
 """
 
 
@@ -74,8 +78,8 @@ def scan_licenses(documents: DataFrame, rules: list[Rule] | None = None,
     other; ``first_word`` and ``last_word`` are the least and greatest of them, in words
     from 0, or null. ``base_labels`` are the phrases' labels, ``labels`` those of the
     signatures as well, both distinct, sorted and joined by commas. A signature
-    inside another of at least its priority is dropped. ``detections`` has the
-    first place of every signature label, in characters, and ``score`` the
+    inside another of at least its priority is dropped. ``detections`` has
+    every other place of a signature, in characters, and ``score`` the
     confidence of the best signature or phrase. Null texts count as empty.
     """
     rules = parse_rules() if rules is None else rules
@@ -102,7 +106,7 @@ def scan_licenses(documents: DataFrame, rules: list[Rule] | None = None,
                         sum((F.when(f, F.size(p) - 1).otherwise(0) for f, p in zip(found, parts)), F.lit(0)).cast("long").alias("n_base"),
                         F.array_min(F.array(*firsts)).alias("first_word"), F.array_max(F.array(*lasts)).alias("last_word"),
                         F.coalesce(base, no_strings).alias("_base"))
-            .withColumn("_spans", F.expr(SPANS)).withColumn("_kept", F.expr(KEPT)))
+            .withColumn("_spans", F.expr(SPANS)).withColumn("_kept", F.when(F.col("_spans").isNotNull(), F.expr(KEPT))))
 
     def joined(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
@@ -112,9 +116,9 @@ def scan_licenses(documents: DataFrame, rules: list[Rule] | None = None,
         score = F.when(F.col("_kept.best") >= priority, confidence).otherwise(score)
     return rows.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", joined(F.col("_base")).alias("base_labels"),
-        joined(F.concat("_base", F.coalesce("_kept.labels", no_strings))).alias("labels"),
+        joined(F.concat("_base", F.coalesce("_kept.detections.label", no_strings))).alias("labels"),
         F.greatest(score, F.when(F.col("n_base") > 0, CONFIDENCE[2]).otherwise(0.0)).alias("score"),
-        F.coalesce("_kept.detections", F.array().cast("array<struct<label:string,start:int,end:int>>")).alias("detections"))
+        F.coalesce("_kept.detections", F.array().cast(f"array<{DETECTION}>")).alias("detections"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

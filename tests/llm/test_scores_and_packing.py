@@ -125,6 +125,14 @@ def test_inner_detections_are_dropped(spark):
     assert "gpl" not in found and "lgpl-2.1" in found
 
 
+def test_every_notice_of_a_long_file_is_returned(spark):
+    notice = "Part: released under the MIT License.\n"
+    df = spark.createDataFrame([(1, notice * 450), (2, "no notice")], "doc_id long, text string")
+    rows = {r.doc_id: r for r in licenses.scan_licenses(df).collect()}
+    assert [(d.label, d.start) for d in rows[1].detections] == [("mit", 6 + i * len(notice)) for i in range(450)]
+    assert rows[1].labels == "mit" and rows[2].detections == []
+
+
 def test_notices_may_be_indented_or_boxed(spark):
     gap = "\n *" + " " * 40
     texts = {"apache-2.0": "Apache License\n" + " " * 27 + "Version 2.0, January 2004",
