@@ -97,8 +97,8 @@ def _wrapper_index(key, wrappers) -> Column:
 def _expanded(items, extra=None) -> Column:
     """Per frontier item: its array elements and object entries, cast once.
 
-    ``extra(m)`` may add fields computed from the item's object, so that
-    they too are evaluated once per item rather than once per use.
+    ``extra(item, m)`` may add fields computed from the item and its object, so
+    that they too are evaluated once per item rather than once per use.
     """
     def expand(it):
         m = as_object(it["v"])
@@ -107,7 +107,7 @@ def _expanded(items, extra=None) -> Column:
                       i.alias("i"), e.alias("e"), as_object(e).alias("m"))).alias("a"),
                   m.alias("m")]
         if extra is not None:
-            fields += extra(m)
+            fields += extra(it, m)
         return F.struct(*fields)
 
     return F.transform(items, expand)
@@ -192,6 +192,48 @@ def _parse(df: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- bars
 
 
+def _is_envelope(key) -> Column:
+    return key.isin(*ENVELOPE_KEYS)
+
+
+def _is_symbol(key) -> Column:
+    return ~_is_envelope(key) & key.rlike(_SYMBOL_KEY)
+
+
+def _key_places(it, m) -> list[Column]:
+    """Keys of an object in the order of the text, where that decides which bar comes later.
+
+    A parsed object has its keys sorted. Their order matters only where one
+    symbol can be reached over several keys, so only then is the text read again.
+    In a search for symbols ``c`` holds the path to the object.
+    """
+    keys = F.map_keys(m)
+    several = F.exists(keys, _is_envelope) & (F.size(F.filter(keys, lambda k: _is_envelope(k) | _is_symbol(k))) > 1)
+    text = F.call_function("get_json_object", F.col("payload"), F.concat(F.lit("$"), it["c"]))
+    return [F.when(several, F.reverse(F.json_object_keys(text))).alias("last_keys")]
+
+
+def _place(it, kv) -> Column:
+    """Place of an entry in its object; of a repeated key the last one counts."""
+    return F.coalesce(-F.array_position(it["last_keys"], kv["k"]), kv["j"].cast("long"))
+
+
+def _symbol_entries(it) -> Column:
+    return F.transform(F.filter(_entries(it["m"]), lambda kv: _is_symbol(kv["k"])), lambda kv: F.struct(
+        kv["k"].alias("sym"), _append(it["o"], _place(it, kv)).alias("o"), kv["v"].alias("v")))
+
+
+def _envelope_entries(it) -> Column:
+    return F.transform(F.filter(_entries(it["m"]), lambda kv: _is_envelope(kv["k"])), lambda kv: F.struct(
+        F.concat(it["c"], F.lit("."), kv["k"]).alias("c"), _append(it["o"], _place(it, kv)).alias("o"), kv["v"].alias("v")))
+
+
+def _element(it, x) -> Column:
+    """An array element to search on."""
+    return F.struct(F.concat(it["c"], F.lit("["), x["i"].cast("string"), F.lit("]")).alias("c"),
+                    _append(it["o"], x["i"]).alias("o"), x["e"].alias("v"))
+
+
 def _bar_envelope_step(fx):
     def code(m):
         return F.when(_get(m, "stock_code").isNotNull(), _string(_get(m, "stock_code"))) \
@@ -200,19 +242,12 @@ def _bar_envelope_step(fx):
     nodes_a = _flat(fx, lambda it: F.transform(
         F.filter(it["a"], lambda x: x["m"].isNotNull() & code(x["m"]).isNotNull()),
         lambda x: F.struct(code(x["m"]).alias("sym"), _append(it["o"], x["i"]).alias("o"), x["e"].alias("v"))))
-    nodes_o = _flat(fx, lambda it: F.transform(
-        F.filter(_entries(it["m"]), lambda kv: ~kv["k"].isin(*ENVELOPE_KEYS) & kv["k"].rlike(_SYMBOL_KEY)),
-        lambda kv: F.struct(kv["k"].alias("sym"), _append(it["o"], kv["j"]).alias("o"), kv["v"].alias("v"))))
     next_a = _flat(fx, lambda it: F.transform(
-        F.filter(it["a"], lambda x: x["m"].isNotNull() & code(x["m"]).isNull()),
-        lambda x: F.struct(F.lit("").alias("c"), _append(it["o"], x["i"]).alias("o"), x["e"].alias("v"))))
-    next_o = _flat(fx, lambda it: F.transform(
-        F.filter(_entries(it["m"]), lambda kv: kv["k"].isin(*ENVELOPE_KEYS)),
-        lambda kv: F.struct(F.lit("").alias("c"), _append(it["o"], kv["j"]).alias("o"), kv["v"].alias("v"))))
-    return F.concat(nodes_a, nodes_o), F.concat(next_a, next_o)
+        F.filter(it["a"], lambda x: x["m"].isNotNull() & code(x["m"]).isNull()), lambda x: _element(it, x)))
+    return F.concat(nodes_a, _flat(fx, _symbol_entries)), F.concat(next_a, _flat(fx, _envelope_entries))
 
 
-def _column_arrays(m) -> list[Column]:
+def _column_arrays(_, m) -> list[Column]:
     """The carried keys of an object as arrays (null when absent or not an array), with sizes."""
     arrays = [as_array(_get(m, k)).alias(f"col_{k}") for k in COLUMNAR_KEYS]
     return [F.struct(*arrays).alias("cols")]
@@ -265,7 +300,7 @@ def locate_bar_objects(payloads: DataFrame) -> DataFrame:
     position in the payload, for "later bar wins" rules).
     """
     df = _parse(payloads.select("request_no", "period", "payload"))
-    df = _search(df, _start(F.col("_root")), _bar_envelope_step, "_nodes")
+    df = _search(df, _start(F.col("_root")), _bar_envelope_step, "_nodes", extra=_key_places)
     df = df.select("request_no", "period", F.explode("_nodes").alias("n"))
     df = df.select("request_no", "period", F.col("n.sym").alias("symbol"),
                    F.array(F.struct(F.lit("").alias("c"), F.col("n.o").alias("o"),
@@ -310,16 +345,9 @@ def _is_tick(m) -> Column:
 
 
 def _tick_envelope_step(fx):
-    nodes = _flat(fx, lambda it: F.transform(
-        F.filter(_entries(it["m"]), lambda kv: ~kv["k"].isin(*ENVELOPE_KEYS) & kv["k"].rlike(_SYMBOL_KEY)),
-        lambda kv: F.struct(kv["k"].alias("sym"), _append(it["o"], kv["j"]).alias("o"), kv["v"].alias("v"))))
     next_a = _flat(fx, lambda it: F.transform(
-        F.filter(it["a"], lambda x: x["m"].isNotNull() | as_array(x["e"]).isNotNull()),
-        lambda x: F.struct(F.lit("").alias("c"), _append(it["o"], x["i"]).alias("o"), x["e"].alias("v"))))
-    next_o = _flat(fx, lambda it: F.transform(
-        F.filter(_entries(it["m"]), lambda kv: kv["k"].isin(*ENVELOPE_KEYS)),
-        lambda kv: F.struct(F.lit("").alias("c"), _append(it["o"], kv["j"]).alias("o"), kv["v"].alias("v"))))
-    return nodes, F.concat(next_a, next_o)
+        F.filter(it["a"], lambda x: x["m"].isNotNull() | as_array(x["e"]).isNotNull()), lambda x: _element(it, x)))
+    return _flat(fx, _symbol_entries), F.concat(next_a, _flat(fx, _envelope_entries))
 
 
 def _tick_node_step(fx):
@@ -343,7 +371,7 @@ def locate_tick_objects(payloads: DataFrame) -> DataFrame:
     ``tick_order``, the tick's position in its payload.
     """
     df = _parse(payloads.select("request_no", "payload"))
-    df = _search(df, _start(F.col("_root")), _tick_envelope_step, "_nodes")
+    df = _search(df, _start(F.col("_root")), _tick_envelope_step, "_nodes", extra=_key_places)
     df = df.select("request_no", F.explode("_nodes").alias("n"))
     df = df.select("request_no", F.col("n.sym").alias("symbol"),
                    F.array(F.struct(F.lit("").alias("c"), F.col("n.o").alias("o"),
