@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,10 +76,14 @@ def signatures(doc: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def sketched(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """Stored ``row, doc_id, text, n_shingles, digest, signature`` of every document; the last two are null without words."""
+    """Stored ``row, doc_id, packed, n_shingles, digest, signature`` of every document; the last two are null without words.
+
+    ``packed`` is the compressed text, since texts are shuffled to be compared.
+    """
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
         for batch in bytetext.small_batches(batches, "text"):
             doc, value = shingle_sets(batch["text"], width)
             held, digest, least = signatures(doc, value)
@@ -86,13 +91,14 @@ def sketched(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
             at[held] = np.arange(len(held))
             at = pa.array(at, mask=at < 0)
             yield pa.record_batch(
-                [batch["doc_id"], batch["text"], pa.array(np.bincount(doc, minlength=batch.num_rows)),
+                [batch["doc_id"], pa.array([pack((t or "").encode()) for t in batch["text"].to_pylist()], pa.binary()),
+                 pa.array(np.bincount(doc, minlength=batch.num_rows)),
                  pa.array([d.tobytes() for d in digest], pa.binary()).take(at),
                  pa.array([s.tobytes() for s in least], pa.binary()).take(at)],
-                ["doc_id", "text", "n_shingles", "digest", "signature"])
+                ["doc_id", "packed", "n_shingles", "digest", "signature"])
 
     folder = job_folder(documents.sparkSession, f"sketches-{uuid.uuid4().hex}")
-    schema = f"doc_id {id_type}, text string, n_shingles long, digest binary, signature binary"
+    schema = f"doc_id {id_type}, packed binary, n_shingles long, digest binary, signature binary"
     (documents.select("doc_id", "text").mapInArrow(sketch, schema)
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(folder))
     return documents.sparkSession.read.schema(f"{schema}, row long").parquet(folder)
@@ -189,7 +195,8 @@ def similar_groups(doc: np.ndarray, value: np.ndarray, count: int, similarity: i
 def confirmed_links(blocks: DataFrame, stored: DataFrame, width: int, similarity: int) -> DataFrame:
     """Links ``node, other`` that join all sufficiently similar documents of each block, judged by their full sets."""
     def judge(rows: pa.RecordBatch) -> pa.RecordBatch:
-        doc, value = shingle_sets(rows["text"], width)
+        unpack = zstandard.ZstdDecompressor().decompress
+        doc, value = shingle_sets(pa.array([unpack(t).decode() for t in rows["packed"].to_pylist()], pa.string()), width)
         block, node = rows["block"].to_numpy(), rows["node"].to_numpy()
         starts = np.append(np.flatnonzero(np.append(True, block[1:] != block[:-1])), len(block))
         ends = np.searchsorted(doc, starts)
@@ -201,7 +208,7 @@ def confirmed_links(blocks: DataFrame, stored: DataFrame, width: int, similarity
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            for part in bytetext.small_batches([batch], "text"):
+            for part in bytetext.small_batches([batch], "packed"):
                 block = part["block"].to_numpy()
                 # All blocks but the last one of the part are complete.
                 last = int(np.searchsorted(block, block[-1]))
@@ -212,8 +219,8 @@ def confirmed_links(blocks: DataFrame, stored: DataFrame, width: int, similarity
         if held:
             yield judge(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
 
-    texts = stored.select(F.col("row").alias("node"), "text")
-    return (blocks.join(texts, "node").select("block", "node", "text").repartition("block").sortWithinPartitions("block")
+    texts = stored.select(F.col("row").alias("node"), "packed")
+    return (blocks.join(texts, "node").select("block", "node", "packed").repartition("block").sortWithinPartitions("block")
             .mapInArrow(compare, "node long, other long").distinct())
 
 
