@@ -28,6 +28,10 @@ DEMO_KEY = b"replace this key in production"
 # Digits, capitals and small letters each stay within their own alphabet.
 ALPHABETS = ("0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 HEX_ALPHABETS = ("0123456789abcdef",)
+#: Names may also have accented, Greek, Cyrillic, Hebrew, Arabic, Japanese, Chinese and Korean letters.
+SCRIPTS = ((0xC0, 0x24F), (0x370, 0x52F), (0x5D0, 0x64A), (0x3041, 0x30FE), (0x4E00, 0x9FFF), (0xAC00, 0xD7A3))
+NAME_ALPHABETS = (*ALPHABETS, *("".join(c for c in map(chr, range(first, last + 1)) if c.isalpha() and c.isupper() == upper)
+                                for first, last in SCRIPTS for upper in (True, False)))
 
 
 class Permutation(NamedTuple):
@@ -120,11 +124,17 @@ def _social_security(found: str, p: Permutation) -> str | None:
     return p.characters(found, "ssn", valid) if valid(found) else None
 
 
+#: Numbers with a trunk zero: its area code in parentheses or before a slash, or five pairs of digits.
+NATIONAL_PHONE = re.compile(r"\(0\d{1,4}\)|0\d{1,4}/|0[1-9](?:([ .-])\d\d)(?:\1\d\d){3}$")
+
+
 def _phone(found: str, p: Permutation) -> str | None:
-    country = re.match(r"\+\d{1,3}(?=\D)|\+\d{2}|", found).group()
+    country = re.match(r"\+\d{1,3}(?=\D)|\+\d{2}|1(?=[ .-]\d{3}[ .-]\d{3}[ .-]\d{4}$)|", found).group()
     rest = found[len(country):]
     groups = re.findall(r"\d+", rest)
-    american = country in ("", "+1") and [len(g) for g in groups] == [3, 3, 4]
+    american = country in ("", "+1", "1") and [len(g) for g in groups] == [3, 3, 4]
+    if not country and NATIONAL_PHONE.match(rest):
+        return p.characters(rest, "phone", NATIONAL_PHONE.match) if 9 <= len("".join(groups)) <= 12 else None
 
     punctuated = country or re.match(r"\(|\d+([-.])\d+\1", rest)
 
@@ -139,7 +149,7 @@ def _phone(found: str, p: Permutation) -> str | None:
 
 def _email(found: str, p: Permutation) -> str | None:
     local, _, domain = found.rpartition("@")
-    return p.characters(local, "email") + "@" + domain
+    return p.characters(local, "email", alphabets=NAME_ALPHABETS) + "@" + domain
 
 
 def _secret(found: str, p: Permutation) -> str | None:
@@ -161,8 +171,9 @@ def _date(found: str, p: Permutation) -> str | None:
             continue
         if FIRST_DAY <= day <= LAST_DAY:
             new = day
-            # Dates with a one-digit field move among themselves, so that those without leading zeros stay such.
-            while new is day or (min(new.month, new.day) < 10) != (min(day.month, day.day) < 10):
+            # Dates with a one-digit field move among themselves, so that those without leading zeros stay such. So
+            # do days beyond 12, since only they tell that the day comes first.
+            while new is day or (min(new.month, new.day) < 10, new.day > 12) != (min(day.month, day.day) < 10, day.day > 12):
                 moved = p.move((new - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
                 new = FIRST_DAY + timedelta(moved)
             width = min(map(len, parts))
@@ -221,7 +232,7 @@ ENDS = {"iban": _iban_ends, "card": _card_ends}
 
 #: Kinds of personal data in order of precedence: what may be one, and the function that checks and replaces it.
 KINDS = (
-    ("email", re.compile(r"(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", re.ASCII), _email),
+    ("email", re.compile(r"(?<![\w.+-])(?<!\w')[^\W_][\w.+'-]{0,63}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"), _email),
     ("secret", re.compile(r"(?i:api[_-]?key|token|secret|password|passwd)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
                           r"(?P<value>[A-Za-z0-9+/_-]{8,})", re.ASCII), _secret),
     ("iban", re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])"), _iban),
@@ -230,7 +241,7 @@ KINDS = (
     ("date", re.compile(r"(?<![0-9./-])(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4})"
                         r"(?![0-9]|[./-][0-9])"), _date),
     ("card", re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"), _card),
-    ("phone", re.compile(r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{1,4}"
+    ("phone", re.compile(r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,5}\)[ .-]?|0[0-9]{1,4}/)?[0-9]{1,4}"
                          r"(?:[ .-]?[0-9]{2,4}){1,5}(?![0-9A-Za-z])"), _phone),
 )
 MAY_HOLD = re.compile(r"[0-9@]")
@@ -273,18 +284,21 @@ def pseudonymize(text: str | None, key: bytes, reverse: bool = False) -> tuple[s
 def pseudonymize_text(documents: DataFrame, key: bytes, text: str = "text", kinds: str | None = None) -> DataFrame:
     """Replace personal data in the text column of every row.
 
-    With ``kinds``, a column of that name lists the kinds of data replaced in
-    each text. Null and empty texts stay as they are, with an empty list.
-    Values that fail their check are no personal data and stay.
+    With ``kinds``, a column of that name, which replaces one of the same name in
+    any case, lists the kinds of data replaced in each text. Null and empty
+    texts stay as they are, with an empty list. Values that fail their check are
+    no personal data and stay. Every row is treated by itself, so repeated rows
+    stay alike, and an empty table gives an empty one.
     """
     @F.pandas_udf("text string, kinds array<string>")
     def replace(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([pseudonymize(t, key) for t in texts], columns=["text", "kinds"])
 
-    replaced = documents.select(*[F.col(f"`{c}`") for c in documents.columns if c != kinds and c != text],
+    kept = [c for c in documents.columns if c.lower() != (kinds or "").lower()]
+    replaced = documents.select(*[F.col(f"`{c}`") for c in kept if c != text],
                                 replace(F.col(f"`{text}`")).alias("_replaced"))
-    out = [F.col("_replaced.text").alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns if c != kinds]
+    out = [F.col("_replaced.text").alias(c) if c == text else F.col(f"`{c}`") for c in kept]
     return replaced.select(*out, *([F.col("_replaced.kinds").alias(kinds)] if kinds else []))
 
 

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -63,6 +64,48 @@ def test_phone_numbers_may_be_outside_the_assigned_ranges():
         assert kinds == ["phone"] and new[-8:] != text[-8:] and pseudonyms.pseudonymize(new, KEY, reverse=True)[0] == text
 
 
+def test_national_phone_numbers_are_replaced():
+    # Invented numbers in the notations of several countries.
+    for text in ["1-800-555-1234", "(020) 7946 0958", "030/1234567", "01 23 45 67 89"]:
+        new, kinds = pseudonyms.pseudonymize(text, KEY)
+        assert kinds == ["phone"] and new[-5:] != text[-5:], text
+        assert pseudonyms.pseudonymize(new, KEY, reverse=True)[0] == text
+    for clean in ["0.1 23 45", "01 23 45 67", "1/1234567", "020 30 40 50"]:
+        assert pseudonyms.pseudonymize(clean, KEY) == (clean, [])
+
+
+def test_no_letter_of_a_name_stays():
+    # Invented addresses.
+    for text in ["m\u00fcller@example.org", "john.o'neil@example.org", "\u00d8ystein+x@example.org", "'anna@example.org'"]:
+        new, kinds = pseudonyms.pseudonymize(text, KEY)
+        assert kinds == ["email"] and new.endswith(text[text.index("@"):])
+        assert sum(a == b for a, b in zip(new, text.partition("@")[0]) if a.isalpha()) <= 1
+        assert pseudonyms.pseudonymize(new, KEY, reverse=True)[0] == text
+
+
+def test_every_date_has_a_pseudonym_of_its_own():
+    days = [date(1980, 1, 1) + timedelta(n) for n in range(0, 365 * 45)]
+    linked = {}
+    for form in ("{0.day:02d}/{0.month:02d}/{0.year}", "{0.month:02d}/{0.day:02d}/{0.year}", "{0.day:02d}.{0.month:02d}.{0.year}",
+                 "{0.year}-{0.month}-{0.day}"):
+        texts = {form.format(d): d for d in days if not (form.startswith("{0.day:02d}/") and d.day <= 12)}
+        moved = {t: pseudonyms.pseudonymize(t, KEY)[0] for t in texts}
+        assert len(set(moved.values())) == len(texts)
+        assert all(pseudonyms.pseudonymize(new, KEY, reverse=True)[0] == t for t, new in moved.items())
+        for text, new in moved.items():
+            numbers = sorted(map(int, re.findall(r"\d+", new)))
+            assert linked.setdefault(texts[text], numbers) == numbers
+
+
+def test_pseudonyms_of_odd_tables(spark):
+    df = spark.createDataFrame([(1, PERSONAL, "a"), (1, PERSONAL, "a"), (2, "x" * 300_000 + " 1987-03-12", "b")],
+                               "doc_id long, text string, Replaced string")
+    out = pseudonyms.pseudonymize_text(df, KEY, kinds="replaced")
+    assert out.columns == ["doc_id", "text", "replaced"] and out.where("false").count() == 0
+    rows = out.collect()
+    assert rows[0] == rows[1] and rows[2].replaced == ["date"]
+
+
 def test_packing_places_every_token_once(spark):
     rng = random.Random(4)
     rows = [(i, prose(i, rng.choice([3, 40, 40, 300, 700]))) for i in range(150)]
