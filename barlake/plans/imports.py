@@ -91,6 +91,23 @@ def assigned_sources(spark: SparkSession, root: str) -> DataFrame:
         else spark.createDataFrame([], SOURCES_SCHEMA)
 
 
+def write_minute_parts(rows: DataFrame, root: str, part_rows: int = imports.MINUTE_PART_ROWS) -> str:
+    """Write numbered minute rows as part files of the minute table; returns the table's path.
+
+    There is one task per (partition, part): a hot partition, such as a
+    whole-market backfill archive, is written by many tasks of at most ``part_rows`` rows.
+    """
+    path = lake.table_path(root, "minute_bars_1m")
+    data = rows.repartition(*lake.MINUTE_KEYS, "part").select(*[f.name for f in MINUTE_SCHEMA.fields])
+    lake.write_partitioned(data, path, lake.MINUTE_KEYS, mode="dynamic", max_records=part_rows, cluster_cols=[])
+    return path
+
+
+def record_archives(archives: DataFrame, root: str) -> None:
+    """Append the fingerprints of archives to the manifest, after their data is written."""
+    archives.select(F.col("fingerprint").alias("value")).coalesce(1).write.mode("append").text(manifest_path(root))
+
+
 def import_minute_lines(spark: SparkSession, lines: DataFrame, root: str, part_rows: int = imports.MINUTE_PART_ROWS,
                         archives: DataFrame | None = None) -> DataFrame:
     """Import pending minute archives into ``curated/minute_bars_1m``.
@@ -126,20 +143,14 @@ def import_minute_lines(spark: SparkSession, lines: DataFrame, root: str, part_r
                                          _empty_lines(spark, "line string"), part_rows, with_parts=False, sources=sources)
     deduped.write.parquet(f"{run}/rows")
     rows = imports.number_minute_parts(spark.read.parquet(f"{run}/rows"), part_rows)
-    path = lake.table_path(root, "minute_bars_1m")
-    # One task per (partition, part): a hot partition, such as a whole-market
-    # backfill archive, is written by many tasks of at most part_rows rows.
-    data = rows.repartition(*lake.MINUTE_KEYS, "part").drop("part") \
-        .select(*[f.name for f in MINUTE_SCHEMA.fields])
-    lake.write_partitioned(data, path, lake.MINUTE_KEYS, mode="dynamic", max_records=part_rows,
-                           cluster_cols=[])
+    path = write_minute_parts(rows, root, part_rows)
     # Log the partitions this run wrote: the sources of the imported archives,
     # read back from the lake (one pruned read instead of recomputing the import).
     if path_exists(spark, path):
         imported = sources.join(pending.select("archive_path"), "archive_path", "left_semi").select("source")
         written = lake.read_partitioned(spark, path, MINUTE_SCHEMA).join(imported, "source", "left_semi")
         append_ingestion_log(written, root, "minute_bars_1m", "zip", ["trade_date", "exchange"], _now())
-    pending.select(F.col("fingerprint").alias("value")).coalesce(1).write.mode("append").text(manifest_path(root))
+    record_archives(pending, root)
     return spark.read.parquet(staged_summary)
 
 

@@ -139,16 +139,6 @@ def plan_market_requests(spark, folder) -> DataFrame:
     return planning.plan_requests(batches, windows)
 
 
-def advance_watermark(spark, folder) -> DataFrame:
-    return planning.watermark_appends(_daily_range(spark, folder))
-
-
-def fetch_market_payloads(spark, folder) -> DataFrame:
-    """Planned requests answered from the landed responses of the same request."""
-    from barlake.plans.sync import landed_transport_fetch
-    return landed_transport_fetch(plan_market_requests(spark, folder), _t(spark, folder, "bar_payloads"))
-
-
 # ------------------------------------------------------------ API bar flows
 
 
@@ -156,17 +146,6 @@ def sync_daily_bars(spark, folder) -> DataFrame:
     return apibars.sync_daily_rows(normalized_bars(spark, folder)).drop("request_no")
 
 
-def sync_daily_incremental(spark, folder) -> DataFrame:
-    rng = _daily_range(spark, folder).filter(~F.col("done")).select("start", "end")
-    pay = _t(spark, folder, "bar_payloads").filter(F.col("period") == "1d")
-    pay = pay.join(rng, pay.end_date >= F.date_format(rng.start, "yyyyMMdd"), "inner").drop("start", "end")
-    rows = apibars.sync_daily_rows(payloads.normalize_bars(payloads.locate_bar_objects(pay)))
-    rows = rows.crossJoin(F.broadcast(rng))
-    rows = rows.filter((F.col("time") >= F.date_format("start", "yyyy-MM-dd"))
-                       & (F.col("time") <= F.date_format("end", "yyyy-MM-dd")))
-    return rows.select(*lake.DAILY_API_FIELDS)
-
-
 def minute_bars_from_payloads(spark, folder) -> DataFrame:
     return apibars.minute_bars_from_payloads(normalized_bars(spark, folder)).drop("bar_order")
 
@@ -202,13 +181,6 @@ def flush_intraday_minutes(spark, folder) -> DataFrame:
     return flush_intraday(spark, f"{folder.rstrip('/')}/bar_payloads.parquet", root)
 
 
-def replay_raw_payloads(spark, folder) -> DataFrame:
-    from barlake.plans.raw import replay_raw, write_raw
-    root = lake_root(spark, folder) + "/replay"
-    write_raw(land_raw_payloads(spark, folder), root)
-    return replay_raw(spark, root, VENDOR, *REPLAY_DATES)
-
-
 # ----------------------------------------------------------- file imports
 
 

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.operators import apibars, payloads
+from barlake.plans import lake
+from barlake.plans.curated import with_partition_keys
 from barlake.session import path_exists
 
+API_MINUTE_FIELDS = ["symbol", "exchange", "time", "trade_date", "open", "high", "low", "close", "volume", "amount"]
 RAW_KEYS = ["vendor", "type", "trade_date", "batch_no"]
 RAW_SCHEMA = T.StructType([
     T.StructField("payload", T.StringType()), T.StructField("vendor", T.StringType()),
@@ -67,18 +70,33 @@ def last_batch(spark: SparkSession, root: str, vendor: str) -> int:
 
 
 def replay_raw(spark: SparkSession, root: str, vendor: str, start: str, end: str) -> DataFrame:
-    """Rebuild daily and minute bars of the chosen trade dates from raw payloads only; other periods are left out."""
+    """Rebuild the daily and minute bars of the chosen trade dates from raw payloads only; other periods are left out.
+
+    The bars are merged into ``api_daily_bars`` and ``api_minute_bars_1m``, where
+    only the partitions that they touch are rewritten. Returns the rebuilt rows
+    of both tables.
+    """
+    root = root.rstrip("/")
     raw = read_raw(spark, root, vendor=vendor, start=start, end=end)
     as_payloads = raw.select(
         F.col("batch_no").alias("request_no"),
         F.when(F.col("type") == "daily", F.lit("1d")).when(F.col("type") == "minute", F.lit("1m")).alias("period"),
         "payload").filter(F.col("period").isNotNull())
-    bars = payloads.normalize_bars(payloads.locate_bar_objects(as_payloads))
-    daily = apibars.sync_daily_rows(bars).select(
-        F.lit("daily").alias("dataset"), "symbol", "exchange", "time", "open", "high", "low", "close",
-        "volume", "amount")
-    minute = apibars.intraday_minute_rows(apibars.minute_bars_from_payloads(bars)).select(
-        F.lit("minute").alias("dataset"), "symbol", "exchange",
-        F.date_format("time", "yyyy-MM-dd HH:mm:ss").alias("time"), "open", "high", "low", "close",
-        "volume", "amount")
-    return daily.unionByName(minute)
+    run = lake.run_folder(f"{root}/staging/replay")
+    payloads.normalize_bars(payloads.locate_bar_objects(as_payloads)).write.parquet(f"{run}/bars")
+    bars = spark.read.parquet(f"{run}/bars")
+    minutes = apibars.intraday_minute_rows(apibars.minute_bars_from_payloads(bars))
+    rebuilt = [
+        ("daily", "api_daily_bars", with_partition_keys(apibars.sync_daily_rows(bars), "daily"), lake.DAILY_API_FIELDS, lake.MONTH_KEYS),
+        ("minute", "api_minute_bars_1m", minutes.withColumns({
+            "time": F.date_format("time", "yyyy-MM-dd HH:mm:ss"), "trade_date": F.col("trade_date").cast("string")}),
+         API_MINUTE_FIELDS, ["trade_date", "exchange"])]
+    out = []
+    for name, table, rows, fields, keys in rebuilt:
+        schema = lake.schema_of(fields, keys)
+        rows.select(*schema.names).write.parquet(f"{run}/{name}")
+        rows = spark.read.schema(schema).parquet(f"{run}/{name}")
+        lake.merge_into_partitions(spark, rows, lake.table_path(root, table), schema, ["symbol", "time"], keys, f"{run}/merge")
+        out.append(rows.select(F.lit(name).alias("dataset"), "symbol", "exchange", "time", "open", "high", "low", "close",
+                               "volume", "amount"))
+    return out[0].unionByName(out[1])

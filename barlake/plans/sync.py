@@ -2,18 +2,23 @@
 
 The request plan is a DataFrame; executors call the vendor through a
 caller-supplied ``transport`` with bounded concurrency (one Python task per
-partition, ``concurrency`` partitions). Responses are landed in the raw zone
-before they are normalized, the month partitions they touch are merged into
-the daily lake, and only then the watermark moves.
+partition, ``concurrency`` partitions). Each task writes every answer to a
+ledger as it arrives and reads the ledger before it calls, so a task or run
+that starts again repeats no answered request. Responses are landed in the raw
+zone before they are normalized, the month partitions they touch are merged
+into the daily lake, and only then the watermark moves.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,30 +53,86 @@ def request_body(row) -> str:
     })
 
 
-def fetch_payloads(requests: DataFrame, transport: Transport, concurrency: int = CONCURRENCY,
+class Ledger:
+    """Answers of the vendor, one file per request, in a folder that all executors share.
+
+    ``folder`` is an absolute path or a URI of a file system that Arrow can
+    open (local or mounted folders, HDFS, S3, GCS).
+    """
+
+    def __init__(self, folder: str):
+        uri = folder.replace("s3a://", "s3://", 1)
+        self.store, self.folder = fs.FileSystem.from_uri(uri.removeprefix("file:") if uri.startswith("file:") else uri)
+        self.store.create_dir(self.folder)
+
+    def _path(self, request: str) -> str:
+        return f"{self.folder}/{hashlib.sha256(request.encode()).hexdigest()}.json"
+
+    def recall(self, request: str) -> dict | None:
+        """The answer to a request, if there is one."""
+        path = self._path(request)
+        if self.store.get_file_info(path).type == fs.FileType.NotFound:
+            return None
+        with self.store.open_input_stream(path) as file:
+            return json.loads(file.read())
+
+    def record(self, request: str, payload: str | None) -> dict:
+        """Keep an answer; readers see it whole or not at all."""
+        answer = {"request": request, "fetched_at": dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(), "payload": payload}
+        part = f"{self.folder}/{uuid.uuid4().hex}.part"
+        with self.store.open_output_stream(part) as file:
+            file.write(json.dumps(answer).encode())
+        self.store.move(part, self._path(request))
+        return answer
+
+
+def fetch_payloads(requests: DataFrame, transport: Transport, ledger: str, concurrency: int = CONCURRENCY,
                    timeout_s: float = REQUEST_TIMEOUT_S) -> DataFrame:
     """One raw response per planned request, fetched on executors.
 
     ``transport(method, path, body, timeout_s)`` returns the response text
     (empty text for an empty body) and raises on a non-2xx status; there is
-    no retry. At most ``concurrency`` calls run at once. The result must be
-    landed (:func:`barlake.plans.raw.write_raw`) before reuse, since
-    re-evaluating it would call the vendor again.
+    no retry. At most ``concurrency`` calls run at once. Answers are kept in the
+    folder ``ledger`` and taken from there when a task runs again, so the vendor
+    is called once per answered request. Use a new ledger to ask anew.
     """
     def fetch(batches):
+        answers = Ledger(ledger)
         for pdf in batches:
             for row in pdf.to_dict("records"):
-                text = transport("POST", MARKET_PATH, request_body(row), timeout_s)
-                if text:
-                    json.loads(text)  # an invalid body fails the run
+                body = request_body(row)
+                answer = answers.recall(body)
+                if answer is None:
+                    text = transport("POST", MARKET_PATH, body, timeout_s)
+                    if text:
+                        json.loads(text)  # an invalid body fails the run
+                    answer = answers.record(body, text or None)
                 # One frame per response, so that none waits in memory for the others.
-                yield pd.DataFrame([{**{k: row[k] for k in cols}, "fetched_at": dt.datetime.now(dt.UTC).replace(tzinfo=None),
-                                     "payload": text or None}], columns=[f.name for f in FETCHED_SCHEMA.fields])
+                yield pd.DataFrame([{**{k: row[k] for k in cols}, "payload": answer["payload"],
+                                     "fetched_at": dt.datetime.fromisoformat(answer["fetched_at"])}],
+                                   columns=[f.name for f in FETCHED_SCHEMA.fields])
 
     cols = [f.name for f in FETCHED_SCHEMA.fields if f.name not in ("fetched_at", "payload")]
     return requests.select(*cols).repartition(concurrency, "request_no").mapInPandas(fetch, FETCHED_SCHEMA)
 
 
+def open_ledger(spark: SparkSession, root: str) -> str:
+    """Folder of the answers that the next or unfinished sync of a lake may use.
+
+    A run that stops leaves its ledger open. :func:`sync_range` closes it at the
+    end, so that a later run asks the vendor anew.
+    """
+    closed = f"{root.rstrip('/')}/meta/closed_ledgers"
+    number = spark.read.schema("number long").parquet(closed).agg(F.max("number")).first()[0] if path_exists(spark, closed) else 0
+    return f"{root.rstrip('/')}/ledger/{number + 1}"
+
+
+def close_ledger(spark: SparkSession, root: str) -> None:
+    """Let the next run ask the vendor anew."""
+    number = int(open_ledger(spark, root).rpartition("/")[2])
+    spark.createDataFrame([(number,)], "number long").write.mode("append").parquet(f"{root.rstrip('/')}/meta/closed_ledgers")
+
+
 SECTOR_FETCH_SCHEMA = T.StructType([
     T.StructField("request_no", T.LongType()), T.StructField("endpoint", T.StringType()),
     T.StructField("sector", T.StringType()), T.StructField("fetched_at", T.TimestampNTZType()),
@@ -110,16 +171,18 @@ def fetch_sector_payloads(spark: SparkSession, sectors: list[str] | None, transp
     return todo.repartition(concurrency, "request_no").mapInPandas(fetch, SECTOR_FETCH_SCHEMA)
 
 
-def landed_transport_fetch(requests: DataFrame, landed: DataFrame) -> DataFrame:
-    """Answer planned requests from responses already landed for the same request.
+def land_responses(fetched: DataFrame, root: str, vendor: str = "vendor") -> DataFrame:
+    """Store fetched responses once and archive them in the raw zone; returns the stored rows.
 
-    A request matches a landed response with the same symbol batch, dates
-    and period; unmatched requests get a null payload (to be fetched).
+    Batches are numbered on from the last run's, so that a newer response ranks after every older one.
     """
-    keys = ["stock_codes", "start_date", "end_date", "period"]
-    land = landed.select(*keys, F.col("request_no").alias("landed_request_no"), "fetched_at", "payload")
-    return requests.join(land, keys, "left").select(
-        "request_no", "batch_no", *keys, "adjust_type", "landed_request_no", "fetched_at", "payload")
+    spark, root = fetched.sparkSession, root.rstrip("/")
+    folder = f"{lake.run_folder(f'{root}/staging/responses')}"
+    fetched.write.parquet(folder)
+    responses = spark.read.schema(fetched.schema).parquet(folder)
+    before = raw.last_batch(spark, root, vendor)
+    raw.write_raw(raw.raw_rows(responses.withColumn("request_no", F.col("request_no") + before), vendor), root)
+    return responses
 
 
 WATERMARK_SCHEMA = T.StructType([
@@ -148,17 +211,18 @@ REPORT_SCHEMA = ("start_date string, end_date string, requests long, empty long,
 
 
 def sync_daily(spark: SparkSession, fetched: DataFrame, root: str, watermark_path: str | None = None,
-               vendor: str = "vendor", start: str | None = None) -> DataFrame:
+               vendor: str = "vendor", start: str | None = None, end: str | None = None) -> DataFrame:
     """Land, normalize and merge fetched daily responses, then report on each requested month.
 
     All responses are landed in the raw zone first. Their bars are normalized
     once; rejected ones go to ``meta/rejected_api_bars`` with the reason, and of
-    several bars of one symbol and day the last one of the run wins. Then, for
-    each month of the request plan in order, the winning bars of its responses
-    are merged into the ``api_daily_bars`` partitions they touch (stored rows
-    rank first, so earlier days are kept) and the month's end is appended to
-    the watermark table. A stop between steps leaves a state from which a
-    rerun produces the same final table.
+    several bars of one symbol and day the last one of the run wins. Then the
+    winning bars are merged into the ``api_daily_bars`` partitions they touch;
+    stored rows rank first, so earlier days are kept. With a watermark table this
+    is done for each month of the request plan in order, and the month's end is
+    appended to the table after its data is written. A stop between steps leaves
+    a state from which a rerun produces the same final table. ``start`` and
+    ``end`` (``YYYY-MM-DD``) leave out bars of other days.
     """
     run = lake.run_folder(f"{root.rstrip('/')}/staging/sync")
 
@@ -166,12 +230,7 @@ def sync_daily(spark: SparkSession, fetched: DataFrame, root: str, watermark_pat
         rows.write.parquet(f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
-    # Reading the fetched rows again would call the vendor again.
-    responses = stage(fetched, "responses")
-    # Batches are numbered on from the last run's, so that a newer response ranks after every older one.
-    before = raw.last_batch(spark, root, vendor)
-    raw.write_raw(raw.raw_rows(responses.withColumn("request_no", F.col("request_no") + before), vendor), root)
-
+    responses = land_responses(fetched, root, vendor)
     window = ["start_date", "end_date"]
     requests = responses.select("request_no", *window)
     bars = apibars.api_daily_fields(payloads.normalize_bars(payloads.locate_bar_objects(responses)))
@@ -182,17 +241,21 @@ def sync_daily(spark: SparkSession, fetched: DataFrame, root: str, watermark_pat
     accepted = bars.where("outcome is null")
     if start:
         accepted = accepted.filter(F.col("time") >= start)
+    if end:
+        accepted = accepted.filter(F.col("time") <= end)
     winners = apibars.last_api_bars(accepted).withColumnRenamed("open_interest", "openInterest")
     winners = stage(with_partition_keys(winners, "daily"), "winners")
 
     path = lake.table_path(root, "api_daily_bars")
     schema = lake.schema_of(lake.DAILY_API_FIELDS, lake.MONTH_KEYS)
-    # One row per requested month.
-    for month_start, month_end in sorted(tuple(r) for r in requests.select(*window).distinct().collect()):
-        rows = winners.where((F.col("start_date") == month_start) & (F.col("end_date") == month_end))
-        lake.merge_into_partitions(spark, rows, path, schema, ["symbol", "time"], lake.MONTH_KEYS, staging=f"{run}/{month_end}")
-        if watermark_path:
+    if watermark_path:
+        # One row per requested month.
+        for month_start, month_end in sorted(tuple(r) for r in requests.select(*window).distinct().collect()):
+            rows = winners.where((F.col("start_date") == month_start) & (F.col("end_date") == month_end))
+            lake.merge_into_partitions(spark, rows, path, schema, ["symbol", "time"], lake.MONTH_KEYS, staging=f"{run}/{month_end}")
             append_watermark(spark, watermark_path, "daily_bars", month_end)
+    else:
+        lake.merge_into_partitions(spark, winners, path, schema, ["symbol", "time"], lake.MONTH_KEYS, staging=f"{run}/all")
 
     per_request = bars.groupBy("request_no").agg(
         F.count("*").alias("bars"), F.count_if(F.col("outcome") == "dropped").alias("dropped"),
@@ -211,9 +274,9 @@ def sync_range(spark: SparkSession, root: str, universe: DataFrame, fetch: Calla
 
     Resumes after the lake's own watermark, plans the requests for the
     ``universe`` (symbol, rank), has them answered by ``fetch`` (such as
-    :func:`fetch_payloads` with a transport), writes the bars, and closes with a
-    watermark at the end of the range. A range that is done gives an empty
-    report and calls nobody.
+    :func:`fetch_payloads` with a transport and :func:`open_ledger`), writes the
+    bars, and closes with a watermark at the end of the range. A range that is
+    done gives an empty report and calls nobody.
     """
     watermark_path = f"{root.rstrip('/')}/meta/sync_watermarks"
     # A blank watermark stands for a lake that was never synced.
@@ -225,4 +288,5 @@ def sync_range(spark: SparkSession, root: str, universe: DataFrame, fetch: Calla
         return spark.createDataFrame([], REPORT_SCHEMA)
     report = sync_daily(spark, fetch(requests), root, watermark_path, vendor)
     append_watermark(spark, watermark_path, "daily_bars", dt.date.fromisoformat(end).strftime("%Y%m%d"))
+    close_ledger(spark, root)
     return report

@@ -8,11 +8,14 @@ from :mod:`barlake.plans.jobs`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlake.operators import apibars, curate
-from barlake.plans import jobs, jsonlake, lake, raw
-from barlake.plans.curated import with_partition_keys
+from barlake.operators import apibars, curate, imports, planning
+from barlake.plans import jobs, jsonlake, lake, raw, sync
+from barlake.plans.imports import record_archives, write_minute_parts
+from barlake.session import path_exists
+from barlake.sources.tables import read_table
 
 DAY_KEYS = ["trade_date", "exchange"]
 
@@ -55,6 +58,19 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return append(spark, folder, "rejected_lines", jobs.quarantine_rejected_rows(spark, folder))
 
 
+def import_minute_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending minute archives as part files of the minute table, then recorded in the manifest; returns the numbered rows."""
+    root = jobs.lake_root(spark, folder)
+    lines, manifest = read_table(spark, folder, "minute_zip_lines"), read_table(spark, folder, "zip_manifest_lines")
+    jobs.import_minute_archives(spark, folder).write.parquet(f"{root}/staging/minute_rows")
+    rows = spark.read.parquet(f"{root}/staging/minute_rows")
+    write_minute_parts(rows, root)
+    counts = rows.groupBy("archive_path").agg(F.count("*").alias("written"))
+    counts.write.mode("append").parquet(f"{root}/meta/minute_imports")
+    record_archives(imports.pending_archives(lines, manifest), root)
+    return rows
+
+
 # ----------------------------------------------------------- curated tables
 
 
@@ -102,10 +118,39 @@ def land_raw_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return raw.read_raw(spark, root)
 
 
+def _stored_api_bars(spark: SparkSession, root: str) -> DataFrame:
+    schema = lake.schema_of(lake.DAILY_API_FIELDS, lake.MONTH_KEYS)
+    path = lake.table_path(root, "api_daily_bars")
+    stored = lake.read_partitioned(spark, path, schema) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return stored.select(*lake.DAILY_API_FIELDS)
+
+
 def sync_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily bars of the vendor's responses, in the API layout."""
-    rows = with_partition_keys(jobs.sync_daily_bars(spark, folder), "daily")
-    return store(spark, folder, "api_daily_bars", rows, lake.MONTH_KEYS).select(*lake.DAILY_API_FIELDS)
+    """Daily bars of the vendor's responses: landed, merged into the lake and reported under ``meta/sync_reports``."""
+    root = jobs.lake_root(spark, folder)
+    answers = read_table(spark, folder, "bar_payloads").where("period = '1d'")
+    sync.sync_daily(spark, answers, root, vendor=jobs.VENDOR).write.mode("append").parquet(f"{root}/meta/sync_reports")
+    return _stored_api_bars(spark, root)
+
+
+def sync_daily_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bars after the stored watermark, merged month by month; the watermark follows each month's data."""
+    root = jobs.lake_root(spark, folder)
+    span = jobs.resume_sync_range(spark, folder).where("dataset = 'daily_bars'").first()
+    if span and not span.done:
+        start, end = span.start.isoformat(), span.end.isoformat()
+        answers = read_table(spark, folder, "bar_payloads").where(
+            (F.col("period") == "1d") & (F.col("end_date") >= start.replace("-", "")))
+        (sync.sync_daily(spark, answers, root, f"{root}/meta/sync_watermarks", jobs.VENDOR, start, end)
+         .write.mode("append").parquet(f"{root}/meta/sync_reports"))
+    return _stored_api_bars(spark, root)
+
+
+def replay_raw_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars of one year rebuilt from the raw zone and merged into the partitions that they touch."""
+    root = jobs.lake_root(spark, folder)
+    raw.write_raw(jobs.land_raw_payloads(spark, folder), root)
+    return raw.replay_raw(spark, root, jobs.VENDOR, *jobs.REPLAY_DATES)
 
 
 def _parsed_once(spark: SparkSession, folder: str, root: str) -> DataFrame:
@@ -147,6 +192,12 @@ def ingestion_log(spark: SparkSession, folder: str) -> DataFrame:
     return append(spark, folder, "ingestion_log", jobs.ingestion_log(spark, folder))
 
 
+def advance_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """The watermarks that a resumed sync appends, one per finished month and one at the end."""
+    due = jobs.resume_sync_range(spark, folder).where("dataset = 'daily_bars'")
+    return append(spark, folder, "sync_watermarks", planning.watermark_appends(due))
+
+
 def dataset_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     """The latest bar time of each dataset."""
     return append(spark, folder, "watermark", jobs.dataset_watermarks(spark, folder))

@@ -1,5 +1,8 @@
 import json
+import uuid
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators import apibars, payloads
@@ -24,7 +27,7 @@ def _landed_transport(spark):
 def test_sync_lands_merges_and_advances(spark, scratch):
     table = read_table(spark, data_dir("sf0.01"), "bar_payloads").filter("period = '1d'")
     requests = table.select("request_no", "stock_codes", "start_date", "end_date", "period", "adjust_type")
-    fetched = fetch_payloads(requests, _landed_transport(spark), concurrency=2)
+    fetched = fetch_payloads(requests, _landed_transport(spark), scratch + "/ledger", concurrency=2)
     # Land the responses once; re-evaluating the fetch would call the vendor again.
     fetched.write.parquet(scratch + "/fetched")
     fetched = spark.read.parquet(scratch + "/fetched")
@@ -75,10 +78,12 @@ def test_replay_from_raw_zone_rebuilds_bars(spark, scratch):
     for name, want in (("daily", daily), ("minute", minute)):
         g = got.filter(F.col("dataset") == name).select("symbol", "time", "close")
         assert g.exceptAll(want).count() == 0 and want.exceptAll(g).count() == 0
+    stored = lake.read_daily_bars(spark, scratch).select("symbol", "time", "close")
+    assert stored.exceptAll(daily).count() == 0 and daily.exceptAll(stored).count() == 0
 
 
 def test_one_call_syncs_reports_and_resumes(spark, scratch):
-    from barlake.plans.sync import sync_range
+    from barlake.plans.sync import open_ledger, sync_range
     # Responses made up for the test: a repeated bar, one without a date, one with an impossible date.
     first = '{"data": {"600001.SH": [{"time": "20240115", "close": 1}, {"close": 2}, {"time": "20241399", "close": 3}]}}'
     answers = {"20240110": first, "20240201": '{"data": {"600001.SH": [{"time": "20240115", "close": 4}, {"time": "20240202", "close": 5}]}}',
@@ -87,7 +92,8 @@ def test_one_call_syncs_reports_and_resumes(spark, scratch):
 
     def fetch(requests):
         asked.append(sorted((r.start_date, r.end_date) for r in requests.collect()))
-        return fetch_payloads(requests, lambda method, path, body, timeout_s: answers[json.loads(body)["start_date"]], 2)
+        return fetch_payloads(requests, lambda method, path, body, timeout_s: answers[json.loads(body)["start_date"]],
+                              open_ledger(spark, scratch), 2)
 
     universe = spark.createDataFrame([("600001.SH", 1)], "symbol string, rank long")
     report = sync_range(spark, scratch, universe, fetch, "2024-01-10", "2024-03-05")
@@ -105,6 +111,40 @@ def test_one_call_syncs_reports_and_resumes(spark, scratch):
     assert marks == ["20240131", "20240229", "20240305", "20240305", "20240308", "20240308"]
 
 
+def test_a_stopped_fetch_repeats_no_answered_request(spark, scratch):
+    from barlake.plans.sync import open_ledger, sync_range
+    calls, down = Path(scratch, "calls"), Path(scratch, "down")
+    calls.mkdir()
+    down.touch()
+
+    def transport(method, path, body, timeout_s):
+        # A vendor made up for the test, which fails in the middle of the first run.
+        month = json.loads(body)["start_date"]
+        if month == "20240301" and down.exists():
+            raise ConnectionError("no answer")
+        Path(calls, f"{month}-{uuid.uuid4().hex}").touch()
+        return '{"600001.SH": [{"time": "%s", "close": 1}]}' % month
+
+    def fetch(requests):
+        return fetch_payloads(requests, transport, open_ledger(spark, scratch), 1)
+
+    universe = spark.createDataFrame([("600001.SH", 1)], "symbol string, rank long")
+    with pytest.raises(Exception, match="no answer"):
+        sync_range(spark, scratch, universe, fetch, "2024-01-01", "2024-04-30")
+    before = len(list(calls.iterdir()))
+    down.unlink()
+    assert sync_range(spark, scratch, universe, fetch, "2024-01-01", "2024-04-30").count() == 4
+    asked = sorted(f.name[:8] for f in calls.iterdir())
+    assert before > 0 and asked == ["20240101", "20240201", "20240301", "20240401"]
+    assert sorted(r.time for r in lake.read_daily_bars(spark, scratch).collect()) == [
+        "2024-01-01", "2024-02-01", "2024-03-01", "2024-04-01"]
+    # A finished run closes its ledger, so the same request is asked anew later.
+    fetch(spark.createDataFrame([(1, ["600001.SH"], "20240101", "20240131", "1d", "none")],
+                                "request_no long, stock_codes array<string>, start_date string, end_date string, "
+                                "period string, adjust_type string")).collect()
+    assert len(list(calls.iterdir())) == 5
+
+
 def test_report_adds_up_to_the_rows_of_the_run(spark):
     from barlake.plans import jobs
     rows = jobs.sync_run_report(spark, data_dir()).collect()
