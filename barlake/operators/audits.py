@@ -132,11 +132,35 @@ def watermark_rows(dataset: str, df: DataFrame, time_text, per_symbol: bool, upd
                     time_text(F.col("_t")).alias("last_time"), _ts(updated_at).alias("updated_at"))
 
 
+def _partition_key(key_cols: list[str]):
+    return F.concat_ws("/", *[F.concat(F.lit(f"{k}="), F.col(k).cast("string")) for k in key_cols])
+
+
+def checked_partition_rows(table_name: str, source: str, bars: DataFrame, problems: DataFrame, key_cols: list[str],
+                           ingested_at, max_bad_percent: float) -> DataFrame:
+    """One log row per partition of new ``bars``, which fails if too many of them have ``problems``.
+
+    ``problems`` lists ``symbol, time`` of bad bars; a bar with several counts
+    once. A partition fails if more than ``max_bad_percent`` percent of its bars are bad. Its
+    row then has no bars and no times, but a message.
+    """
+    bad = problems.select("symbol", "time").distinct().withColumn("_bad", F.lit(True))
+    counted = bars.join(bad, ["symbol", "time"], "left").groupBy(*key_cols).agg(
+        F.count("*").alias("bars"), F.count("_bad").alias("bad_bars"), F.min("time").alias("min_time"), F.max("time").alias("max_time"))
+    passes = 100 * F.col("bad_bars") <= max_bad_percent * F.col("bars")
+    message = F.format_string("%d of %d bars contradict themselves or their neighbours", "bad_bars", "bars")
+    return counted.select(
+        *key_cols, F.lit(table_name).alias("table_name"), _partition_key(key_cols).alias("partition_key"),
+        F.lit(source).alias("source"), "bars", "bad_bars", F.when(passes, F.col("bars")).otherwise(0).alias("row_count"),
+        F.when(passes, F.col("min_time")).alias("min_time"), F.when(passes, F.col("max_time")).alias("max_time"),
+        F.when(passes, F.lit("ok")).otherwise("failed").alias("status"), F.when(~passes, message).alias("error_message"),
+        _ts(ingested_at).alias("ingested_at"))
+
+
 def ingestion_log_rows(table_name: str, source: str, rows: DataFrame, key_cols: list[str],
                        ingested_at, time_col: str = "time") -> DataFrame:
     """One audit row per written partition: count and time range."""
-    key = F.concat_ws("/", *[F.concat(F.lit(f"{k}="), F.col(k).cast("string")) for k in key_cols])
-    g = rows.groupBy(key.alias("partition_key")).agg(
+    g = rows.groupBy(_partition_key(key_cols).alias("partition_key")).agg(
         F.count(F.lit(1)).alias("row_count"), F.min(time_col).cast("string").alias("min_time"),
         F.max(time_col).cast("string").alias("max_time"))
     return g.select(F.lit(table_name).alias("table_name"), "partition_key", F.lit(source).alias("source"),

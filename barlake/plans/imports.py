@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators import imports
+from barlake.operators import audits, checks, imports
 from barlake.plans import lake
 from barlake.plans.curated import append_ingestion_log
 from barlake.plans.reports import ingest_summary
@@ -25,6 +25,8 @@ from barlake.sources.files import csv_lines, list_files, manifest_lines, zip_lin
 DAILY_SCHEMA = lake.schema_of(lake.DAILY_ARCHIVE_FIELDS, lake.MONTH_KEYS)
 INDEX_SCHEMA = lake.schema_of(lake.INDEX_FIELDS, lake.MONTH_KEYS)
 MINUTE_SCHEMA = lake.schema_of(lake.MINUTE_FIELDS, lake.MINUTE_KEYS)
+# A month with more contradictory bars than this is not published.
+MAX_BAD_PERCENT = 1
 
 
 def _empty_lines(spark: SparkSession, schema: str) -> DataFrame:
@@ -64,6 +66,30 @@ def import_daily_lines(spark: SparkSession, lines: DataFrame, root: str, mode: s
         .filter(F.col("dataset") == "daily")
 
 
+def publish_checked_lines(spark: SparkSession, lines: DataFrame, root: str, ingested_at: str,
+                          max_bad_percent: float = MAX_BAD_PERCENT) -> DataFrame:
+    """Import daily archive lines, but publish only the month partitions whose bars pass their checks.
+
+    The new rows are staged where no reader sees them and checked there. A
+    partition with more than ``max_bad_percent`` percent of contradictory bars fails: it stays
+    as the lake holds it, and the others are published. Every partition gets a
+    row in ``meta/ingestion_log``, failed ones with the reason. Returns these rows.
+    """
+    root = root.rstrip("/")
+    run = lake.run_folder(f"{root}/staging/checked")
+    imports.merge_daily_archives(lines).select(*DAILY_SCHEMA.names).write.parquet(f"{run}/rows")
+    rows = spark.read.schema(DAILY_SCHEMA).parquet(f"{run}/rows")
+    audits.checked_partition_rows("daily_bars", "zip", rows, checks.daily_bar_problems(rows), lake.MONTH_KEYS, ingested_at,
+                                  max_bad_percent).write.parquet(f"{run}/log")
+    log = spark.read.parquet(f"{run}/log")
+    passed = rows.join(log.where("status = 'ok'").select(*lake.MONTH_KEYS), lake.MONTH_KEYS, "left_semi").select(*DAILY_SCHEMA.names)
+    lake.merge_into_partitions(spark, passed, lake.table_path(root, "daily_bars"), DAILY_SCHEMA, ["symbol", "time"],
+                               lake.MONTH_KEYS, staging=f"{run}/merge")
+    log = log.drop(*lake.MONTH_KEYS)
+    log.drop("bars", "bad_bars").coalesce(1).write.mode("append").parquet(f"{root}/meta/ingestion_log")
+    return log
+
+
 def import_index_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Import index CSV lines into ``curated/index_daily_bars``; returns the summary."""
     path = lake.table_path(root, "index_daily_bars")

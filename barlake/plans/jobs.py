@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlake.operators import apibars, audits, checks, curate, imports, panel, payloads, planning, symbols, ticks
+from barlake.operators import apibars, audits, calls, checks, curate, imports, panel, payloads, planning, symbols, ticks
 from barlake.operators.audits import reject_reasons
 from barlake.operators.lines import csv_records, parse_daily_lines, parse_index_lines, parse_minute_lines
 from barlake.functions.text import utrim
@@ -139,6 +139,11 @@ def plan_market_requests(spark, folder) -> DataFrame:
     return planning.plan_requests(batches, windows)
 
 
+def fetch_failures(spark, folder) -> DataFrame:
+    """Requests of a fetch run that the vendor has not answered."""
+    return calls.fetch_failures(_t(spark, folder, "fetch_calls"))
+
+
 # ------------------------------------------------------------ API bar flows
 
 

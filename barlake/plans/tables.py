@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from barlake.operators import apibars, curate, imports, planning
 from barlake.plans import jobs, jsonlake, lake, raw, sync
-from barlake.plans.imports import record_archives, write_minute_parts
+from barlake.plans.imports import publish_checked_lines, record_archives, write_minute_parts
 from barlake.session import path_exists
 from barlake.sources.tables import read_table
 
@@ -48,6 +48,11 @@ def import_daily_archives_replace(spark: SparkSession, folder: str) -> DataFrame
     return store(spark, folder, "daily_bars", jobs.import_daily_archives_replace(spark, folder), lake.MONTH_KEYS)
 
 
+def publish_checked_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily archives, of which only months with sound bars are published; returns the log of all months."""
+    return publish_checked_lines(spark, read_table(spark, folder, "daily_zip_lines"), jobs.lake_root(spark, folder), jobs.INGESTED_AT)
+
+
 def import_index_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Index files as the lake's index bars."""
     return store(spark, folder, "index_daily_bars", jobs.import_index_csv(spark, folder), lake.MONTH_KEYS)

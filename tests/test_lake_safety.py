@@ -2,6 +2,7 @@
 
 import os
 import zipfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -76,3 +77,26 @@ def test_a_later_sync_wins_also_with_lower_request_numbers(spark, scratch):
 def test_relative_paths_start_after_the_root(spark, scratch):
     _zip(scratch + "/in", "main/in/a.zip", [])
     assert [r.rel_path for r in list_files(spark, scratch + "/in", "zip", recursive=True).collect()] == ["main/in/a.zip"]
+
+
+def test_a_month_with_bad_bars_is_not_published(spark, scratch):
+    def lines(archive, bars):
+        header = [(archive, 1, datetime(2024, 3, 1), "x.csv", 0, "header" + "," * 17)]
+        return header + [(archive, 1, datetime(2024, 3, 1), "x.csv", n, f"600001.SH,{day},5,{high},4,{close},10,50,1,5,5,9,1,0,0,0,0,0")
+                         for n, (day, high, close) in enumerate(bars, 1)]
+
+    def publish(*bars):
+        df = spark.createDataFrame(lines("a.zip", bars), "archive_path string, archive_bytes long, modified_at timestamp_ntz, "
+                                                         "entry_name string, line_no int, line string")
+        log = imports.publish_checked_lines(spark, df, scratch, "2024-03-02 00:00:00").collect()
+        held = {r.time: r.close for r in lake.read_daily_bars(spark, scratch).collect()}
+        return {r.partition_key[-8:]: (r.bars, r.bad_bars, r.row_count, r.status, r.error_message is None) for r in log}, held
+
+    log, held = publish(("2024-01-02", 6, 5), ("2024-02-01", 6, 5))
+    assert log == {"month=01": (1, 0, 1, "ok", True), "month=02": (1, 0, 1, "ok", True)}
+    log, held = publish(("2024-01-02", 1, 7), ("2024-01-03", 6, 5), ("2024-02-02", 6, 5))
+    # A close above the high, and a previous close that differs from it on the next day.
+    assert log == {"month=01": (2, 2, 0, "failed", False), "month=02": (1, 0, 1, "ok", True)}
+    assert held == {"2024-01-02": 5.0, "2024-02-01": 5.0, "2024-02-02": 5.0}
+    entries = spark.read.parquet(f"{scratch}/meta/ingestion_log").groupBy("status").count().collect()
+    assert dict(map(tuple, entries)) == {"ok": 3, "failed": 1}

@@ -1,5 +1,7 @@
+import json
 import os
 import shutil
+from datetime import datetime
 
 from barlake.plans.raw import raw_rows
 from barlake.sources.tables import read_table
@@ -43,3 +45,34 @@ def test_intraday_flush_matches_batch_dedup(spark, scratch):
     bars = payloads.normalize_bars(payloads.locate_bar_objects(read_table(spark, data_dir("sf0.01"), "bar_payloads")))
     want = apibars.intraday_minute_rows(apibars.minute_bars_from_payloads(bars)).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_trade_date_is_written_once_after_its_close(spark, scratch):
+    """Responses made up for the test: three of one day, one of the next day, then a late one for one exchange."""
+    schema = read_table(spark, data_dir("sf0.01"), "bar_payloads").schema
+    src, root = scratch + "/incoming", scratch + "/intraday"
+
+    def deliver(number, day, clock, closes, fetched_on=None, last=False):
+        bars = {code: [{"time": f"{day} {clock}:00", "close": close}] for code, close in closes.items()}
+        fetched = datetime.fromisoformat(f"{fetched_on or day} {clock}:30")
+        compact = day.replace("-", "")
+        _land_file(spark, [(number, list(closes), compact, compact, "1m", "none", fetched, json.dumps(bars))], schema, src,
+                   f"f{number}", scratch)
+        rows = flush_intraday(spark, src, root, last=last).collect()
+        log = f"{root}/writes"
+        writes = spark.read.parquet(log).collect() if os.path.exists(log) else []
+        return ({(r.symbol, str(r.time)[:16]): r.close for r in rows},
+                sorted((str(w.trade_date), w.exchange) for w in writes))
+
+    both = {"600001.SH": 1.0, "000001.SZ": 2.0}
+    for number, clock in enumerate(["10:00", "11:00", "14:55"], 1):
+        assert deliver(number, "2024-06-03", clock, both) == ({}, [])
+    rows, writes = deliver(4, "2024-06-04", "10:00", both)
+    assert len(rows) == 6 and writes == [("2024-06-03", "SH"), ("2024-06-03", "SZ")]
+    rows, writes = deliver(5, "2024-06-03", "11:00", {"600001.SH": 9.0}, fetched_on="2024-06-04")
+    assert len(rows) == 6 and rows["600001.SH", "2024-06-03 11:00"] == 9.0
+    assert writes == [("2024-06-03", "SH"), ("2024-06-03", "SH"), ("2024-06-03", "SZ")]
+    # A day that is written before its close is written again for responses that still come.
+    assert len(deliver(6, "2024-06-04", "10:05", both, last=True)[0]) == 10
+    rows, writes = deliver(7, "2024-06-04", "10:10", both, last=True)
+    assert len(rows) == 12 and len(writes) == 7
