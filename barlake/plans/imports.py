@@ -20,7 +20,7 @@ from barlake.plans import lake
 from barlake.plans.curated import append_ingestion_log
 from barlake.plans.reports import ingest_summary
 from barlake.session import path_exists
-from barlake.sources.files import csv_lines, list_files, manifest_lines, zip_lines, zip_lines_by_entry
+from barlake.sources.files import csv_lines, list_files, manifest_lines, zip_lines
 
 DAILY_SCHEMA = lake.schema_of(lake.DAILY_ARCHIVE_FIELDS, lake.MONTH_KEYS)
 INDEX_SCHEMA = lake.schema_of(lake.INDEX_FIELDS, lake.MONTH_KEYS)
@@ -191,12 +191,8 @@ def import_index_folder(spark: SparkSession, input_dir: str, root: str) -> DataF
 
 
 def import_minute_folder(spark: SparkSession, input_dir: str, root: str,
-                         part_rows: int = imports.MINUTE_PART_ROWS, by_entry: bool = True) -> DataFrame:
-    """Minute ZIP archives at any depth under ``input_dir``; recorded archives are never read.
-
-    With ``by_entry`` (default) archives are decoded entry by entry on many
-    tasks, so a whole-market backfill archive does not land in one task.
-    """
+                         part_rows: int = imports.MINUTE_PART_ROWS) -> DataFrame:
+    """Minute ZIP archives at any depth under ``input_dir``; recorded archives are never read."""
     files = list_files(spark, input_dir, "zip", recursive=True)
     meta = files.select("path", F.col("rel_path").alias("archive_path"), F.col("size").alias("archive_bytes"),
                         "modified_at")
@@ -204,5 +200,4 @@ def import_minute_folder(spark: SparkSession, input_dir: str, root: str,
     todo = meta.join(imports.pending_archives(meta, manifest).select("archive_path"), "archive_path", "left_semi")
     listing = todo.select("path", F.col("archive_path").alias("rel_path"), F.col("archive_bytes").alias("size"),
                           "modified_at")
-    lines = zip_lines_by_entry(spark, listing) if by_entry else zip_lines(spark, listing)
-    return import_minute_lines(spark, lines, root, part_rows, archives=todo)
+    return import_minute_lines(spark, zip_lines(spark, listing), root, part_rows, archives=todo)

@@ -27,6 +27,7 @@ from barlake.operators import apibars, payloads, planning
 from barlake.plans import lake, raw
 from barlake.plans.curated import with_partition_keys
 from barlake.session import path_exists
+from barlake.sources.files import file_store
 
 MARKET_PATH = "/api/v1/data/market"
 SECTOR_PATH = "/api/v1/data/sector"
@@ -61,8 +62,7 @@ class Ledger:
     """
 
     def __init__(self, folder: str):
-        uri = folder.replace("s3a://", "s3://", 1)
-        self.store, self.folder = fs.FileSystem.from_uri(uri.removeprefix("file:") if uri.startswith("file:") else uri)
+        self.store, self.folder = file_store(folder)
         self.store.create_dir(self.folder)
 
     def _path(self, request: str) -> str:

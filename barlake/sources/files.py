@@ -2,17 +2,14 @@
 
 ``list_files`` inventories a folder with Spark's ``binaryFile`` source
 without reading content. ``zip_lines`` and ``csv_lines`` expand the listed
-files into one row per text line, on executors: each task decodes its own
-files (Python's ``zipfile``), so parallelism is per file and the driver only
-handles paths. The output has the columns of the landed line tables, so
-every parser in :mod:`barlake.operators.lines` runs on it unchanged.
-
-Entries inside an archive are visited in byte order of their names, and
-lines keep their 0-based position (line 0 is the header). A ZIP file cannot
-be split, and ``binaryFile`` holds a file in one value (at most 2 GiB);
-``zip_lines_by_entry`` therefore lists each archive's entries and spreads
-``(archive, entry)`` pairs over tasks, so one huge archive is decoded by many
-tasks.
+files into one row per text line. Executors open the files themselves and
+decode them as streams, block by block, so neither an archive nor an entry is ever
+held in memory, whatever its size. Archives are spread over tasks entry by
+entry, so one huge archive is decoded by many tasks. The output has the columns
+of the landed line tables, so every parser in :mod:`barlake.operators.lines`
+runs on it unchanged. Lines keep their 0-based position (line 0 is the header).
+
+Files must lie where Arrow can open them: local or mounted folders, HDFS, S3, GCS.
 """
 
 from __future__ import annotations
@@ -20,8 +17,11 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,54 +67,23 @@ def list_files(spark: SparkSession, root: str, ext: str, recursive: bool = False
     return out
 
 
-def _with_content(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Content of exactly the listed files (e.g. only pending archives).
-
-    The list of paths (metadata, one string per file) goes to the reader so
-    that files filtered out before this step are never read.
-    """
-    paths = [r["path"] for r in files.select("path").collect()]
-    if not paths:
-        return files.select("path", "rel_path", "size", "modified_at").withColumn(
-            "content", F.lit(None).cast("binary")).limit(0)
-    content = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.select("path", "rel_path", "size", "modified_at").join(content, "path")
+def file_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an absolute path or URI, as Spark writes it, and the path within."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
 
 
-def _split_lines(text: str) -> list[str]:
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    return lines
+def text_lines(stream) -> Iterator[tuple[int, str]]:
+    """Numbered lines of a UTF-8 byte stream, read block by block; undecodable bytes are replaced."""
+    for number, line in enumerate(io.TextIOWrapper(stream, "utf-8", errors="replace", newline="\n")):
+        yield number, line.removesuffix("\n")
 
 
-def zip_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Expand ZIP archives (rows of :func:`list_files`) into their text lines.
-
-    Directory entries are skipped; every other entry is decoded as UTF-8
-    with undecodable bytes replaced. Parsers decide which entries count.
-    Output comes in bounded batches, whatever the archive size.
-    """
-    cols = ZIP_LINES_SCHEMA.fieldNames()
-
-    def expand(batches):
-        buf = []
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                with zipfile.ZipFile(io.BytesIO(row.content)) as zf:
-                    names = sorted((i.filename for i in zf.infolist() if not i.is_dir()),
-                                   key=lambda n: n.encode("utf-8"))
-                    for name in names:
-                        text = zf.read(name).decode("utf-8", errors="replace")
-                        for no, line in enumerate(_split_lines(text)):
-                            buf.append((row.rel_path, row.size, row.modified_at, name, no, line))
-                            if len(buf) >= ROWS_PER_BATCH:
-                                yield pd.DataFrame(buf, columns=cols)
-                                buf = []
-        if buf:
-            yield pd.DataFrame(buf, columns=cols)
-
-    return _with_content(spark, files).mapInPandas(expand, ZIP_LINES_SCHEMA)
+def _frames(rows: Iterable[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    rows = iter(rows)
+    while part := list(islice(rows, ROWS_PER_BATCH)):
+        yield pd.DataFrame(part, columns=columns)
 
 
 ENTRY_SCHEMA = T.StructType([
@@ -126,13 +95,8 @@ ENTRY_SCHEMA = T.StructType([
 
 def _open(path: str):
     """Random-access handle on a file URI, opened on the executor."""
-    from pyarrow import fs as pafs
-    if path.startswith("file:"):
-        local = "/" + path[len("file:"):].lstrip("/")
-        file = pafs.LocalFileSystem().open_input_file(local)
-    else:
-        filesystem, inner = pafs.FileSystem.from_uri(path)
-        file = filesystem.open_input_file(inner)
+    store, inner = file_store(path)
+    file = store.open_input_file(inner)
     # An archive without entries is so short that zipfile seeks before its start, which only BytesIO answers as expected.
     return file if file.size() > SMALL_ARCHIVE_BYTES else io.BytesIO(file.read())
 
@@ -155,54 +119,43 @@ def zip_entries(files: DataFrame) -> DataFrame:
     return files.select("path", "rel_path", "size", "modified_at").mapInPandas(entries, ENTRY_SCHEMA)
 
 
-def zip_lines_by_entry(spark: SparkSession, files: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Like :func:`zip_lines`, but an archive's entries are spread over tasks.
+def zip_lines(spark: SparkSession, files: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Expand ZIP archives (rows of :func:`list_files`) into their text lines.
 
-    Executors open the archive path themselves and each decodes only the
-    entries it was given, so one very large archive (a whole-market backfill)
-    is read by many tasks and no archive passes through the JVM as a single
-    binary value. The path must be readable by ``pyarrow.fs`` on executors.
+    Directory entries are skipped; parsers decide which of the others count.
+    The entries of all archives are spread over ``tasks``, by default four per core.
     """
-    cols = ZIP_LINES_SCHEMA.fieldNames()
-    n = tasks or spark.sparkContext.defaultParallelism * 4
-
     def expand(batches):
-        buf = []
-        for pdf in batches:
-            for path, group in pdf.groupby("path", sort=False):
-                with _open(path) as fh, zipfile.ZipFile(fh) as zf:
-                    for row in group.itertuples(index=False):
-                        text = zf.read(row.entry_name).decode("utf-8", errors="replace")
-                        for no, line in enumerate(_split_lines(text)):
-                            buf.append((row.rel_path, row.size, row.modified_at, row.entry_name, no, line))
-                            if len(buf) >= ROWS_PER_BATCH:
-                                yield pd.DataFrame(buf, columns=cols)
-                                buf = []
-        if buf:
-            yield pd.DataFrame(buf, columns=cols)
-
-    spread = zip_entries(files).repartition(n, "path", "entry_name")
+        def rows():
+            for pdf in batches:
+                for path, group in pdf.groupby("path", sort=False):
+                    with _open(path) as file, zipfile.ZipFile(file) as archive:
+                        for row in group.itertuples(index=False):
+                            with archive.open(row.entry_name) as entry:
+                                for number, line in text_lines(entry):
+                                    yield row.rel_path, row.size, row.modified_at, row.entry_name, number, line
+
+        return _frames(rows(), ZIP_LINES_SCHEMA.names)
+
+    spread = zip_entries(files).repartition(tasks or spark.sparkContext.defaultParallelism * 4, "path", "entry_name")
     return spread.mapInPandas(expand, ZIP_LINES_SCHEMA)
 
 
-def csv_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Expand plain CSV files (rows of :func:`list_files`) into their text lines."""
-    cols = CSV_LINES_SCHEMA.fieldNames()
-
+def csv_lines(spark: SparkSession, files: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Expand plain CSV files (rows of :func:`list_files`) into their text lines, one file per task at a time."""
     def expand(batches):
-        buf = []
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                text = bytes(row.content).decode("utf-8", errors="replace")
-                for no, line in enumerate(_split_lines(text)):
-                    buf.append((row.rel_path, row.size, row.modified_at, no, line))
-                    if len(buf) >= ROWS_PER_BATCH:
-                        yield pd.DataFrame(buf, columns=cols)
-                        buf = []
-        if buf:
-            yield pd.DataFrame(buf, columns=cols)
-
-    return _with_content(spark, files).mapInPandas(expand, CSV_LINES_SCHEMA)
+        def rows():
+            for pdf in batches:
+                for row in pdf.itertuples(index=False):
+                    with _open(row.path) as file:
+                        for number, line in text_lines(file):
+                            yield row.rel_path, row.size, row.modified_at, number, line
+
+        return _frames(rows(), CSV_LINES_SCHEMA.names)
+
+    spread = files.select("path", "rel_path", "size", "modified_at").repartition(
+        tasks or spark.sparkContext.defaultParallelism * 4, "path")
+    return spread.mapInPandas(expand, CSV_LINES_SCHEMA)
 
 
 def manifest_lines(spark: SparkSession, path: str) -> DataFrame:

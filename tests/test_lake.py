@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 import time
 import zipfile
 
@@ -9,7 +10,7 @@ from barlake.plans import lake
 from barlake.plans import imports as pipelines
 from barlake.plans.backfill import backfill_daily
 from barlake.plans.compaction import compact_lakes
-from barlake.sources.files import list_files, zip_lines, zip_lines_by_entry
+from barlake.sources.files import csv_lines, list_files, text_lines, zip_lines
 from barlake.sources.tables import read_table
 from conftest import data_dir
 
@@ -38,15 +39,39 @@ def test_zip_source_round_trip(spark, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_entry_distributed_zip_source(spark, scratch):
+def test_zip_source_over_a_chosen_number_of_tasks(spark, scratch):
     lines = read_table(spark, data_dir(), "daily_zip_lines")
     _write_archives(lines, scratch + "/in")
     files = list_files(spark, scratch + "/in", "zip", recursive=True)
-    got = zip_lines_by_entry(spark, files, tasks=5).select("archive_path", "entry_name", "line_no", "line")
+    got = zip_lines(spark, files, tasks=5).select("archive_path", "entry_name", "line_no", "line")
     want = lines.select("archive_path", "entry_name", "line_no", "line")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_entries_are_read_as_streams(scratch):
+    line = "600001.SH,日期,中\r\n".encode()
+    with zipfile.ZipFile(scratch + "/a.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        with archive.open("large.csv", "w") as entry:
+            for _ in range(60):
+                entry.write(line * 20_000)
+    with zipfile.ZipFile(scratch + "/a.zip") as archive, archive.open("large.csv") as entry:
+        tracemalloc.start()
+        rows = sum(text == "600001.SH,日期,中\r" for _, text in text_lines(entry))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+    assert rows == 1_200_000 and peak < 1_000_000
+
+
+def test_lines_of_csv_files(spark, scratch):
+    texts = {"a.csv": b"x\n\ny", "b.CSV": b"", "c.csv": b"\xff,\xe4\xb8\xad\n", "d.csv": b"\n"}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}", "wb") as file:
+            file.write(text)
+    rows = csv_lines(spark, list_files(spark, scratch, "csv")).collect()
+    assert sorted((r.file_path, r.line_no, r.line) for r in rows) == [
+        ("a.csv", 0, "x"), ("a.csv", 1, ""), ("a.csv", 2, "y"), ("c.csv", 0, "\ufffd,中"), ("d.csv", 0, "")]
+
+
 def test_minute_folder_import_is_resumable(spark, scratch):
     lines = read_table(spark, data_dir(), "minute_zip_lines")
     _write_archives(lines, scratch + "/in")
