@@ -26,7 +26,8 @@ VOCABULARY = "piece_bpe_32k.model"
 REPEAT_WORDS = 3
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_TEXTS = 200
+#: Texts that the typical values of the script and of the whole corpus count for in those of a language.
+PRIOR_TEXTS = 20
 #: How far a band reaches beyond the quartiles, in distances between them, and the least such distance of each measure.
 BAND_REACH = 2.0
 LEAST_SPREAD = {"chars_per_token": 0.02, "byte_share": 0.01, "token_entropy": 0.1}
@@ -114,7 +115,7 @@ def token_measures(texts: list[str], model: sentencepiece.SentencePieceProcessor
     out = np.zeros((len(texts), 3))
     for i, ids in enumerate(model.encode(texts, num_threads=1)):
         if ids:
-            ids = np.sort(np.array(ids, np.uint16))
+            ids = np.sort(np.array(ids, np.int32))
             ends = np.append(np.flatnonzero(ids[1:] != ids[:-1]) + 1, len(ids))
             share = np.diff(ends, prepend=0) / len(ids)
             out[i] = len(ids), byte_ids[ids].mean(), -(share * np.log2(share)).sum()
@@ -124,17 +125,31 @@ def token_measures(texts: list[str], model: sentencepiece.SentencePieceProcessor
 def corpus_bands(measured: DataFrame) -> DataFrame:
     """Limits of each ``band`` by the quartiles of its texts that pass the base rules.
 
-    Up to a quarter of bad texts on either side hardly moves quartiles, so no labels are needed. Bands
-    with fewer than 200 such texts are left out.
+    Up to a quarter of bad texts on either side hardly moves quartiles, so no labels are needed. Quartiles
+    are drawn towards those of the band's script, and these towards those of the whole corpus, as if
+    20 typical texts of the wider group belonged to the narrower one. So a language with few texts has
+    limits too, and its own texts count the more, the more there are.
     """
-    quartiles = [F.percentile_approx(c, [0.25, 0.75]).alias(c) for c in LEAST_SPREAD]
-    typical = measured.where("not base_failed").groupBy("band").agg(F.count("*").alias("texts"), *quartiles)
-    reach = {c: BAND_REACH * F.greatest(F.col(c)[1] - F.col(c)[0], F.lit(least)) for c, least in LEAST_SPREAD.items()}
-    return typical.where(F.col("texts") >= MIN_TEXTS).select(
-        "band", (F.col("chars_per_token")[0] - reach["chars_per_token"]).alias("min_chars_per_token"),
-        (F.col("chars_per_token")[1] + reach["chars_per_token"]).alias("max_chars_per_token"),
-        (F.col("byte_share")[1] + reach["byte_share"]).alias("max_byte_share"),
-        (F.col("token_entropy")[0] - reach["token_entropy"]).alias("min_entropy"))
+    typical = measured.where("not base_failed")
+    quartiles = [F.count("*").alias("texts"), *[F.percentile_approx(c, [0.25, 0.75]).alias(c) for c in LEAST_SPREAD]]
+
+    def drawn(own, wider: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        weight = own.texts / (own.texts + PRIOR_TEXTS)
+        return {c: weight * np.array(own[c]) + (1 - weight) * wider[c] for c in LEAST_SPREAD}
+
+    # One row per script, and one per band of the given bands.
+    whole = typical.agg(*quartiles).first()
+    corpus = {c: np.array(whole[c] or [0.0, 0.0]) for c in LEAST_SPREAD}
+    scripts = {row.script: drawn(row, corpus) for row in typical.groupBy("script").agg(*quartiles).collect()}
+    limits = []
+    for row in typical.groupBy("band").agg(F.mode("script", True).alias("script"), *quartiles).collect():
+        values = drawn(row, scripts[row.script])
+        reach = {c: BAND_REACH * max(values[c][1] - values[c][0], least) for c, least in LEAST_SPREAD.items()}
+        limits.append((row.band, *map(float, (
+            values["chars_per_token"][0] - reach["chars_per_token"], values["chars_per_token"][1] + reach["chars_per_token"],
+            values["byte_share"][1] + reach["byte_share"], values["token_entropy"][0] - reach["token_entropy"]))))
+    return measured.sparkSession.createDataFrame(
+        limits, "band string, min_chars_per_token double, max_chars_per_token double, max_byte_share double, min_entropy double")
 
 
 def judge_texts(documents: DataFrame, vocabulary: str | None = None, bands: Mapping[str, Band] = BANDS) -> DataFrame:
@@ -147,8 +162,8 @@ def judge_texts(documents: DataFrame, vocabulary: str | None = None, bands: Mapp
     Others are kept when characters per token, the share of byte-fallback
     tokens and the token entropy lie in the band of their language, or of their
     script where the language is null or has no band. ``bands`` are the widest
-    ones; :func:`corpus_bands` narrows those with enough texts. Null texts count as
-    empty, which fails. ``vocabulary`` is a sentencepiece model that
+    ones; :func:`corpus_bands` narrows them by the corpus itself. Null texts count as
+    empty, which fails. Repeated rows are judged alike, and an empty table gives an empty result. ``vocabulary`` is a sentencepiece model that
     every executor can read, by default one in the folder that
     ``TOKENIZER_DIR`` names.
     """
@@ -168,17 +183,18 @@ def judge_texts(documents: DataFrame, vocabulary: str | None = None, bands: Mapp
             tokens, byte_share, entropy = token_measures(column.fill_null("").to_pylist(), model, byte_ids).T
             failed = (base["n_words"] < MIN_WORDS) | (100 * base["n_repeat_words"] > MAX_REPEATED_PERCENT * base["n_words"])
             fertility = base["word_chars"] / np.maximum(tokens, 1)
-            names = [lang if lang in bands else script
-                     for lang, script in zip(batch.column("lang").to_pylist(), script_of(*bytetext.utf8(column)))]
+            scripts = script_of(*bytetext.utf8(column))
+            names = [lang if lang in bands else script for lang, script in zip(batch.column("lang").to_pylist(), scripts)]
             low, high, most_bytes, least_entropy = np.array([bands[name] for name in names]).T
             fits = (low <= fertility) & (fertility <= high) & (byte_share <= most_bytes) & (entropy >= least_entropy)
             yield pa.record_batch(
                 [batch.column("doc_id"), *[pa.array(base[c].astype(np.int64)) for c in counts], pa.array(failed),
-                 pa.array(~failed & fits), pa.array(fertility), pa.array(byte_share), pa.array(entropy), pa.array(names)],
-                ["doc_id", *counts, "base_failed", "kept", "chars_per_token", "byte_share", "token_entropy", "band"])
+                 pa.array(~failed & fits), pa.array(fertility), pa.array(byte_share), pa.array(entropy), pa.array(names, pa.string()),
+                 pa.array(scripts.tolist(), pa.string())],
+                ["doc_id", *counts, "base_failed", "kept", "chars_per_token", "byte_share", "token_entropy", "band", "script"])
 
     schema = (f"doc_id {id_type}, {', '.join(c + ' long' for c in counts)}, base_failed boolean, kept boolean, "
-              "chars_per_token double, byte_share double, token_entropy double, band string")
+              "chars_per_token double, byte_share double, token_entropy double, band string, script string")
     measured = settle(documents.select("doc_id", "text", "lang").mapInArrow(judge, schema))
     typical = F.coalesce(F.col("chars_per_token").between(F.col("min_chars_per_token"), F.col("max_chars_per_token"))
                          & (F.col("byte_share") <= F.col("max_byte_share"))

@@ -213,16 +213,17 @@ def test_encoded_data_is_outside_the_bands(spark):
 
 
 def test_bands_follow_the_corpus(spark):
-    # Made-up texts: common words, and the same words with their letters shuffled.
+    # Made-up texts: common words, and the same words with their letters shuffled. One in nine is of a rare language.
     rng = random.Random(6)
     common = ("people water summer river house morning letter garden village school music winter market doctor "
               "question answer picture family country history number machine island captain").split()
     rows = []
     for i in range(440):
         words = rng.choices(common, k=25) + prose(i, 3).split() + rng.sample(common, 24) + rng.choices(common, k=20)
-        rows.append((i, " ".join("".join(rng.sample(w, len(w))) if i % 11 == 0 else w for w in words), "en"))
+        rows.append((i, " ".join("".join(rng.sample(w, len(w))) if i % 11 == 0 else w for w in words), "de" if i % 9 == 0 else "en"))
     judged = fertility.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("not base_failed").collect()
     shuffled = [r for r in judged if r.doc_id % 11 == 0]
+    assert {r.band for r in shuffled} == {"en", "de"} and sum(r.band == "de" for r in judged) < 50
     assert len(judged) > 400 and min(r.chars_per_token for r in shuffled) > fertility.BANDS["en"].min_chars_per_token
     assert not any(r.kept for r in shuffled) and sum(r.kept for r in judged) > 0.95 * (len(judged) - len(shuffled))
 
