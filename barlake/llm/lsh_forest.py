@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ FULL_DEPTH = 12
 BLOCK_DOCS = 256
 BLOCK_SHINGLES = 1 << 20
 MATRIX_CELLS = 1 << 22
+PIECE_BYTES = 1 << 20
 _RANDOM = np.random.default_rng(13)
 _FACTORS = _RANDOM.integers(0, 1 << 31, TREES * BASE_DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, TREES * BASE_DEPTH, dtype=np.uint32)
@@ -208,7 +210,9 @@ def confirmed_links(blocks: DataFrame, stored: DataFrame, width: int, similarity
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            for part in bytetext.small_batches([batch], "packed"):
+            piece = np.cumsum(pc.binary_length(batch["packed"]).to_numpy(zero_copy_only=False)) // PIECE_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(piece)]
+            for part in [batch.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]:
                 block = part["block"].to_numpy()
                 # All blocks but the last one of the part are complete.
                 last = int(np.searchsorted(block, block[-1]))

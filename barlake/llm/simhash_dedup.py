@@ -109,18 +109,23 @@ def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str
                          width: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id.
 
-    Of several rows with one id, one stays. Rows without an id cannot be told
+    Where several rows share an id, each is judged by its own text: those that
+    belong to a group with a smaller id go, and of the others one row of each
+    fingerprint stays, so no text is lost. Rows without an id cannot be told
     apart and are kept.
     """
-    groups = near_duplicate_groups(documents, doc_id, text, width, max_distance).where("doc_id is not null")
-    rows = settle(groups.groupBy("doc_id").agg(F.count("*").alias("copies"), F.min("component_id").alias("component_id")))
-    dropped = rows.where("component_id <> doc_id").select(F.col("doc_id").alias(doc_id))
+    groups = settle(near_duplicate_groups(documents, doc_id, text, width, max_distance).where("doc_id is not null"))
+    rows = groups.groupBy("doc_id").agg(F.count("*").alias("copies"), F.min("component_id").alias("component_id"))
+    dropped = rows.where("component_id <> doc_id and copies = 1").select(F.col("doc_id").alias(doc_id))
     kept = documents.join(dropped, doc_id, "left_anti")
-    repeated = rows.where("component_id = doc_id and copies > 1").select(F.col("doc_id").alias(doc_id))
+    repeated = settle(rows.where("copies > 1").select(F.col("doc_id").alias(doc_id)))
     if repeated.isEmpty():
         return kept
-    return (kept.join(repeated, doc_id, "left_anti")
-            .unionByName(kept.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id])))
+    staying = groups.where("component_id = doc_id").select(F.col("doc_id").alias(doc_id), F.col("fingerprint").alias("_print")).distinct()
+    again = (kept.join(repeated, doc_id, "left_semi")
+             .withColumn("_print", F.lower(F.lpad(F.hex(fingerprints(F.col(text), width)), 16, "0")))
+             .join(staying, [doc_id, "_print"], "left_semi").dropDuplicates([doc_id, "_print"]).drop("_print"))
+    return kept.join(repeated, doc_id, "left_anti").unionByName(again)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

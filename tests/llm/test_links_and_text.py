@@ -78,6 +78,13 @@ def test_near_duplicate_stage_keeps_one_of_each_group(spark):
     assert simhash_dedup.drop_near_duplicates(df.limit(0)).count() == 0
 
 
+def test_a_text_is_kept_though_its_id_is_used_twice(spark):
+    copied, unique, other = (prose(i, 300) for i in (31, 32, 33))
+    rows = [(1, copied), (5, copied), (5, unique), (5, unique), (7, other), (8, other)]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, copied), (5, unique), (7, other)])
+
+
 def test_benchmark_items_are_found_also_with_small_changes(spark):
     items = [(i, prose(100 + i, 12 + 3 * i)) for i in range(12)] + [(90, None), (91, "too short"), (92, "")]
     docs = []
