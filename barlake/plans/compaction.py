@@ -1,4 +1,4 @@
-"""Compaction: merge small files of lake partitions into few large sorted files."""
+"""Compaction: merge small files of lake partitions into few large sorted files, planned from the files' real sizes."""
 
 from __future__ import annotations
 
@@ -11,31 +11,48 @@ from barlake.plans import lake
 # Target file sizes: 128-512 MB for daily, 256 MB-1 GB for minute partitions.
 DAILY_TARGET_BYTES = 256 * 1024 * 1024
 MINUTE_TARGET_BYTES = 512 * 1024 * 1024
-# Compressed bytes per bar row, used to turn a byte target into a row limit.
-BYTES_PER_ROW = 40
+# Files that each partition is cut into to have something to compact.
+FRAGMENTS = 4
 
 DAILY_SCHEMA = lake.schema_of(lake.DAILY_ARCHIVE_FIELDS, lake.MONTH_KEYS)
 MINUTE_SCHEMA = lake.schema_of(lake.MINUTE_FIELDS + ["source"], lake.MINUTE_KEYS)
 
 
+def fragmented_partitions(table: DataFrame, partition_cols: list[str], target_bytes: int) -> DataFrame:
+    """Partitions with more files than their size calls for, and the number of ``files`` they should have."""
+    files = (table.select(*partition_cols, "_metadata.file_path", "_metadata.file_size")
+             .groupBy(*partition_cols, "file_path").agg(F.max("file_size").alias("bytes")))
+    return (files.groupBy(*partition_cols).agg(F.count("*").alias("held"), F.ceil(F.sum("bytes") / target_bytes).alias("files"))
+            .where("held > files").select(*partition_cols, "files"))
+
+
 def compact_table(spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str],
                   target_bytes: int, staging: str, sort_cols: tuple[str, ...] = ("symbol", "time")) -> None:
-    """Rewrite every partition of a table as files of about ``target_bytes``.
+    """Rewrite the fragmented partitions of a table as files of about ``target_bytes``.
 
     A partition smaller than the target becomes one file sorted by
-    ``sort_cols``. The compacted partitions are written to ``staging`` first
-    and then swapped in with dynamic overwrite, so readers see either the old
-    or the new files of a partition; rows and the set of partitions never
-    change.
+    ``sort_cols``; a larger one is split by ranges of the first of them over
+    several tasks. Other partitions keep their files. The new files are written
+    to ``staging`` first and then swapped in with dynamic overwrite, so readers
+    see either the old or the new files of a partition; rows and the set of
+    partitions never change.
     """
-    rows = lake.read_partitioned(spark, path, schema)
-    max_rows = max(1, target_bytes // BYTES_PER_ROW)
     staging = lake.run_folder(staging)
-    lake.write_partitioned(rows, staging, partition_cols, mode="overwrite", sort_cols=sort_cols,
-                           max_records=max_rows)
-    staged = lake.read_partitioned(spark, staging, schema)
-    lake.write_partitioned(staged, path, partition_cols, mode="dynamic", sort_cols=sort_cols,
-                           max_records=max_rows)
+    table = lake.read_partitioned(spark, path, schema)
+    fragmented_partitions(table, partition_cols, target_bytes).write.parquet(f"{staging}/plan")
+    plan = spark.read.parquet(f"{staging}/plan")
+    tasks = plan.agg(F.sum("files")).first()[0]
+    if not tasks:
+        return
+
+    def rewrite(rows: DataFrame, target: str) -> None:
+        # Rows of a small partition have equal range keys, so they stay together.
+        dealt = (rows.join(plan, partition_cols).withColumn("_range", F.when(F.col("files") > 1, F.col(sort_cols[0])))
+                 .repartitionByRange(int(tasks), *partition_cols, "_range").select(*schema.names))
+        lake.write_partitioned(dealt, target, partition_cols, sort_cols=sort_cols, cluster_cols=[])
+
+    rewrite(table, f"{staging}/rows")
+    rewrite(lake.read_partitioned(spark, f"{staging}/rows", schema), path)
 
 
 def compact_lakes(spark: SparkSession, daily_rows: DataFrame, minute_rows: DataFrame, root: str) -> DataFrame:
@@ -44,10 +61,11 @@ def compact_lakes(spark: SparkSession, daily_rows: DataFrame, minute_rows: DataF
     dpath, mpath = lake.table_path(root, "daily_bars"), lake.table_path(root, "minute_bars_1m")
     dcols = [f.name for f in DAILY_SCHEMA.fields]
     mcols = [f.name for f in MINUTE_SCHEMA.fields]
-    # Deliberately fragmented writes: several small files per partition.
+    # Deliberately fragmented writes: several small files per partition, cut by symbol.
+    fragment = F.pmod(F.hash("symbol"), F.lit(FRAGMENTS))
     for rows, cols, keys, path in ((daily_rows, dcols, lake.MONTH_KEYS, dpath),
                                    (minute_rows, mcols, lake.MINUTE_KEYS, mpath)):
-        (rows.select(*cols).repartition(4).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.select(*cols).repartition(*keys, fragment).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*keys).parquet(path))
     compact_table(spark, dpath, DAILY_SCHEMA, lake.MONTH_KEYS, DAILY_TARGET_BYTES, f"{root}/staging/daily")
     compact_table(spark, mpath, MINUTE_SCHEMA, lake.MINUTE_KEYS, MINUTE_TARGET_BYTES, f"{root}/staging/minute")

@@ -9,7 +9,7 @@ from barlake.operators import imports
 from barlake.plans import lake
 from barlake.plans import imports as pipelines
 from barlake.plans.backfill import backfill_daily
-from barlake.plans.compaction import compact_lakes
+from barlake.plans.compaction import compact_lakes, compact_table
 from barlake.sources.files import csv_lines, list_files, text_lines, zip_lines
 from barlake.sources.tables import read_table
 from conftest import data_dir
@@ -138,6 +138,24 @@ def test_backfill_is_idempotent(spark, scratch):
     assert rows1 == rows2 and any(r[3] for r in rows1)
 
 
+def test_compaction_rewrites_only_fragmented_partitions(spark, scratch):
+    # Prices made up for the test; the first exchange is large and cut into small files, the second is one file already.
+    schema = lake.schema_of(["symbol", "time", "close"], ["exchange"])
+    bars = spark.range(40_000).selectExpr("concat('60', lpad(id % 500, 4, '0')) as symbol", "cast(id as string) as time",
+                                          "rand(3) as close", "if(id % 10 = 0, 'SZ', 'SH') as exchange")
+    path = scratch + "/bars"
+    bars.where("exchange = 'SH'").repartition(12).write.partitionBy("exchange").parquet(path)
+    bars.where("exchange = 'SZ'").coalesce(1).write.mode("append").partitionBy("exchange").parquet(path)
+    before = sorted(os.listdir(f"{path}/exchange=SZ"))
+    rows = lambda: {tuple(r) for r in lake.read_partitioned(spark, path, schema).collect()}
+    held = rows()
+    compact_table(spark, path, schema, ["exchange"], 150_000, scratch + "/staging")
+    assert rows() == held and sorted(os.listdir(f"{path}/exchange=SZ")) == before
+    files = (lake.read_partitioned(spark, path, schema).where("exchange = 'SH'")
+             .groupBy(F.col("_metadata.file_path")).agg(F.min("symbol").alias("low"), F.max("symbol").alias("high")).orderBy("low").collect())
+    assert 1 < len(files) < 12 and all(a.high < b.low for a, b in zip(files, files[1:]))
+
+
 def test_compaction_keeps_rows(spark, scratch):
     daily = imports.merge_daily_archives(read_table(spark, data_dir(), "daily_zip_lines"))
     minute = imports.import_minute_rows(read_table(spark, data_dir(), "minute_zip_lines"),
