@@ -8,9 +8,26 @@ from pyspark.sql import functions as F
 from barlake.llm.staging import settle
 
 
-def _rewire(edges: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Hang every neighbour of a node on the least node around it."""
-    return (edges.join(hubs, "a").where("b <> hub")
+# A node with more than this fraction of all links is a hot one; there are at most twice as many as the fraction allows.
+HOT_SHARE = 1 / 1000
+
+
+def _hubs(edges: DataFrame) -> DataFrame:
+    """The least neighbour of every node and its number of links."""
+    return edges.groupBy("a").agg(F.min("b").alias("hub"), F.count("*").alias("links"))
+
+
+def _rewire(edges: DataFrame, hubs: DataFrame, total: int) -> DataFrame:
+    """Hang every neighbour of a node on the least node around it.
+
+    The links of hot nodes stay where they are and meet their few hubs by
+    broadcast; only the other links are shuffled by node, so no task gets a
+    large share of them.
+    """
+    hot = F.broadcast(hubs.where(F.col("links") > total * HOT_SHARE).select("a", F.col("hub").alias("near")))
+    marked = edges.join(hot, "a", "left")
+    rest = marked.where("near is null").join(hubs.where(F.col("links") <= total * HOT_SHARE), "a").select("b", "hub")
+    return (marked.where("near is not null").select("b", F.col("near").alias("hub")).unionByName(rest).where("b <> hub")
             .select(F.greatest("b", "hub").alias("a"), F.least("b", "hub").alias("b")))
 
 
@@ -27,17 +44,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = settle(links.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
                    .where("a <> b").distinct())
     state = None
+    total = edges.count()
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        hubs = both.groupBy("a").agg(F.min("b").alias("hub")).select("a", F.least("a", "hub").alias("hub"))
-        large = _rewire(both.where("b > a"), hubs).distinct()
+        hubs = _hubs(both).withColumn("hub", F.least("a", "hub"))
+        large = _rewire(both.where("b > a"), hubs, total).distinct()
         # Every node also keeps its link to the least node around it.
-        hubs = large.groupBy("a").agg(F.min("b").alias("hub"))
-        small = _rewire(large, hubs).unionByName(hubs.select("a", F.col("hub").alias("b"))).distinct()
+        hubs = _hubs(large)
+        small = _rewire(large, hubs, total).unionByName(hubs.select("a", F.col("hub").alias("b"))).distinct()
         edges = settle(small)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break
         state = now
+        total = now[0]
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -35,8 +35,14 @@ def word_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def by_hash(ids: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` ids, picked by hash so that reruns pick the same."""
-    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    """At most ``limit`` ids, picked by hash so that reruns pick the same.
+
+    Only the range of hashes that holds about twice as many ids is sorted, so
+    the one task that picks them gets few rows, however many there are.
+    """
+    share = min(1.0, 2 * limit / max(ids.count(), 1))
+    least = F.lit(int(-(1 << 63) + share * ((1 << 64) - (1 << 12))))
+    return ids.where(F.xxhash64("doc_id") <= least).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
 
 def logistic(x: np.ndarray) -> np.ndarray:

@@ -84,7 +84,8 @@ def scan_licenses(documents: DataFrame, rules: list[Rule] | None = None,
     """
     rules = parse_rules() if rules is None else rules
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
-    rows = rows.select("*", F.lower("_text").alias("_lower"), count_words(F.col("_text")).alias("n_words"))
+    # A dotted capital I becomes two characters in lower case, which would shift all places after it.
+    rows = rows.select("*", F.lower(F.replace("_text", F.lit("\u0130"), F.lit("\u0131"))).alias("_lower"), count_words(F.col("_text")).alias("n_words"))
 
     keywords = sorted({rule.keyword for rule in rules} | {phrase.split()[-1] for phrase, _ in phrases})
     gate = F.lit(False)

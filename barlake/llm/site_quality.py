@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import bytetext
@@ -111,18 +111,26 @@ def shrink_levels(scored: DataFrame, levels: list[str]) -> DataFrame:
 
     Each level's variance between groups beyond chance gives the number of
     documents that its parent counts for. Null keys form a group of their own.
+    ``record`` lists what the share is made of, from the whole corpus down:
+    number and score sum of the documents, and the parent's weight.
     """
     keys: list[str] = []
-    total = scored.agg(F.avg("text_score").alias("mean")).first().mean or 0.5
+    whole = scored.agg(F.count("*").alias("n"), F.sum("text_score").alias("sum")).first()
+    total = whole.sum / whole.n if whole.n else 0.5
+
+    def entry(n, score_sum, weight) -> Column:
+        return F.array(F.struct(F.lit(n).cast("double").alias("n"), F.lit(score_sum).cast("double").alias("sum"),
+                                F.lit(weight).cast("double").alias("weight")))
+
     parent = None
     for level in levels:
         keys = [*keys, level]
         groups = scored.groupBy(*keys).agg(F.count("*").alias("n"), F.avg("text_score").alias("mean"),
                                            F.coalesce(F.var_samp("text_score"), F.lit(0.0)).alias("within"))
         if parent is None:
-            groups = groups.withColumn("above", F.lit(total))
+            groups = groups.withColumn("above", F.lit(total)).withColumn("record", entry(whole.n, whole.sum or 0.0, 0.0))
         else:
-            up = parent.select(*[F.col(k).alias(f"_{k}") for k in keys[:-1]], F.col("share").alias("above"))
+            up = parent.select(*[F.col(k).alias(f"_{k}") for k in keys[:-1]], F.col("share").alias("above"), "record")
             match = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys[:-1]]
             groups = groups.join(up, match).drop(*[f"_{k}" for k in keys[:-1]])
         groups = settle(groups)
@@ -133,9 +141,20 @@ def shrink_levels(scored: DataFrame, levels: list[str]) -> DataFrame:
             (F.count("*") / F.sum("n")).alias("noise")).first()
         inside = spread.inside or 0.0
         between = max((spread.between or 0.0) - inside * (spread.noise or 0.0), 1e-6)
-        parent = groups.withColumn("share", (F.col("n") * F.col("mean") + inside / between * F.col("above"))
-                                   / (F.col("n") + inside / between)).select(*keys, "share")
-    return parent.withColumn("overall", F.lit(total))
+        weight = inside / between
+        parent = groups.select(
+            *keys, ((F.col("n") * F.col("mean") + weight * F.col("above")) / (F.col("n") + weight)).alias("share"),
+            F.concat("record", entry(F.col("n"), F.col("n") * F.col("mean"), weight)).alias("record"))
+    return parent
+
+
+#: Share of good documents among the others of the site: every level's sum and number without this
+#: document, shrunk towards the level above. A level without others takes over the share above it.
+OTHERS_SHARE = """
+aggregate({record}, cast(0.5 as double), (above, level) -> if(
+    level.n - 1 + level.weight <= 0, above,
+    (greatest(level.sum - text_score, 0) + level.weight * above) / (level.n - 1 + level.weight)))
+"""
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, levels: list[str]) -> DataFrame:
@@ -143,13 +162,16 @@ def judge_quality(documents: DataFrame, labels: DataFrame, levels: list[str]) ->
 
     ``levels`` names the columns of the site hierarchy, such as host and
     path. The site's shrunken odds, relative to the whole corpus, are combined
-    with the classifier's odds; documents of at least even odds are kept. Null
+    with the classifier's odds; documents of at least even odds are kept. A
+    document's own score counts in its text's odds only, not in its site's. Null
     and empty texts are scored as texts without words.
     """
     scored = settle(score_texts(documents, fit_quality(documents, labels), ["doc_id", *levels]))
     shares = shrink_levels(scored, levels)
-    shares = shares.select(*[F.col(k).alias(f"_{k}") for k in levels], F.col("share").alias("site_share"), "overall")
-    joined = scored.join(shares, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in levels])
+    shares = shares.select(*[F.col(k).alias(f"_{k}") for k in levels], "record")
+    joined = (scored.join(shares, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in levels])
+              .withColumn("site_share", F.expr(OTHERS_SHARE.format(record="record")))
+              .withColumn("overall", F.expr(OTHERS_SHARE.format(record="slice(record, 1, 1)"))))
 
     def log_odds(name: str):
         p = F.greatest(F.least(F.col(name), F.lit(1 - CERTAIN)), F.lit(CERTAIN))

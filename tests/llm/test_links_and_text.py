@@ -148,3 +148,10 @@ def test_chunks_cover_the_text_without_gaps(spark):
     rows = sorted(chunks.collect(), key=lambda r: r.chunk)
     assert [r.start for r in rows] == [0] + [r.end for r in rows[:-1]] and rows[-1].end == len(text.encode())
     assert sum(r.words for r in rows) == len(text.split())
+
+
+def test_links_of_a_hot_hub_and_of_a_chain(spark):
+    hub = [(7, n) for n in range(100, 4100)]
+    chain = [(n, n + 1) for n in range(5000, 5040)]
+    got = dict(map(tuple, connected_components(spark.createDataFrame(hub + chain, "p long, q long")).collect()))
+    assert got == {n: 7 for n in [7, *range(100, 4100)]} | {n: 5000 for n in range(5000, 5041)}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barlake.llm import fertility, licenses, packing, pseudonyms, site_quality, toxicity
-from barlake.llm.learning import fold
+from barlake.llm.learning import by_hash, fold
 from tests.llm.test_links_and_text import prose
 
 KEY = b"made up for this test"
@@ -272,3 +272,30 @@ def test_site_quality_on_held_out_labels(spark):
     assert judged.count() == 601
     held = judged.where(F.col("doc_id") < 7000).where(fold("doc_id") == 0).collect()
     assert sum(r.kept == (r.doc_id % 3 > 0) for r in held) / len(held) > 0.97
+
+
+def test_the_own_score_is_no_evidence_for_the_site(spark):
+    scores = {"a": [0.9], "b": [0.2, 0.8, 0.8], "c": [0.1, 0.2, 0.1, 0.3]}
+    rows = [(host, score) for host, group in scores.items() for score in group]
+    shares = site_quality.shrink_levels(spark.createDataFrame(rows, "host string, text_score double"), ["host"])
+    joined = spark.createDataFrame(rows, "host string, text_score double").join(shares, "host").withColumn(
+        "others", F.expr(site_quality.OTHERS_SHARE.format(record="record")))
+    everyone = [score for _, score in rows]
+    for r in joined.collect():
+        above = (sum(everyone) - r.text_score) / (len(everyone) - 1)
+        group, weight = scores[r.host], r.record[1].weight
+        assert abs(r.others - (sum(group) - r.text_score + weight * above) / (len(group) - 1 + weight)) < 1e-9
+
+
+def test_a_sample_by_hash_is_the_least_of_all_hashes(spark):
+    ids = spark.range(50_000).withColumnRenamed("id", "doc_id")
+    want = [r.doc_id for r in ids.orderBy(F.xxhash64("doc_id")).limit(500).collect()]
+    assert [r.doc_id for r in by_hash(ids, 500).collect()] == want
+    assert by_hash(ids, 60_000).count() == 50_000
+
+
+def test_places_of_notices_after_letters_that_grow_in_lower_case(spark):
+    text = "İİİ under the MIT License"
+    rows = spark.createDataFrame([(1, text), (2, text.replace("İ", "x"))], "doc_id long, text string")
+    one, other = licenses.scan_licenses(rows).orderBy("doc_id").collect()
+    assert one.detections == other.detections != []
