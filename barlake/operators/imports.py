@@ -58,7 +58,11 @@ def merge_daily_archives(lines: DataFrame) -> DataFrame:
     later archives (such as ``_fix`` corrections) win. Keeps ``archive_path``
     as lineage.
     """
-    rows = accepted_daily_rows(lines)
+    return last_daily_rows(accepted_daily_rows(lines))
+
+
+def last_daily_rows(rows: DataFrame) -> DataFrame:
+    """The last delivered of the accepted rows of every symbol and time."""
     return last_per_key(rows, ["symbol", "time"], ["archive_path", "entry_name", "line_no"])
 
 
@@ -68,7 +72,11 @@ def replace_daily_archives(lines: DataFrame) -> DataFrame:
     Only rows of the last archive (bytewise path order) touching a partition
     survive there, duplicates included; earlier archives' rows are dropped.
     """
-    rows = accepted_daily_rows(lines)
+    return rows_of_last_archives(accepted_daily_rows(lines))
+
+
+def rows_of_last_archives(rows: DataFrame) -> DataFrame:
+    """The accepted rows that the last archive of every month partition delivered."""
     keys = ["exchange", "year", "month"]
     winners = rows.groupBy(*keys).agg(F.max("archive_path").alias("archive_path"))
     return rows.join(winners, on=keys + ["archive_path"], how="left_semi")
@@ -88,7 +96,11 @@ def accepted_index_rows(lines: DataFrame) -> DataFrame:
 
 def merge_index_files(lines: DataFrame) -> DataFrame:
     """Index rows, last per (symbol, time) in file path then line order."""
-    rows = accepted_index_rows(lines)
+    return last_index_rows(accepted_index_rows(lines))
+
+
+def last_index_rows(rows: DataFrame) -> DataFrame:
+    """The last delivered of the accepted rows of every index and time, with their month."""
     last = last_per_key(rows, ["symbol", "time"], ["file_path", "line_no"])
     return last.withColumn("year", F.substring("time", 1, 4)).withColumn("month", F.substring("time", 6, 2))
 
@@ -191,11 +203,14 @@ def import_minute_rows(lines: DataFrame, manifest_lines: DataFrame, part_rows: i
         sources = unique_sources(archives.select("archive_path"))
     todo = pending.select("archive_path").join(sources, "archive_path")
     parsed = parse_minute_lines(lines.join(todo, "archive_path"), carry=["source"])
+    last = last_minute_rows(parsed)
+    return number_minute_parts(last, part_rows) if with_parts else last
+
+
+def last_minute_rows(parsed: DataFrame) -> DataFrame:
+    """The last of the parsed rows of every archive, symbol and time, without those of impossible dates."""
     parsed = parsed.filter(to_calendar_date("trade_date").isNotNull())
-    last = last_per_key(parsed, ["archive_path", "symbol", "time"], ["entry_name", "line_no"])
-    if not with_parts:
-        return last.select(*MINUTE_COLUMNS)
-    return number_minute_parts(last.select(*MINUTE_COLUMNS), part_rows)
+    return last_per_key(parsed, ["archive_path", "symbol", "time"], ["entry_name", "line_no"]).select(*MINUTE_COLUMNS)
 
 
 def number_minute_parts(rows: DataFrame, part_rows: int = MINUTE_PART_ROWS) -> DataFrame:

@@ -15,10 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions.text import to_calendar_date
 from barlake.operators import audits, checks, imports
+from barlake.operators.lines import parse_daily_lines, parse_index_lines, parse_minute_lines
 from barlake.plans import lake
 from barlake.plans.curated import append_ingestion_log
-from barlake.plans.reports import ingest_summary
+from barlake.plans.reports import file_counts, minute_counts
 from barlake.session import path_exists
 from barlake.sources.files import csv_lines, list_files, manifest_lines, zip_lines
 
@@ -29,41 +31,45 @@ MINUTE_SCHEMA = lake.schema_of(lake.MINUTE_FIELDS, lake.MINUTE_KEYS)
 MAX_BAD_PERCENT = 1
 
 
-def _empty_lines(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def _now() -> str:
     return dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(sep=" ", timespec="seconds")
 
 
-def import_daily_lines(spark: SparkSession, lines: DataFrame, root: str, mode: str = "merge") -> DataFrame:
+def _parse_once(spark: SparkSession, parsed: DataFrame, rejected: F.Column, root: str, table: str) -> tuple[DataFrame, str]:
+    """Parsed records with the flag ``rejected``, written once for all later steps, and the folder of this run."""
+    run = lake.run_folder(f"{root.rstrip('/')}/staging/{table}")
+    parsed.withColumn("rejected", rejected).write.parquet(f"{run}/parsed")
+    return spark.read.parquet(f"{run}/parsed"), run
+
+
+def import_daily_lines(spark: SparkSession, lines: DataFrame, root: str, mode: str = "merge",
+                       archives: DataFrame | None = None) -> DataFrame:
     """Import daily archive lines into ``curated/daily_bars``; returns the per-file summary.
 
     ``merge`` (default): all archives merged, the last delivered row per
     (symbol, time) wins, and stored rows of touched partitions rank before
     new rows. ``replace``: each touched month is replaced by the rows of the
-    last archive touching it, as delivered.
+    last archive touching it, as delivered. ``archives`` lists the input files
+    (archive_path), so that the summary has those without any line and ``lines`` are read only once.
     """
+    if mode not in ("merge", "replace"):
+        raise ValueError(f"unknown mode {mode!r}")
     path = lake.table_path(root, "daily_bars")
     cols = [f.name for f in DAILY_SCHEMA.fields]
+    parsed = parse_daily_lines(imports.daily_archive_lines(lines))
+    parsed, run = _parse_once(spark, parsed, imports.daily_reject_reason(parsed).isNotNull(), root, "daily_bars")
+    accepted = parsed.where("not rejected").drop("rejected")
     if mode == "merge":
-        new = imports.merge_daily_archives(lines).select(*cols)
-        written = lake.merge_into_partitions(spark, new, path, DAILY_SCHEMA, ["symbol", "time"],
-                                             lake.MONTH_KEYS, staging=f"{root.rstrip('/')}/staging/daily_bars")
-    elif mode == "replace":
-        rows = imports.replace_daily_archives(lines).select(*cols)
-        lake.write_partitioned(rows, path, lake.MONTH_KEYS, mode="dynamic")
-        written = rows
+        new = imports.last_daily_rows(accepted)
+        written = lake.merge_into_partitions(spark, new.select(*cols), path, DAILY_SCHEMA, ["symbol", "time"],
+                                             lake.MONTH_KEYS, staging=run)
     else:
-        raise ValueError(f"unknown mode {mode!r}")
+        new = imports.rows_of_last_archives(accepted)
+        written = new.select(*cols)
+        lake.write_partitioned(written, path, lake.MONTH_KEYS, mode="dynamic")
     append_ingestion_log(written, root, "daily_bars", "zip", lake.MONTH_KEYS, _now())
-    empty_idx = _empty_lines(spark, "file_path string, file_bytes bigint, modified_at timestamp_ntz, "
-                                    "line_no int, line string")
-    empty_min = _empty_lines(spark, "archive_path string, archive_bytes bigint, modified_at timestamp_ntz, "
-                                    "entry_name string, line_no int, line string")
-    return ingest_summary(lines, empty_idx, empty_min, _empty_lines(spark, "line string")) \
-        .filter(F.col("dataset") == "daily")
+    files = imports.daily_archive_lines(lines if archives is None else archives)
+    return file_counts(files, "archive_path", parsed, F.col("rejected"), new, lake.MONTH_KEYS, "daily")
 
 
 def publish_checked_lines(spark: SparkSession, lines: DataFrame, root: str, ingested_at: str,
@@ -90,17 +96,20 @@ def publish_checked_lines(spark: SparkSession, lines: DataFrame, root: str, inge
     return log
 
 
-def import_index_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Import index CSV lines into ``curated/index_daily_bars``; returns the summary."""
+def import_index_lines(spark: SparkSession, lines: DataFrame, root: str, files: DataFrame | None = None) -> DataFrame:
+    """Import index CSV lines into ``curated/index_daily_bars``; returns the summary.
+
+    ``files`` lists the input files (file_path), as ``archives`` does for :func:`import_daily_lines`.
+    """
     path = lake.table_path(root, "index_daily_bars")
-    new = imports.merge_index_files(lines).select(*[f.name for f in INDEX_SCHEMA.fields])
-    written = lake.merge_into_partitions(spark, new, path, INDEX_SCHEMA, ["symbol", "time"], lake.MONTH_KEYS,
-                                         staging=f"{root.rstrip('/')}/staging/index_daily_bars")
+    parsed, run = _parse_once(spark, parse_index_lines(imports.index_file_lines(lines)), to_calendar_date("time").isNull(),
+                              root, "index_daily_bars")
+    new = imports.last_index_rows(parsed.where("not rejected").drop("rejected"))
+    written = lake.merge_into_partitions(spark, new.select(*INDEX_SCHEMA.names), path, INDEX_SCHEMA, ["symbol", "time"],
+                                         lake.MONTH_KEYS, staging=run)
     append_ingestion_log(written, root, "index_daily_bars", "csv", lake.MONTH_KEYS, _now())
-    empty_daily = _empty_lines(spark, "archive_path string, archive_bytes bigint, modified_at timestamp_ntz, "
-                                      "entry_name string, line_no int, line string")
-    return ingest_summary(empty_daily, lines, empty_daily, _empty_lines(spark, "line string")) \
-        .filter(F.col("dataset") == "index")
+    return file_counts(imports.index_file_lines(lines if files is None else files), "file_path", parsed, F.col("rejected"),
+                       new, lake.MONTH_KEYS, "index")
 
 
 def manifest_path(root: str) -> str:
@@ -145,29 +154,26 @@ def import_minute_lines(spark: SparkSession, lines: DataFrame, root: str, part_r
     appended to the manifest. An archive keeps the lineage id of its first
     import, and no other archive ever gets it. ``archives`` lists the input
     files (archive_path, archive_bytes, modified_at), so that those without any
-    line are recorded too. Returns the per-archive summary.
+    line are recorded too. Returns the summary of all archives, recorded ones marked as skipped.
     """
     root = root.rstrip("/")
     manifest = manifest_lines(spark, manifest_path(root))
-    # Pin the pending set and the summary as written tables before the data
-    # write: once the manifest is appended, re-evaluating them would differ.
+    archives = imports.minute_archives(lines if archives is None else archives)
+    # Pin the pending set as a written table before the data write: once the
+    # manifest is appended, re-evaluating it would differ.
     run = lake.run_folder(f"{root}/staging/minute_import")
-    staged_pending = f"{run}/pending"
-    imports.pending_archives(lines if archives is None else archives, manifest).write.mode("overwrite").parquet(staged_pending)
-    pending = spark.read.parquet(staged_pending)
+    staged_pending = f"{run}/archives"
+    recorded = imports.manifest_entries(manifest).select("fingerprint", F.lit(True).alias("skipped"))
+    archives.join(recorded, "fingerprint", "left").write.parquet(staged_pending)
+    archives = spark.read.parquet(staged_pending)
+    pending = archives.where("skipped is null")
     imports.assign_sources(pending.select("archive_path"), assigned_sources(spark, root)).write.parquet(f"{run}/sources")
     spark.read.parquet(f"{run}/sources").coalesce(1).write.mode("append").parquet(f"{root}/meta/minute_sources")
     sources = assigned_sources(spark, root)
-    empty = _empty_lines(spark, "archive_path string, archive_bytes bigint, modified_at timestamp_ntz, "
-                                "entry_name string, line_no int, line string")
-    empty_idx = _empty_lines(spark, "file_path string, file_bytes bigint, modified_at timestamp_ntz, "
-                                    "line_no int, line string")
-    staged_summary = f"{run}/summary"
-    ingest_summary(empty, empty_idx, lines, manifest).filter(F.col("dataset") == "minute") \
-        .write.mode("overwrite").parquet(staged_summary)
-    deduped = imports.import_minute_rows(lines.join(pending.select("archive_path"), "archive_path", "left_semi"),
-                                         _empty_lines(spark, "line string"), part_rows, with_parts=False, sources=sources)
-    deduped.write.parquet(f"{run}/rows")
+    todo = pending.select("archive_path").join(sources, "archive_path")
+    parse_minute_lines(lines.join(todo, "archive_path"), carry=["source"]).write.parquet(f"{run}/parsed")
+    parsed = spark.read.parquet(f"{run}/parsed")
+    imports.last_minute_rows(parsed).write.parquet(f"{run}/rows")
     rows = imports.number_minute_parts(spark.read.parquet(f"{run}/rows"), part_rows)
     path = write_minute_parts(rows, root, part_rows)
     # Log the partitions this run wrote: the sources of the imported archives,
@@ -177,17 +183,19 @@ def import_minute_lines(spark: SparkSession, lines: DataFrame, root: str, part_r
         written = lake.read_partitioned(spark, path, MINUTE_SCHEMA).join(imported, "source", "left_semi")
         append_ingestion_log(written, root, "minute_bars_1m", "zip", ["trade_date", "exchange"], _now())
     record_archives(pending, root)
-    return spark.read.parquet(staged_summary)
+    return minute_counts(archives.withColumn("_pending", F.when(F.col("skipped").isNull(), True)), parsed)
 
 
 def import_daily_folder(spark: SparkSession, input_dir: str, root: str, mode: str = "merge") -> DataFrame:
     """Daily ZIP archives directly in ``input_dir`` (subfolders are not read)."""
-    return import_daily_lines(spark, zip_lines(spark, list_files(spark, input_dir, "zip")), root, mode)
+    files = list_files(spark, input_dir, "zip")
+    return import_daily_lines(spark, zip_lines(spark, files), root, mode, files.select(F.col("rel_path").alias("archive_path")))
 
 
 def import_index_folder(spark: SparkSession, input_dir: str, root: str) -> DataFrame:
     """Index CSV files directly in ``input_dir``."""
-    return import_index_lines(spark, csv_lines(spark, list_files(spark, input_dir, "csv")), root)
+    files = list_files(spark, input_dir, "csv")
+    return import_index_lines(spark, csv_lines(spark, files), root, files.select(F.col("rel_path").alias("file_path")))
 
 
 def import_minute_folder(spark: SparkSession, input_dir: str, root: str,
@@ -200,4 +208,4 @@ def import_minute_folder(spark: SparkSession, input_dir: str, root: str,
     todo = meta.join(imports.pending_archives(meta, manifest).select("archive_path"), "archive_path", "left_semi")
     listing = todo.select("path", F.col("archive_path").alias("rel_path"), F.col("archive_bytes").alias("size"),
                           "modified_at")
-    return import_minute_lines(spark, zip_lines(spark, listing), root, part_rows, archives=todo)
+    return import_minute_lines(spark, zip_lines(spark, listing), root, part_rows, archives=meta)

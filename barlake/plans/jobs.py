@@ -34,7 +34,6 @@ SYMBOL_MINUTES = ("000011.SZ", "2024-06-01", "2024-06-30")
 REPLAY_DATES = ("2024-01-01", "2024-12-31")
 # Tasks per curated minute partition: copies of one day from many archives
 # are written in parallel instead of by one task.
-MINUTE_WRITE_SPREAD = 4
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -435,7 +434,7 @@ def _curated_minute_lake(spark, folder) -> str:
     root = lake_root(spark, folder)
     rows = curate_minute_bars(spark, folder)
     lake.write_partitioned(rows, lake.table_path(root, "minute_bars_1m"), ["trade_date", "exchange"],
-                           mode="dynamic", spread=MINUTE_WRITE_SPREAD)
+                           mode="dynamic", by_symbol=True)
     return root
 
 

@@ -17,6 +17,7 @@ the string ``'03'`` and mixed layouts read under one superset schema.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.operators.dedup import last_per_key
-from barlake.session import path_exists
+from barlake.session import exclusive, path_exists
 
 PARQUET_OPTIONS = {"compression": "snappy", "parquet.block.row.count.limit": "131072"}
 
@@ -57,22 +58,23 @@ DAILY_SUPERSET = schema_of(
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "dynamic",
                       sort_cols: tuple[str, ...] = ("symbol", "time"), max_records: int | None = None,
-                      cluster_cols: list[str] | None = None, fmt: str = "parquet", spread: int = 1) -> None:
+                      cluster_cols: list[str] | None = None, fmt: str = "parquet", by_symbol: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_cols``.
 
     ``mode``: ``dynamic`` replaces only the partitions present in ``df``,
     ``overwrite`` replaces the whole table, ``append`` adds files. Rows are
     clustered by ``cluster_cols`` (default: the partition columns) so each
     partition is written by one task, then sorted by partition and
-    ``sort_cols``. ``spread`` > 1 splits every partition over up to that
-    many tasks by a hash of ``symbol``, so a partition holding many delivered
-    copies is never written by a single task.
+    ``sort_cols``. ``by_symbol`` cuts the rows into tasks by ranges of
+    partition and symbol instead: a large partition is written by as many tasks
+    as its size calls for, and each symbol of it stands in one file, whose
+    statistics let readers of single symbols skip the others.
     """
     cluster = cluster_cols if cluster_cols is not None else partition_cols
-    keys = [F.col(c) for c in cluster]
-    if spread > 1:
-        keys.append(F.pmod(F.hash("symbol"), F.lit(spread)))
-    data = df.repartition(*keys) if keys else df
+    if by_symbol:
+        data = df.repartitionByRange(*cluster, "symbol")
+    else:
+        data = df.repartition(*cluster) if cluster else df
     data = data.sortWithinPartitions(*partition_cols, *sort_cols)
     w = data.write.format(fmt).partitionBy(*partition_cols)
     if fmt == "parquet":
@@ -156,6 +158,20 @@ def read_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def lock_path(path: str) -> str:
+    """Lock file of the table at ``path``, beside its folder."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_{name}.lock"
+
+
+def file_state(stored: DataFrame | None) -> tuple | None:
+    """Number and hash of the files that hold ``stored``; every write gives its files new names."""
+    if stored is None:
+        return None
+    files = stored.select("_metadata.file_path").distinct()
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64("file_path").cast("decimal(38,0)"))).first())
+
+
 def merge_into_partitions(spark: SparkSession, updates: DataFrame, path: str, schema: T.StructType,
                           keys: list[str], partition_cols: list[str], staging: str,
                           order: list[str] | None = None) -> DataFrame:
@@ -170,6 +186,10 @@ def merge_into_partitions(spark: SparkSession, updates: DataFrame, path: str, sc
     untouched partitions keep their files. ``order`` ranks rows within
     ``updates`` (default: as given, which requires unique keys). Returns the
     merged rows as written.
+
+    Merges of several runs into one table are safe: the swap holds the table's lock, and
+    when the files of a touched partition are no longer those that were merged, the
+    merge starts again from the new ones.
     """
     data_cols = [f.name for f in schema.fields]
     order = order or []
@@ -179,16 +199,30 @@ def merge_into_partitions(spark: SparkSession, updates: DataFrame, path: str, sc
     upd = spark.read.parquet(f"{run}/updates").withColumn("_prio", F.lit(1))
     order_cols = ["_prio"] + [f"_o_{c}" for c in order]
     touched = [tuple(r) for r in upd.select(*partition_cols).distinct().collect()]
-    both = upd
-    if touched and path_exists(spark, path):
-        key = F.concat_ws("\u0001", *[F.col(c) for c in partition_cols])
-        wanted = ["\u0001".join("" if v is None else str(v) for v in t) for t in touched]
-        stored = read_partitioned(spark, path, schema).filter(key.isin(wanted)).select(
-            *data_cols, *[F.lit(None).cast(upd.schema[f"_o_{c}"].dataType).alias(f"_o_{c}") for c in order],
-            F.lit(0).alias("_prio"))
-        both = stored.unionByName(upd)
-    merged = last_per_key(both, keys, order_cols).drop(*order_cols)
-    write_partitioned(merged, f"{run}/merged", partition_cols, mode="overwrite")
-    staged = read_partitioned(spark, f"{run}/merged", schema)
-    write_partitioned(staged, path, partition_cols, mode="dynamic")
-    return staged
+    key = F.concat_ws("\u0001", *[F.col(c) for c in partition_cols])
+    wanted = ["\u0001".join("" if v is None else str(v) for v in t) for t in touched]
+
+    def stored_rows() -> DataFrame | None:
+        return read_partitioned(spark, path, schema).filter(key.isin(wanted)) if touched and path_exists(spark, path) else None
+
+    for attempt in itertools.count():
+        stored = stored_rows()
+        state = file_state(stored)
+        both = upd
+        if stored is not None:
+            both = stored.select(
+                *data_cols, *[F.lit(None).cast(upd.schema[f"_o_{c}"].dataType).alias(f"_o_{c}") for c in order],
+                F.lit(0).alias("_prio")).unionByName(upd)
+        merged = last_per_key(both, keys, order_cols).drop(*order_cols)
+        target = f"{run}/merged-{attempt}"
+        try:
+            write_partitioned(merged, target, partition_cols, mode="overwrite")
+        except Exception:
+            if file_state(stored_rows()) == state:
+                raise
+            continue  # files were replaced while they were read
+        staged = read_partitioned(spark, target, schema)
+        with exclusive(spark, lock_path(path)):
+            if file_state(stored_rows()) == state:
+                write_partitioned(staged, path, partition_cols, mode="dynamic")
+                return staged

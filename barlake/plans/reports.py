@@ -10,16 +10,15 @@ from barlake.operators import imports
 from barlake.operators.lines import parse_daily_lines, parse_index_lines, parse_minute_lines
 
 
-def _counts(files: DataFrame, path_col: str, parsed: DataFrame, rejected: F.Column,
-            written: DataFrame, partition_cols: list[str], dataset: str,
-            skipped: F.Column | None = None) -> DataFrame:
+def file_counts(files: DataFrame, path_col: str, parsed: DataFrame, rejected: F.Column,
+                written: DataFrame, partition_cols: list[str], dataset: str) -> DataFrame:
+    """Per file: records parsed, rejected and written, and partitions touched."""
     p = parsed.groupBy(F.col(path_col).alias("path")).agg(
         F.count(F.lit(1)).alias("parsed"), F.count(F.when(rejected, 1)).alias("rejected"))
     w = written.groupBy(F.col(path_col).alias("path")).agg(
         F.count(F.lit(1)).alias("written"),
         F.count_distinct(F.concat_ws("\u0001", *[F.col(c) for c in partition_cols])).alias("partitions"))
-    f = files.select(F.col(path_col).alias("path"), (skipped if skipped is not None else F.lit(False))
-                     .alias("skipped")).distinct()
+    f = files.select(F.col(path_col).alias("path"), F.lit(False).alias("skipped")).distinct()
     out = f.join(p, "path", "left").join(w, "path", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(F.lit(dataset).alias("dataset"), "path", "skipped",
@@ -32,12 +31,12 @@ def ingest_summary(daily_lines: DataFrame, index_lines: DataFrame, minute_lines:
     """Per file of each import: records parsed, rejected and written, partitions touched."""
     dl = imports.daily_archive_lines(daily_lines)
     dparsed = parse_daily_lines(dl)
-    daily = _counts(dl, "archive_path", dparsed, imports.daily_reject_reason(dparsed).isNotNull(),
+    daily = file_counts(dl, "archive_path", dparsed, imports.daily_reject_reason(dparsed).isNotNull(),
                     imports.merge_daily_archives(daily_lines), imports.MONTH_KEYS, "daily")
 
     il = imports.index_file_lines(index_lines)
     iparsed = parse_index_lines(il)
-    index = _counts(il, "file_path", iparsed, to_calendar_date("time").isNull(),
+    index = file_counts(il, "file_path", iparsed, to_calendar_date("time").isNull(),
                     imports.merge_index_files(index_lines), imports.MONTH_KEYS, "index")
 
     archives = imports.minute_archives(minute_lines)
@@ -45,11 +44,11 @@ def ingest_summary(daily_lines: DataFrame, index_lines: DataFrame, minute_lines:
         "archive_path", F.lit(True).alias("_pending"))
     files = archives.join(pending, "archive_path", "left")
     mparsed = parse_minute_lines(imports.pending_minute_lines(minute_lines, manifest_lines))
-    minute = _minute_counts(files, mparsed)
+    minute = minute_counts(files, mparsed)
     return daily.unionByName(index).unionByName(minute)
 
 
-def _minute_counts(files: DataFrame, parsed: DataFrame) -> DataFrame:
+def minute_counts(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """Minute counts from one parse: deduplication is per (archive, symbol, time)
     and the rejection depends only on the key's time, so a key either writes
     one row or is rejected whole; two aggregations give every count."""

@@ -94,7 +94,7 @@ def curate_index_bars(spark: SparkSession, folder: str) -> DataFrame:
 def curate_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The typed one-minute table."""
     return store(spark, folder, "minute_bars_1m", jobs.curate_minute_bars(spark, folder), DAY_KEYS,
-                 spread=jobs.MINUTE_WRITE_SPREAD)
+                 by_symbol=True)
 
 
 def _resampled(spark: SparkSession, folder: str, minutes: int) -> DataFrame:

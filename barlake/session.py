@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 WORK_ROOT_CONF = "barlake.work.root"
+LOCK_WAIT_S = 1800
 
 
 def work_root(spark: SparkSession) -> str:
@@ -45,6 +50,35 @@ def is_folder(spark: SparkSession, path: str) -> bool:
         spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
 
 
+@contextmanager
+def exclusive(spark: SparkSession, path: str, wait_s: float = LOCK_WAIT_S) -> Iterator[None]:
+    """Hold the lock file ``path``, waiting up to ``wait_s`` seconds for another holder.
+
+    A run that is killed while it holds the lock leaves the file behind. It is
+    never removed by others: the table may need a look before it is written again.
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def taken() -> bool:
+        try:
+            return store.createNewFile(target)
+        except Py4JJavaError:
+            if store.exists(target):  # another writer was faster
+                return False
+            raise
+
+    deadline = time.monotonic() + wait_s
+    while not taken():
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"another writer holds {path}; delete the file if no such run exists")
+        time.sleep(0.5)
+    try:
+        yield
+    finally:
+        store.delete(target, False)
+
+
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the work root for one job's output."""
     return "/".join([work_root(spark), *parts])
