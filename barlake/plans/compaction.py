@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,8 @@ from barlake.plans import lake
 # Target file sizes: 128-512 MB for daily, 256 MB-1 GB for minute partitions.
 DAILY_TARGET_BYTES = 256 * 1024 * 1024
 MINUTE_TARGET_BYTES = 512 * 1024 * 1024
+# Bytes of small partitions that one task rewrites.
+TASK_BYTES = 16 * 1024 * 1024
 # Files that each partition is cut into to have something to compact.
 FRAGMENTS = 4
 
@@ -19,11 +23,11 @@ MINUTE_SCHEMA = lake.schema_of(lake.MINUTE_FIELDS + ["source"], lake.MINUTE_KEYS
 
 
 def fragmented_partitions(table: DataFrame, partition_cols: list[str], target_bytes: int) -> DataFrame:
-    """Partitions with more files than their size calls for, and the number of ``files`` they should have."""
+    """Partitions with more files than their size calls for, their ``bytes`` and the number of ``files`` they should have."""
     files = (table.select(*partition_cols, "_metadata.file_path", "_metadata.file_size")
              .groupBy(*partition_cols, "file_path").agg(F.max("file_size").alias("bytes")))
-    return (files.groupBy(*partition_cols).agg(F.count("*").alias("held"), F.ceil(F.sum("bytes") / target_bytes).alias("files"))
-            .where("held > files").select(*partition_cols, "files"))
+    return (files.groupBy(*partition_cols).agg(F.count("*").alias("held"), F.sum("bytes").alias("bytes"))
+            .withColumn("files", F.ceil(F.col("bytes") / target_bytes)).where("held > files").select(*partition_cols, "bytes", "files"))
 
 
 def compact_table(spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str],
@@ -41,16 +45,22 @@ def compact_table(spark: SparkSession, path: str, schema: T.StructType, partitio
     table = lake.read_partitioned(spark, path, schema)
     fragmented_partitions(table, partition_cols, target_bytes).write.parquet(f"{staging}/plan")
     plan = spark.read.parquet(f"{staging}/plan")
-    tasks = plan.agg(F.sum("files")).first()[0]
-    if not tasks:
-        return
+    small, large = plan.where("files = 1"), plan.where("files > 1")
+    held, cuts = small.agg(F.sum("bytes")).first()[0], large.agg(F.sum("files")).first()[0]
 
     def rewrite(rows: DataFrame, target: str) -> None:
-        # Rows of a small partition have equal range keys, so they stay together.
-        dealt = (rows.join(plan, partition_cols).withColumn("_range", F.when(F.col("files") > 1, F.col(sort_cols[0])))
-                 .repartitionByRange(int(tasks), *partition_cols, "_range").select(*schema.names))
-        lake.write_partitioned(dealt, target, partition_cols, sort_cols=sort_cols, cluster_cols=[])
+        # Small partitions are many. They are dealt by hash, as ranges would send samples of each to the driver.
+        if held:
+            tasks = max(spark.sparkContext.defaultParallelism, math.ceil(held / TASK_BYTES))
+            write(rows.join(F.broadcast(small), partition_cols).repartition(tasks, *partition_cols), target)
+        if cuts:
+            write(rows.join(F.broadcast(large), partition_cols).repartitionByRange(int(cuts), *partition_cols, sort_cols[0]), target)
 
+    def write(rows: DataFrame, target: str) -> None:
+        lake.write_partitioned(rows.select(*schema.names), target, partition_cols, sort_cols=sort_cols, cluster_cols=[])
+
+    if not (held or cuts):
+        return
     rewrite(table, f"{staging}/rows")
     rewrite(lake.read_partitioned(spark, f"{staging}/rows", schema), path)
 

@@ -166,3 +166,22 @@ def test_compaction_keeps_rows(spark, scratch):
     mpath = lake.table_path(scratch + "/c", "minute_bars_1m")
     for dp, _, fs in os.walk(mpath):
         assert len([f for f in fs if f.endswith(".parquet")]) <= 1
+
+
+def test_small_partitions_are_compacted_without_sampling(spark, scratch, monkeypatch):
+    """Ranges over many small partitions would send samples of each to the driver."""
+    schema = lake.schema_of(["symbol", "time", "close"], ["exchange"])
+    bars = spark.range(4000).selectExpr("cast(id % 50 as string) as symbol", "cast(id as string) as time", "rand(3) as close",
+                                        "concat('X', id % 20) as exchange")
+    path = f"{scratch}/bars"
+    bars.repartition(3).write.partitionBy("exchange").parquet(path)
+    held = {tuple(r) for r in lake.read_partitioned(spark, path, schema).collect()}
+
+    def sampled(*_):
+        raise AssertionError("rows were sampled")
+
+    monkeypatch.setattr(type(bars), "repartitionByRange", sampled)
+    compact_table(spark, path, schema, ["exchange"], 10**6, f"{scratch}/staging")
+    after = lake.read_partitioned(spark, path, schema)
+    assert {tuple(r) for r in after.collect()} == held
+    assert after.select("_metadata.file_path").distinct().count() == 20
