@@ -16,6 +16,7 @@ repeats rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -58,10 +59,20 @@ OUTPUT_COLUMNS = ["symbol", "exchange", "time", "trade_date", "open", "high", "l
                   "amount", "request_no"]
 
 
+# Responses that one task parses; each holds thousands of bars.
+TASK_RESPONSES = 8
+
+
+def dealt_responses(responses: DataFrame) -> DataFrame:
+    """The responses of a micro-batch spread over tasks; a landed file alone would be parsed by one."""
+    tasks = max(responses.sparkSession.sparkContext.defaultParallelism, math.ceil(responses.count() / TASK_RESPONSES))
+    return responses.repartition(tasks, "request_no")
+
+
 def stage_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Stage the bars of one micro-batch, then note the partitions they belong to."""
     spark, responses = batch.sparkSession, batch.filter(F.col("period") == "1m")
-    bars = payloads.normalize_bars(payloads.locate_bar_objects(responses))
+    bars = payloads.normalize_bars(payloads.locate_bar_objects(dealt_responses(responses)))
     rows = apibars.minute_bars_from_payloads(bars).withColumns({
         "trade_date": F.to_date(compact_or_dashed_timestamp("time")), "batch": F.lit(batch_id).cast("long")})
     (rows.select(*STAGED_SCHEMA.names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -128,7 +139,8 @@ def flush_intraday(spark: SparkSession, source: str, root: str, files_per_batch:
     run(payload_stream(spark, source, files_per_batch), "intraday", lambda batch, number: stage_batch(batch, number, root))
     if not path_exists(spark, f"{root}/arrivals"):
         return read_flushed(spark, root)
-    arrivals = spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(f"{root}/arrivals")
+    # All notes at once: they are few rows, and each partition is then written once.
+    arrivals = spark.readStream.schema(ARRIVAL_SCHEMA).parquet(f"{root}/arrivals")
     due = (arrivals.withWatermark("fetched_at", DISORDER).withColumn("closes_ms", F.unix_millis("closes_at"))
            .groupBy(*PARTITION)
            .applyInPandasWithState(_due, "trade_date date, exchange string", "closed boolean", "append", "EventTimeTimeout"))

@@ -3,9 +3,11 @@ import os
 import shutil
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from barlake.plans.raw import raw_rows
 from barlake.sources.tables import read_table
-from barlake.streaming.intraday import flush_intraday
+from barlake.streaming.intraday import dealt_responses, flush_intraday
 from barlake.streaming.landing import land_stream, read_raw
 from barlake.operators import apibars, payloads
 from conftest import data_dir
@@ -76,3 +78,21 @@ def test_a_trade_date_is_written_once_after_its_close(spark, scratch):
     assert len(deliver(6, "2024-06-04", "10:05", both, last=True)[0]) == 10
     rows, writes = deliver(7, "2024-06-04", "10:10", both, last=True)
     assert len(rows) == 12 and len(writes) == 7
+
+
+def test_waiting_responses_write_each_trade_date_once(spark, scratch):
+    """Responses made up for the test, all landed before the run: a day, the next day, then a late one of the first."""
+    schema = read_table(spark, data_dir("sf0.01"), "bar_payloads").schema
+    src, root = scratch + "/incoming", scratch + "/intraday"
+    for number, (day, clock, fetched) in enumerate([("2024-06-03", "10:00", 3), ("2024-06-04", "10:00", 4), ("2024-06-03", "11:00", 5)], 1):
+        bars, compact = {"600001.SH": [{"time": f"{day} {clock}:00", "close": 1.0}]}, day.replace("-", "")
+        _land_file(spark, [(number, ["600001.SH"], compact, compact, "1m", "none", datetime(2024, 6, fetched, 16), json.dumps(bars))],
+                   schema, src, f"f{number}", scratch)
+    assert flush_intraday(spark, src, root).count() == 3
+    assert sorted(str(w.trade_date) for w in spark.read.parquet(f"{root}/writes").collect()) == ["2024-06-03", "2024-06-04"]
+
+
+def test_responses_of_one_file_are_parsed_by_many_tasks(spark):
+    responses = spark.range(40).withColumnRenamed("id", "request_no").coalesce(1)
+    tasks = [r["count"] for r in dealt_responses(responses).groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(tasks) == 40 and max(tasks) < 24
