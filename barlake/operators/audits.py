@@ -42,15 +42,19 @@ def compare_api_and_archive_daily(api: DataFrame, archive: DataFrame, tolerance:
                     "api_volume", "zip_volume", F.coalesce(agrees, F.lit(False)).alias("agrees"))
 
 
-def duplicate_delivery_audit(curated_minutes: DataFrame) -> DataFrame:
+def duplicate_delivery_audit(curated_minutes: DataFrame, tasks: int | None = None) -> DataFrame:
     """Minute bars delivered by two or more archives, and whether they differ.
 
     An archive has one row per symbol and minute, so rows count archives.
-    Deliveries differ where a value's extremes do or only some have the value;
-    unlike distinct counts, this is combined before the shuffle.
+    Deliveries differ where a value's extremes do or only some have the value,
+    which needs less memory than distinct counts. With ``tasks`` the bars are dealt over that
+    many tasks first, so that the groups of one task do not grow with the table.
     """
     values = ["open", "high", "low", "close", "volume", "amount"]
-    g = curated_minutes.groupBy("symbol", "time").agg(
+    bars = curated_minutes.select("symbol", "time", *values)
+    if tasks:
+        bars = bars.repartition(tasks, "symbol", "time")
+    g = bars.groupBy("symbol", "time").agg(
         F.count(F.lit(1)).alias("archives"),
         *[f(c).alias(f"{f.__name__}_{c}") for c in values for f in (F.min, F.max, F.count)])
     differing = F.lit(False)

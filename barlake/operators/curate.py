@@ -94,15 +94,17 @@ def curate_minute(rows: DataFrame, ingested_at) -> DataFrame:
         _ts(ingested_at).alias("ingested_at"))
 
 
-def cross_source_minute_dedup(curated: DataFrame, archives: DataFrame) -> DataFrame:
+def cross_source_minute_dedup(curated: DataFrame, archives: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per (symbol, minute): the latest-modified archive's delivery wins.
 
     ``archives`` maps ``archive_path`` to ``modified_at`` (one row per
-    archive). Ties go to the greatest path. Idempotent.
+    archive) and goes to the bars, so that no task gets all bars of a large
+    archive. Ties go to the greatest path. Idempotent. ``tasks`` is the number of tasks that
+    deduplicate (see :func:`barlake.operators.dedup.last_per_key`).
     """
-    rows = curated.join(archives.select("archive_path", "modified_at"), "archive_path", "left")
+    rows = curated.join(F.broadcast(archives.select("archive_path", "modified_at")), "archive_path", "left")
     cols = ["symbol", "exchange", "time", "trade_date", "archive_path", *OHLC, "volume", "amount"]
-    last = last_per_key(rows.select(*cols, "modified_at"), ["symbol", "time"], ["modified_at", "archive_path"])
+    last = last_per_key(rows.select(*cols, "modified_at"), ["symbol", "time"], ["modified_at", "archive_path"], tasks)
     return last.select(*cols)
 
 

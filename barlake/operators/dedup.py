@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def last_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+# Rows that one task sorts or groups; about 100 MB of minute bars.
+TASK_ROWS = 250_000
+
+
+def tasks_for(table: DataFrame) -> int:
+    """Number of tasks that keeps each near ``TASK_ROWS`` rows of a stored table, whose files know their row counts."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / TASK_ROWS))
+
+
+def last_per_key(df: DataFrame, keys: list[str], order: list[str], tasks: int | None = None) -> DataFrame:
     """Keep the whole last row per key in input order, nulls included.
 
     Written as ``max_by`` aggregation rather than a window: Spark aggregates
     partially before the shuffle, so repeated copies of a hot key collapse
     on the map side instead of landing in one task. ``order`` must identify
     rows uniquely within a key (it is the input position).
+
+    With ``tasks`` the rows are dealt by key over that many tasks first, so that
+    the memory of a task stays the same however large the input is. That
+    is for tables with few rows per key.
     """
+    if tasks:
+        df = df.repartition(tasks, *keys)
     values = [c for c in df.columns if c not in keys]
     agg = df.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in order])).alias("_last"))

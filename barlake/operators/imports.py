@@ -8,7 +8,7 @@ them so every report agrees with what was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.text import file_fingerprint, source_id, to_calendar_date, utrim
@@ -127,9 +127,17 @@ def manifest_entries(manifest_lines: DataFrame) -> DataFrame:
 
 def pending_archives(lines: DataFrame, manifest_lines: DataFrame) -> DataFrame:
     """Archives whose exact fingerprint the manifest lacks (never content-read)."""
-    return minute_archives(lines).join(manifest_entries(manifest_lines).select("fingerprint"),
-                                       on="fingerprint", how="left_anti") \
-        .select("archive_path", "archive_bytes", "mtime_secs", "fingerprint")
+    return unrecorded(minute_archives(lines), manifest_lines).select("archive_path", "archive_bytes", "mtime_secs", "fingerprint")
+
+
+def unrecorded(archives: DataFrame, manifest_lines: DataFrame) -> DataFrame:
+    """The listed archives without those that the manifest records.
+
+    An outer join compares one fingerprint per archive; Spark would move an
+    anti join in front of the listing and compute the fingerprint of every line.
+    """
+    recorded = manifest_entries(manifest_lines).select("fingerprint", F.lit(True).alias("_recorded"))
+    return archives.join(recorded, "fingerprint", "left").where("_recorded is null").drop("_recorded")
 
 
 def changed_archives(lines: DataFrame, manifest_lines: DataFrame) -> DataFrame:
@@ -142,11 +150,13 @@ def changed_archives(lines: DataFrame, manifest_lines: DataFrame) -> DataFrame:
 
 
 def archive_source_ids(lines: DataFrame) -> DataFrame:
-    """Lineage id per archive path, flagging ids shared by several archives."""
-    paths = lines.select("archive_path").distinct().withColumn("source_id", source_id("archive_path"))
-    counts = paths.groupBy("source_id").agg(F.count(F.lit(1)).alias("_n"))
-    return paths.join(counts, "source_id").select(
-        "archive_path", "source_id", (F.col("_n") > 1).alias("collides"))
+    """Lineage id per archive path, flagging ids shared by several archives.
+
+    The ids are counted over a window: a join on them would make Spark derive the id of every line.
+    """
+    paths = lines.select("archive_path").where("archive_path is not null").distinct()
+    same_id = F.count(F.lit(1)).over(Window.partitionBy("source_id"))
+    return paths.withColumn("source_id", source_id("archive_path")).select("archive_path", "source_id", (same_id > 1).alias("collides"))
 
 
 def unique_sources(archive_paths: DataFrame) -> DataFrame:
@@ -173,7 +183,7 @@ def assign_sources(archive_paths: DataFrame, assigned: DataFrame) -> DataFrame:
 
 def pending_minute_lines(lines: DataFrame, manifest_lines: DataFrame) -> DataFrame:
     pend = pending_archives(lines, manifest_lines).select("archive_path")
-    return lines.join(pend, "archive_path", "left_semi")
+    return lines.join(F.broadcast(pend), "archive_path", "left_semi")
 
 
 def accepted_minute_rows(lines: DataFrame, manifest_lines: DataFrame) -> DataFrame:
@@ -182,7 +192,7 @@ def accepted_minute_rows(lines: DataFrame, manifest_lines: DataFrame) -> DataFra
 
 
 def import_minute_rows(lines: DataFrame, manifest_lines: DataFrame, part_rows: int = MINUTE_PART_ROWS,
-                       with_parts: bool = True, sources: DataFrame | None = None) -> DataFrame:
+                       with_parts: bool = True, sources: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Minute rows of pending archives, deduplicated within each archive.
 
     Per (archive, symbol, time) the last row in entry then line order wins;
@@ -195,22 +205,32 @@ def import_minute_rows(lines: DataFrame, manifest_lines: DataFrame, part_rows: i
     lineage id) is built once and joined to the lines once, so the line
     table is read a single time for the content. Source ids are made unique
     over all listed archives; ``sources`` (archive_path, source) gives them
-    where earlier imports have to be respected as well.
+    where earlier imports have to be respected as well. ``tasks`` is the number
+    of tasks that deduplicate (see :func:`barlake.operators.dedup.last_per_key`).
     """
     archives = minute_archives(lines)
-    pending = archives.join(manifest_entries(manifest_lines).select("fingerprint"), "fingerprint", "left_anti")
+    pending = unrecorded(archives, manifest_lines)
     if sources is None:
         sources = unique_sources(archives.select("archive_path"))
     todo = pending.select("archive_path").join(sources, "archive_path")
-    parsed = parse_minute_lines(lines.join(todo, "archive_path"), carry=["source"])
-    last = last_minute_rows(parsed)
+    parsed = parse_minute_lines(lines_of(lines, todo), carry=["source"])
+    last = last_minute_rows(parsed, tasks)
     return number_minute_parts(last, part_rows) if with_parts else last
 
 
-def last_minute_rows(parsed: DataFrame) -> DataFrame:
+def lines_of(lines: DataFrame, archives: DataFrame) -> DataFrame:
+    """Lines of the listed ``archives`` with the list's columns.
+
+    The list has one row per file and goes to the lines. Dealing the lines by
+    archive instead would leave a whole-market archive to one task.
+    """
+    return lines.join(F.broadcast(archives), "archive_path")
+
+
+def last_minute_rows(parsed: DataFrame, tasks: int | None = None) -> DataFrame:
     """The last of the parsed rows of every archive, symbol and time, without those of impossible dates."""
     parsed = parsed.filter(to_calendar_date("trade_date").isNotNull())
-    return last_per_key(parsed, ["archive_path", "symbol", "time"], ["entry_name", "line_no"]).select(*MINUTE_COLUMNS)
+    return last_per_key(parsed, ["archive_path", "symbol", "time"], ["entry_name", "line_no"], tasks).select(*MINUTE_COLUMNS)
 
 
 def number_minute_parts(rows: DataFrame, part_rows: int = MINUTE_PART_ROWS) -> DataFrame:

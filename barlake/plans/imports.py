@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.text import to_calendar_date
 from barlake.operators import audits, checks, imports
+from barlake.operators.dedup import tasks_for
 from barlake.operators.lines import parse_daily_lines, parse_index_lines, parse_minute_lines
 from barlake.plans import lake
 from barlake.plans.curated import append_ingestion_log
@@ -171,9 +172,9 @@ def import_minute_lines(spark: SparkSession, lines: DataFrame, root: str, part_r
     spark.read.parquet(f"{run}/sources").coalesce(1).write.mode("append").parquet(f"{root}/meta/minute_sources")
     sources = assigned_sources(spark, root)
     todo = pending.select("archive_path").join(sources, "archive_path")
-    parse_minute_lines(lines.join(todo, "archive_path"), carry=["source"]).write.parquet(f"{run}/parsed")
+    parse_minute_lines(imports.lines_of(lines, todo), carry=["source"]).write.parquet(f"{run}/parsed")
     parsed = spark.read.parquet(f"{run}/parsed")
-    imports.last_minute_rows(parsed).write.parquet(f"{run}/rows")
+    imports.last_minute_rows(parsed, tasks_for(parsed)).write.parquet(f"{run}/rows")
     rows = imports.number_minute_parts(spark.read.parquet(f"{run}/rows"), part_rows)
     path = write_minute_parts(rows, root, part_rows)
     # Log the partitions this run wrote: the sources of the imported archives,
