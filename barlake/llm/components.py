@@ -31,6 +31,13 @@ def _rewire(edges: DataFrame, hubs: DataFrame, total: int) -> DataFrame:
             .select(F.greatest("b", "hub").alias("a"), F.least("b", "hub").alias("b")))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has a single smaller neighbour, which has none itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up")).distinct())
+    return ends.groupBy("node").agg(F.sum("up").alias("ups"), F.count("*").alias("roles")).where("ups > 0 and roles > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its least reachable node, for every node of a link table.
 
@@ -43,9 +50,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.toDF("x", "y").where("x is not null and y is not null")
     edges = settle(links.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
                    .where("a <> b").distinct())
-    state = None
-    total = edges.count()
-    while True:
+    while not _are_stars(edges):
+        total = edges.count()
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         hubs = _hubs(both).withColumn("hub", F.least("a", "hub"))
         large = _rewire(both.where("b > a"), hubs, total).distinct()
@@ -53,10 +59,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         hubs = _hubs(large)
         small = _rewire(large, hubs, total).unionByName(hubs.select("a", F.col("hub").alias("b"))).distinct()
         edges = settle(small)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-        total = now[0]
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

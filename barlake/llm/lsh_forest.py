@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import bytetext
@@ -153,20 +153,34 @@ def neighbour_blocks(sets: DataFrame, trees: int = FIRST_TREES) -> DataFrame:
             .select(F.xxhash64("tree", "first").alias("block"), "node"))
 
 
+def _chunks(docs: str, shingles: str) -> Column:
+    """Number of chunks of which any two fit a block."""
+    return F.greatest(F.ceil(F.col(docs) / (BLOCK_DOCS // 2)), F.ceil(F.col(shingles) / (BLOCK_SHINGLES // 2)))
+
+
 def unsettled_blocks(sets: DataFrame) -> DataFrame:
     """Blocks ``block, node`` of all documents that share a base prefix in any tree and are not of one ``component`` yet.
 
-    Large regions are dealt into chunks, and each two chunks make a block, so
-    that every two documents of the region meet in a block of bounded size.
+    The documents of a region's largest component are linked already, so they
+    only have to meet the others. Both sides are dealt into chunks; each chunk of the
+    others makes a block with every other chunk, so that every two documents not
+    linked yet meet in a block of bounded size.
     """
     places = _orders(sets, TREES, BASE_DEPTH).select(F.xxhash64("tree", "place").alias("region"), "node", "component", "n_shingles")
-    mixed = settle(places.groupBy("region").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"),
-        F.greatest(F.ceil(F.count("*") / (BLOCK_DOCS // 2)), F.ceil(F.sum("n_shingles") / (BLOCK_SHINGLES // 2))).alias("chunks"))
-        .where("least < most").select("region", "chunks"))
-    chunk = F.pmod(F.xxhash64("node"), F.col("chunks"))
-    return (places.join(mixed, "region").withColumn("chunk", chunk)
-            .withColumn("other", F.explode(F.expr("filter(sequence(0L, chunks - 1), x -> x <> chunk or chunks = 1)")))
+    mixed = places.groupBy("region").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    places = settle(places.join(mixed.select("region"), "region"))
+    parts = places.groupBy("region", "component").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
+    regions = (parts.groupBy("region").agg(F.max(F.struct("docs", "shingles", "component")).alias("main"),
+                                           F.sum("docs").alias("docs"), F.sum("shingles").alias("shingles"))
+               .select("region", F.col("main.component").alias("main"), _chunks("main.docs", "main.shingles").alias("main_chunks"),
+                       F.expr("docs - main.docs").alias("docs"), F.expr("shingles - main.shingles").alias("shingles"))
+               .select("region", "main", "main_chunks", _chunks("docs", "shingles").alias("chunks")))
+    # Chunks of the others count from 0, those of the largest component from -1 downwards.
+    linked = F.col("component") == F.col("main")
+    chunk = F.when(linked, -1 - F.pmod(F.xxhash64("node"), "main_chunks")).otherwise(F.pmod(F.xxhash64("node"), "chunks"))
+    met = F.when(linked, F.expr("sequence(0L, chunks - 1)")).otherwise(
+        F.expr("filter(sequence(-main_chunks, chunks - 1), x -> x <> chunk)"))
+    return (places.join(regions, "region").withColumn("chunk", chunk).withColumn("other", F.explode(met))
             .select(F.xxhash64("region", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("block"), "node"))
 
 

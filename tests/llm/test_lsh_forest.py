@@ -67,6 +67,19 @@ def test_dense_groups_of_near_copies(spark, monkeypatch, limits):
     assert found(spark.createDataFrame(rows, "doc_id long, text string")) == brute_force(rows)
 
 
+def test_linked_documents_only_meet_the_others(spark, monkeypatch):
+    """Where most documents of a region are linked already, the rows to compare grow with the region, not with its square."""
+    monkeypatch.setattr(lsh_forest, "TREES", 1)
+    sets = spark.range(2000).select(F.col("id").alias("node"), F.lit(100).cast("long").alias("n_shingles"),
+                                    F.lit(bytes(240)).alias("signature"), F.least(F.lit(3), "id").alias("component"))
+    blocks = defaultdict(set)
+    for r in lsh_forest.unsettled_blocks(sets).collect():
+        blocks[r.block].add(r.node)
+    assert sum(map(len, blocks.values())) < 2 * 2000 and max(map(len, blocks.values())) < 2 * lsh_forest.BLOCK_DOCS
+    for other in range(3):
+        assert set().union(*[nodes for nodes in blocks.values() if other in nodes]) == set(range(2000))
+
+
 def test_all_documents(spark):
     df = read_table(spark, data_dir("sf0.01"), "documents")
     assert found(df) == brute_force(df.select("doc_id", "text").collect())
