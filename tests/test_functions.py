@@ -78,3 +78,12 @@ def test_canonical_symbol(spark):
     assert _one(spark, canonical_symbol("v"), vals) == want
     again = _one(spark, canonical_symbol("v"), [w for w in want if w])
     assert again == [w for w in want if w]
+
+
+def test_local_times_do_not_depend_on_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:  # clocks there skipped this half hour when summer time began
+        assert _one(spark, to_local_timestamp("v").cast("string"), ["1991-04-14 02:30:00"]) == ["1991-04-14 02:30:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
