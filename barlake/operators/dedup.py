@@ -37,27 +37,42 @@ def last_per_key(df: DataFrame, keys: list[str], order: list[str], tasks: int |
     return agg.select(*[F.col(k) for k in keys], *[F.col(f"_last.{c}") for c in values]).select(*df.columns)
 
 
-def number_in_blocks(df: DataFrame, group: list[str], sort: list[str], block: int,
-                     out: str = "part") -> DataFrame:
-    """Number rows in blocks of ``block`` within each group, in ``sort`` order.
-
-    Equivalent to ``(row_number() over (partition by group order by sort) - 1)
-    div block`` but without sorting a whole group in one task: rows are
-    ranked within (group, first sort key), and each first-key slice gets its
-    offset from a running sum over the much smaller table of slice counts.
-    A group holding a third of all rows is thus spread over its slices.
+def last_in_slices(df: DataFrame, slices: list[str], key: str, order: list[str], tasks: int | None = None) -> DataFrame:
+    """The last row per slice and ``key``, as :func:`last_per_key` keeps it, numbered from 1 by ``key`` in ``rank``.
+
+    The rows of a slice, such as the minutes of one symbol and day, are sorted
+    once for both steps. With ``tasks`` the slices are dealt over that many tasks.
+    """
+    if tasks:
+        df = df.repartition(tasks, *slices)
+    rows = Window.partitionBy(*slices)
+    following = F.lead(key).over(rows.orderBy(key, *order))
+    last = df.withColumn("_following", following).where(f"_following is null or _following <> {key}").drop("_following")
+    return last.withColumn("rank", F.row_number().over(rows.orderBy(key)))
+
+
+def slices_past_block(ranked: DataFrame, group: list[str], slice_key: str, block: int) -> DataFrame:
+    """Slices of a group that reach beyond its first ``block`` rows, with the number of rows ``before`` them.
+
+    ``ranked`` numbers the rows of every slice from 1 in ``rank``. Groups of at most ``block`` rows have no such slice.
     """
     if block <= 0:
         raise ValueError("block size must be positive")
-    head, rest = sort[0], sort[1:]
-    slice_keys = group + [head]
-    w_rows = Window.partitionBy(*slice_keys).orderBy(*[F.col(c) for c in rest]) if rest else None
-    ranked = df.withColumn("_rn", F.row_number().over(w_rows) if w_rows is not None else F.lit(1))
-    # Slice sizes come from the ranked rows, so both branches share the
-    # window's shuffle and the input is computed once.
-    counts = ranked.groupBy(*slice_keys).agg(F.max("_rn").alias("_n"))
-    w_off = Window.partitionBy(*group).orderBy(head).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
-    joined = ranked.join(offsets, on=slice_keys, how="inner")
-    return joined.withColumn(out, ((F.col("_off") + F.col("_rn") - 1) / F.lit(block)).cast("int")) \
-        .drop("_rn", "_off").select(*df.columns, out)
+    sizes = ranked.groupBy(*group, slice_key).agg(F.max("rank").cast("bigint").alias("_size"))
+    earlier = Window.partitionBy(*group).orderBy(slice_key).rowsBetween(Window.unboundedPreceding, -1)
+    placed = sizes.withColumn("before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    return placed.where(F.col("before") + F.col("_size") > block).drop("_size")
+
+
+def number_in_blocks(ranked: DataFrame, past: DataFrame, block: int, out: str = "part") -> DataFrame:
+    """Number rows in blocks of ``block`` within each group, in the order of slice and ``rank``.
+
+    Equivalent to ``(row_number() over (partition by group order by slice, key) - 1)
+    div block`` but without sorting a whole group in one task. ``past`` comes from
+    :func:`slices_past_block`; all other rows are in block 0. It is small unless most
+    groups are large, and once stored its size is known, so that Spark can send it to the rows.
+    """
+    keys = [c for c in past.columns if c != "before"]
+    number = F.floor((F.col("before") + F.col("rank") - 1) / F.lit(block))
+    return ranked.join(past, keys, "left").select(
+        *[c for c in ranked.columns if c != "rank"], F.coalesce(number, F.lit(0)).cast("int").alias(out))

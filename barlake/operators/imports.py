@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.text import file_fingerprint, source_id, to_calendar_date, utrim
-from barlake.operators.dedup import last_per_key, number_in_blocks
+from barlake.operators.dedup import last_in_slices, last_per_key, number_in_blocks, slices_past_block
 from barlake.operators.lines import (DAILY_MEASURES, INDEX_MEASURES, MINUTE_MEASURES,
                                      parse_daily_lines, parse_index_lines, parse_minute_lines)
 
@@ -214,8 +214,10 @@ def import_minute_rows(lines: DataFrame, manifest_lines: DataFrame, part_rows: i
         sources = unique_sources(archives.select("archive_path"))
     todo = pending.select("archive_path").join(sources, "archive_path")
     parsed = parse_minute_lines(lines_of(lines, todo), carry=["source"])
-    last = last_minute_rows(parsed, tasks)
-    return number_minute_parts(last, part_rows) if with_parts else last
+    if not with_parts:
+        return last_minute_rows(parsed, tasks)
+    ranked = ranked_minute_rows(parsed, tasks)
+    return number_minute_parts(ranked, slices_past_part(ranked, part_rows), part_rows)
 
 
 def lines_of(lines: DataFrame, archives: DataFrame) -> DataFrame:
@@ -233,13 +235,25 @@ def last_minute_rows(parsed: DataFrame, tasks: int | None = None) -> DataFrame:
     return last_per_key(parsed, ["archive_path", "symbol", "time"], ["entry_name", "line_no"], tasks).select(*MINUTE_COLUMNS)
 
 
-def number_minute_parts(rows: DataFrame, part_rows: int = MINUTE_PART_ROWS) -> DataFrame:
-    """Add ``part``: blocks of ``part_rows`` rows per (trade_date, exchange, source).
+def ranked_minute_rows(parsed: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The rows of :func:`last_minute_rows` with their ``rank`` among the minutes of their archive, symbol and day."""
+    parsed = parsed.filter(to_calendar_date("trade_date").isNotNull())
+    last = last_in_slices(parsed, ["archive_path", "trade_date", "symbol"], "time", ["entry_name", "line_no"], tasks)
+    return last.select(*MINUTE_COLUMNS, "rank")
+
+
+def slices_past_part(ranked: DataFrame, part_rows: int = MINUTE_PART_ROWS) -> DataFrame:
+    """Symbols that reach beyond the first part of their (trade_date, exchange, source)."""
+    return slices_past_block(ranked, ["trade_date", "exchange", "source"], "symbol", part_rows)
+
+
+def number_minute_parts(ranked: DataFrame, past: DataFrame, part_rows: int = MINUTE_PART_ROWS) -> DataFrame:
+    """Replace ``rank`` by ``part``: blocks of ``part_rows`` rows per (trade_date, exchange, source).
 
-    The numbering reads ``rows`` twice (ranks and slice sizes); pass a pinned
-    table (checkpointed or written) so the import is not computed twice.
+    ``past`` comes from :func:`slices_past_part`. Both read ``ranked``; pass a
+    stored table so that the import is not computed twice.
     """
-    return number_in_blocks(rows, ["trade_date", "exchange", "source"], ["symbol", "time"], part_rows)
+    return number_in_blocks(ranked, past, part_rows)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) used to

@@ -127,14 +127,27 @@ def assigned_sources(spark: SparkSession, root: str) -> DataFrame:
         else spark.createDataFrame([], SOURCES_SCHEMA)
 
 
-def write_minute_parts(rows: DataFrame, root: str, part_rows: int = imports.MINUTE_PART_ROWS) -> str:
+def stage_minute_rows(parsed: DataFrame, run: str, tasks: int, part_rows: int = imports.MINUTE_PART_ROWS) -> DataFrame:
+    """Parsed minute rows, deduplicated within each archive and numbered by part.
+
+    The rows are stored below ``run`` once, and so are the few symbols that lie
+    in later parts; reading the result numbers the stored rows without another shuffle.
+    """
+    spark = parsed.sparkSession
+    imports.ranked_minute_rows(parsed, tasks).write.parquet(f"{run}/rows")
+    ranked = spark.read.parquet(f"{run}/rows")
+    imports.slices_past_part(ranked, part_rows).write.parquet(f"{run}/later_parts")
+    return imports.number_minute_parts(ranked, spark.read.parquet(f"{run}/later_parts"), part_rows)
+
+
+def write_minute_parts(rows: DataFrame, root: str, part_rows: int = imports.MINUTE_PART_ROWS, *, tasks: int) -> str:
     """Write numbered minute rows as part files of the minute table; returns the table's path.
 
-    There is one task per (partition, part): a hot partition, such as a
-    whole-market backfill archive, is written by many tasks of at most ``part_rows`` rows.
+    Every (partition, part) goes to one of ``tasks`` tasks: a hot partition, such as a
+    whole-market backfill archive, is written by many of them, each file with at most ``part_rows`` rows.
     """
     path = lake.table_path(root, "minute_bars_1m")
-    data = rows.repartition(*lake.MINUTE_KEYS, "part").select(*[f.name for f in MINUTE_SCHEMA.fields])
+    data = rows.repartition(tasks, *lake.MINUTE_KEYS, "part").select(*[f.name for f in MINUTE_SCHEMA.fields])
     lake.write_partitioned(data, path, lake.MINUTE_KEYS, mode="dynamic", max_records=part_rows, cluster_cols=[])
     return path
 
@@ -174,9 +187,9 @@ def import_minute_lines(spark: SparkSession, lines: DataFrame, root: str, part_r
     todo = pending.select("archive_path").join(sources, "archive_path")
     parse_minute_lines(imports.lines_of(lines, todo), carry=["source"]).write.parquet(f"{run}/parsed")
     parsed = spark.read.parquet(f"{run}/parsed")
-    imports.last_minute_rows(parsed, tasks_for(parsed)).write.parquet(f"{run}/rows")
-    rows = imports.number_minute_parts(spark.read.parquet(f"{run}/rows"), part_rows)
-    path = write_minute_parts(rows, root, part_rows)
+    tasks = tasks_for(parsed)
+    rows = stage_minute_rows(parsed, run, tasks, part_rows)
+    path = write_minute_parts(rows, root, part_rows, tasks=tasks)
     # Log the partitions this run wrote: the sources of the imported archives,
     # read back from the lake (one pruned read instead of recomputing the import).
     if path_exists(spark, path):

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlake.operators import apibars, curate, imports, planning
+from barlake.operators import apibars, curate, planning
+from barlake.operators.dedup import tasks_for
 from barlake.plans import jobs, jsonlake, lake, raw, sync
 from barlake.plans.imports import publish_checked_lines, record_archives, write_minute_parts
 from barlake.session import path_exists
@@ -66,13 +67,11 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 def import_minute_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Pending minute archives as part files of the minute table, then recorded in the manifest; returns the numbered rows."""
     root = jobs.lake_root(spark, folder)
-    lines, manifest = read_table(spark, folder, "minute_zip_lines"), read_table(spark, folder, "zip_manifest_lines")
-    jobs.import_minute_archives(spark, folder).write.parquet(f"{root}/staging/minute_rows")
-    rows = spark.read.parquet(f"{root}/staging/minute_rows")
-    write_minute_parts(rows, root)
+    rows, pending = jobs.pending_minute_rows(spark, folder, root)
+    write_minute_parts(rows, root, tasks=tasks_for(rows))
     counts = rows.groupBy("archive_path").agg(F.count("*").alias("written"))
     counts.write.mode("append").parquet(f"{root}/meta/minute_imports")
-    record_archives(imports.pending_archives(lines, manifest), root)
+    record_archives(pending, root)
     return rows
 
 
